@@ -85,6 +85,20 @@ def score_lemmas(df: DataFrame, model: BucketModel, lemmas_col: str = "lemmas",
     return hashed.withColumn(out_col, sigmoid(margin)).drop(tmp)
 
 
+def score_lemmas_as(df: DataFrame, models: dict[str, BucketModel],
+                    lemmas_col: str = "lemmas") -> DataFrame:
+    """Add one score column per named model, hashing the lemma list once."""
+    if not models:
+        raise ValueError("no models")
+    tmp = "_tf_vec"
+    first = next(iter(models.values()))
+    out = hashed_tf(df, lemmas_col, tmp, first.num_features)
+    for name, m in models.items():
+        out = out.withColumn(name, sigmoid(margin_of_tf(
+            tmp, _const_array(m.idf), _const_array(m.weight), m.intercept)))
+    return out.drop(tmp)
+
+
 def score_lemmas_multi(df: DataFrame, models: list[BucketModel],
                        lemmas_col: str = "lemmas") -> DataFrame:
     """One row per input row and model: adds ``model_tag`` and ``negative_proba``.

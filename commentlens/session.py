@@ -61,3 +61,15 @@ def shared_dir(spark: SparkSession, name: str = "run") -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where several branches of a plan read the same costly input; a reliable
+    checkpoint survives the loss of the executors that computed it.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        shared_dir(spark, "checkpoint")
+    return df.checkpoint(eager=True)
