@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.hashing import explode_sparse, hashed_tf
-from commentlens.functions.stats import exact_auc
+from commentlens.functions.stats import exact_auc, kernel_density
 from commentlens.operators import corpus as C
 from commentlens.operators.model import (
     MAX_ITER, TOL, LemmaChain, NegativityModel, coefficient_rows, feature_stages,
     fit_negativity_model)
 from commentlens.plans.corpus_jobs import prepare_training_corpus
+from commentlens.operators.store import read_store, store_unique
 from commentlens.plans.inputs import Inputs
+from commentlens.plans.report_jobs import negativity_summary
 from commentlens.session import materialize, shared_dir
+from commentlens.sources.dumps import write_score_list
 from commentlens.sources.tables import table_path
 
 REG_GRID = (0.001, 0.01, 0.1, 1.0)
@@ -197,3 +200,47 @@ def regularization_search(spark: SparkSession, tables_dir: str,
     best = max(results, key=lambda r: (r[1], r[0]))
     rows = [(reg, auc, reg == best[0]) for reg, auc in results]
     return spark.createDataFrame(rows, "reg_param double, mean_auc double, chosen boolean")
+
+
+def score_comment_store(spark: SparkSession, tables_dir: str,
+                        out_dir: str | None = None) -> DataFrame:
+    """Score every text of the unique comment store with the trained weights and
+    idf refitted on the store; write a score table and one score per line."""
+    model = trained_model(spark, tables_dir)
+    inp = Inputs(spark, tables_dir)
+    base = out_dir or shared_dir(spark, "store-scores")
+    store_path = os.path.join(base, "comment_store")
+    store_unique(inp.comments, store_path)
+    store = read_store(spark, store_path)
+    lemmas = materialize(inp.lemmas_of(store, "comment", "comment"))
+    scored = model.score_lemmas_batch_idf(lemmas).select("comment", "n_tokens", "negative_proba")
+    table = os.path.join(base, "score_table")
+    scored.write.mode("overwrite").parquet(table)
+    stored = spark.read.parquet(table)
+    write_score_list(stored, os.path.join(base, "score_lines"))
+    return stored
+
+
+def end_to_end_video_run(spark: SparkSession, tables_dir: str,
+                         out_dir: str | None = None) -> DataFrame:
+    """From stored pages and the labelled corpora: train and save the model, store
+    the extracted comments uniquely, score every video's distinct comments, write
+    the score records, the per-video report and the score distribution."""
+    from commentlens.plans.page_jobs import page_comment_set
+
+    base = out_dir or shared_dir(spark, "video-run")
+    model = trained_model(spark, tables_dir)
+    model.save(os.path.join(base, "negativity_model"))
+    comments = materialize(page_comment_set(spark, tables_dir))
+    store_unique(comments, os.path.join(base, "comment_store"))
+    lem = Inputs(spark, tables_dir).lemmas_of(comments, "comment", ["video_id", "comment"])
+    scores_path = os.path.join(base, "scores")
+    (model.score_lemmas(lem).select("video_id", "comment", "n_tokens", "negative_proba")
+     .write.mode("overwrite").parquet(scores_path))
+    scores = spark.read.parquet(scores_path)
+    write_score_list(scores, os.path.join(base, "score_lines"))
+    kernel_density(scores, "negative_proba", ["video_id"]).write.mode("overwrite").parquet(
+        os.path.join(base, "distribution"))
+    report_path = os.path.join(base, "report")
+    negativity_summary(scores, ["video_id"]).write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(report_path)

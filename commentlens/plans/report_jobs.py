@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.hashing import term_buckets
-from commentlens.functions.stats import kernel_density
-from commentlens.operators.scoring import score_lemmas, score_lemmas_as
+from commentlens.functions.stats import exact_auc, kernel_density
+from commentlens.operators.corpus import polar_corpus
+from commentlens.operators.scoring import (
+    model_tags, score_lemmas, score_lemmas_as, score_lemmas_multi)
 from commentlens.plans.inputs import DEFAULT_MODEL, Inputs, is_negative
 from commentlens.plans.text_jobs import distinct_lemmas
 from commentlens.session import materialize, shared_dir
@@ -225,3 +227,45 @@ def score_distribution_by_video(spark: SparkSession, tables_dir: str) -> DataFra
     """Violin numbers per video for the freshly scored comment set."""
     scored = Inputs(spark, tables_dir).scored_comment_set().select("video_id", "negative_proba")
     return kernel_density(materialize(scored), "negative_proba", ["video_id"])
+
+
+def _scored_class_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class-file rows (repeats kept, empty texts too) scored under every published model.
+
+    Rows sharing a post id are copies: the chain and scores run once per id and
+    each result is counted as often as the row occurs.
+    """
+    inp = Inputs(spark, tables_dir)
+    posts = inp.table("polar_posts")
+    corpus = polar_corpus(posts)
+    distinct = corpus.groupBy("doc_id").agg(
+        F.first("text").alias("text"), F.first("label").alias("label"),
+        F.count(F.lit(1)).alias("_copies"))
+    lem = inp.lemmas_of(distinct, "text", "doc_id")
+    models = [inp.model(tag) for tag in model_tags(inp.weights)]
+    scored = score_lemmas_multi(lem, models)
+    return scored.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+
+
+def auc_of_weight_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per published model: rows, negative rows and the exact ROC area of the
+    negative probability as a detector of the negative class file."""
+    scored = _scored_class_files(spark, tables_dir)
+    auc = exact_auc(scored, "negative_proba", F.col("label") == 0, by=["model_tag"])
+    return auc.select("model_tag", "n", F.col("n_positive").alias("n_negative"), "auc")
+
+
+def weight_model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per published model: hits and misses on the class files at threshold 0.5."""
+    scored = _scored_class_files(spark, tables_dir)
+    pred = is_negative()
+    actual = F.col("label") == 0
+    agg = scored.groupBy("model_tag").agg(
+        F.count(F.when(pred & actual, 1)).alias("tp"),
+        F.count(F.when(pred & ~actual, 1)).alias("fp"),
+        F.count(F.when(~pred & ~actual, 1)).alias("tn"),
+        F.count(F.when(~pred & actual, 1)).alias("fn"))
+    return agg.select(
+        "model_tag", *[F.col(c).cast("long") for c in ("tp", "fp", "tn", "fn")],
+        F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
+        F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fn")).alias("recall"))
