@@ -27,19 +27,28 @@ def lemmatize(df: DataFrame, tokens: Column | str, key: str | Sequence[str],
               lexicon: DataFrame, out_col: str = "lemmas") -> DataFrame:
     """Add ``out_col``: the token list with every token replaced by its lemma.
 
-    ``key`` must identify the rows of ``df``.  Only the key, the token position
-    and the token are exploded and shuffled; the lists are rebuilt by key and
-    joined back.  When ``df`` is already hash-partitioned by the key (as after a
-    de-duplication on it) neither the rebuild nor the join back moves data.
+    ``key`` must identify the rows of ``df``.  Tokens are exploded with their
+    position and joined to the preferred lemmas; the lists are rebuilt by key
+    in one aggregation.  The row's other columns ride along only on its first
+    exploded entry, so a long text is never copied once per token, and no join
+    back to ``df`` is needed.  When ``df`` is already hash-partitioned by the
+    key (as after a de-duplication on it), the rebuild moves no data.
     """
     keys = [key] if isinstance(key, str) else list(key)
     tokens = F.col(tokens) if isinstance(tokens, str) else tokens
-    exploded = df.select(*keys, F.posexplode_outer(tokens).alias("_pos", "_token"))
+    others = [c for c in df.columns if c not in keys]
+    carry = F.struct(*[F.col(c) for c in others]) if others else F.lit(None)
+    exploded = (df.select(*keys, carry.alias("_carry"),
+                          F.posexplode_outer(tokens).alias("_pos", "_token"))
+                .withColumn("_carry", F.when(F.coalesce(F.col("_pos"), F.lit(0)) == 0,
+                                             F.col("_carry"))))
     best = preferred_lemmas(lexicon).withColumnRenamed("form", "_token")
     looked_up = exploded.join(best, "_token", "left")
     entry = F.when(F.col("_pos").isNotNull(),
                    F.struct(F.col("_pos"), F.coalesce("lemma", "_token").alias("l")))
-    rebuilt = (looked_up.groupBy(*keys)
-               .agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
-               .select(*keys, F.transform("_entries", lambda e: e["l"]).alias(out_col)))
-    return df.join(rebuilt, keys)
+    rebuilt = looked_up.groupBy(*keys).agg(
+        F.first("_carry", ignorenulls=True).alias("_carry"),
+        F.array_sort(F.collect_list(entry)).alias("_entries"))
+    return rebuilt.select(
+        *keys, *[F.col("_carry").getField(c).alias(c) for c in others],
+        F.transform("_entries", lambda e: e["l"]).alias(out_col))

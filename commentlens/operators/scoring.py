@@ -14,6 +14,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,7 +62,8 @@ def load_bucket_model(weights: DataFrame, tag: str,
 
 
 def _const_array(values) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
+    """One array<double> literal (built in a single call, not one per element)."""
+    return F.lit(np.asarray(values, dtype=np.float64))
 
 
 def margin_of_tf(tf_vector: str, idf: Column, weight: Column, intercept: float) -> Column:

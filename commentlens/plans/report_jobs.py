@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -167,7 +169,8 @@ def strongest_model_terms(spark: SparkSession, tables_dir: str, k: int = 25,
     (largest idf * weight) and toward positive (smallest)."""
     inp = Inputs(spark, tables_dir)
     model = inp.model(model_tag)
-    effects = F.array(*[F.lit(model.effect(b)) for b in range(model.num_features)])
+    effects = F.lit(np.asarray([model.effect(b) for b in range(model.num_features)],
+                               dtype=np.float64))
     lemmas = (term_buckets(distinct_lemmas(inp), "lemma")
               .withColumn("effect", F.element_at(effects, F.col("bucket") + 1)))
     out = []
