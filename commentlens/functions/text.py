@@ -100,3 +100,9 @@ def chain_tokens(c: Column | str, stopwords: Iterable[str],
     return F.filter(
         words,
         lambda t: ~F.array_contains(stop, t) & ~t.rlike("^[0-9]"))
+
+
+def with_sql_classes(sql: str) -> str:
+    """Fill ``$WS`` (the white-space class) and ``$ALPHA`` (the default alphabet)
+    into SQL text; both classes are valid in Java and RE2 regular expressions."""
+    return sql.replace("$WS", WHITESPACE_CLASS).replace("$ALPHA", DEFAULT_ALPHABET)

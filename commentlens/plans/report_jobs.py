@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions.hashing import term_buckets
+from commentlens.functions.text import with_sql_classes
 from commentlens.functions.stats import exact_auc, kernel_density
 from commentlens.operators.corpus import polar_corpus
 from commentlens.operators.scoring import (
@@ -272,3 +273,16 @@ def weight_model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
         "model_tag", *[F.col(c).cast("long") for c in ("tp", "fp", "tn", "fn")],
         F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),
         F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fn")).alias("recall"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+
+COMMENT_SET_SQL = with_sql_classes("""
+SELECT first(scrape_id ORDER BY scraped_at, scrape_id) AS scrape_id, video_id, author,
+       stripped AS comment, min(scraped_at) AS scraped_at,
+       CAST(count(DISTINCT scrape_id) AS BIGINT) AS n_copies
+FROM (SELECT *, regexp_replace(comment, '^$WS+|$WS+$', '', 'g') AS stripped
+      FROM video_comments WHERE comment IS NOT NULL)
+WHERE stripped <> ''
+GROUP BY video_id, author, stripped
+""")

@@ -179,3 +179,152 @@ def tokenless_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return agg.select("video_id", F.col("n_comments").cast("long"),
                       F.col("n_tokenless").cast("long"),
                       (F.col("n_tokenless") / F.col("n_comments")).alias("tokenless_share"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+with_sql_classes = T.with_sql_classes
+
+# The lemma chain of every distinct scraped row, as shared steps: distinct rows,
+# the stop list, the preferred lemma per form, chain tokens with positions.
+_CHAIN_CTES = """
+stop AS (SELECT coalesce(list(DISTINCT word), []) AS words FROM stop_words WHERE lang = 'ru'),
+best AS (SELECT form, first(lemma ORDER BY rank, lemma) AS lemma
+         FROM lexicon WHERE lemma IS NOT NULL GROUP BY form),
+rows AS (SELECT DISTINCT * FROM video_comments),
+chain AS (
+  SELECT r.scrape_id, r.video_id,
+         list_filter(regexp_split_to_array(
+             lower(regexp_replace(coalesce(r.comment, ''), '[^$ALPHA]+', ' ', 'g')), ' '),
+           lambda t: t <> '' AND NOT list_contains(stop.words, t)
+                     AND NOT regexp_matches(t, '^[0-9]')) AS tokens
+  FROM rows r, stop),
+positions AS (
+  SELECT scrape_id, unnest(tokens) AS token, unnest(range(len(tokens))) AS pos FROM chain),
+lemma_lists AS (
+  SELECT c.scrape_id, c.video_id,
+         coalesce((SELECT list(coalesce(b.lemma, p.token) ORDER BY p.pos)
+                   FROM positions p LEFT JOIN best b ON b.form = p.token
+                   WHERE p.scrape_id = c.scrape_id), []) AS lemmas
+  FROM chain c)
+"""
+
+CLEANED_COMMENTS_SQL = with_sql_classes("""
+SELECT scrape_id, lower(regexp_replace(coalesce(comment, ''), '[^$ALPHA]+', ' ', 'g')) AS cleaned
+FROM video_comments
+""")
+
+FLATTENED_COMMENTS_SQL = with_sql_classes("""
+SELECT scrape_id,
+       CASE WHEN comment IS NULL THEN NULL ELSE array_to_string(list_transform(
+         string_split(regexp_replace(comment, '^$WS+|$WS+$', '', 'g'), chr(10)),
+         lambda l: regexp_replace(regexp_replace(l, '^$WS+|$WS+$', '', 'g'), '$WS+', ' ', 'g')),
+         ' ') END AS flat
+FROM video_comments
+""")
+
+KEPT_WORDS_SQL = with_sql_classes("""
+WITH stop AS (SELECT coalesce(list(DISTINCT word), []) AS words FROM stop_words WHERE lang = 'ru')
+SELECT scrape_id, array_to_string(list_filter(regexp_split_to_array(
+         lower(regexp_replace(coalesce(comment, ''), '[^$ALPHA]+', ' ', 'g')), '$WS+'),
+         lambda w: w <> '' AND NOT list_contains(stop.words, w)), ' ') AS kept
+FROM video_comments, stop
+""")
+
+RAW_TOKENS_SQL = with_sql_classes("""
+SELECT scrape_id, list_filter(regexp_split_to_array(lower(coalesce(comment, '')), '$WS+'),
+                              lambda t: t <> '') AS tokens
+FROM video_comments
+""")
+
+FILTERED_TOKENS_SQL = with_sql_classes("""
+WITH stop AS (SELECT coalesce(list(DISTINCT word), []) AS words FROM stop_words WHERE lang = 'ru')
+SELECT scrape_id, list_filter(regexp_split_to_array(lower(coalesce(comment, '')), '$WS+'),
+         lambda t: t <> '' AND NOT regexp_matches(t, '^[0-9]')
+                   AND NOT list_contains(stop.words, t)) AS tokens
+FROM video_comments, stop
+""")
+
+COMMENT_LEMMA_LISTS_SQL = with_sql_classes(f"""
+WITH {_CHAIN_CTES}
+SELECT scrape_id, video_id, lemmas, CAST(len(lemmas) AS INTEGER) AS n_tokens FROM lemma_lists
+""")
+
+RAW_TOKEN_LEMMAS_SQL = with_sql_classes("""
+WITH best AS (SELECT form, first(lemma ORDER BY rank, lemma) AS lemma
+              FROM lexicon WHERE lemma IS NOT NULL GROUP BY form),
+rows AS (SELECT row_number() OVER () AS rid, scrape_id,
+                list_filter(regexp_split_to_array(lower(coalesce(comment, '')), '$WS+'),
+                            lambda t: t <> '') AS tokens
+         FROM video_comments),
+positions AS (SELECT rid, unnest(tokens) AS token, unnest(range(len(tokens))) AS pos FROM rows)
+SELECT r.scrape_id,
+       coalesce((SELECT list(coalesce(b.lemma, p.token) ORDER BY p.pos)
+                 FROM positions p LEFT JOIN best b ON b.form = p.token
+                 WHERE p.rid = r.rid), []) AS lemmas
+FROM rows r
+""")
+
+AMBIGUOUS_FORMS_SQL = """
+WITH readings AS (SELECT DISTINCT form, lemma, rank FROM lexicon WHERE lemma IS NOT NULL),
+best AS (SELECT form, min(rank) AS best_rank, count(*) AS n_readings FROM readings GROUP BY form)
+SELECT b.form, CAST(b.best_rank AS INTEGER) AS best_rank,
+       list_sort(list(r.lemma)) AS lemmas, CAST(b.n_readings AS BIGINT) AS n_readings
+FROM best b JOIN readings r ON r.form = b.form AND r.rank = b.best_rank
+GROUP BY b.form, b.best_rank, b.n_readings
+HAVING count(*) >= 2
+"""
+
+# The per-video comment set: non-blank comments grouped by video, author and
+# stripped text, represented by the earliest scraped row.
+_COMMENT_SET_CTE = """
+comment_set AS (
+  SELECT first(scrape_id ORDER BY scraped_at, scrape_id) AS scrape_id, video_id, author,
+         stripped AS comment, min(scraped_at) AS scraped_at,
+         CAST(count(DISTINCT scrape_id) AS BIGINT) AS n_copies
+  FROM (SELECT *, regexp_replace(comment, '^$WS+|$WS+$', '', 'g') AS stripped
+        FROM video_comments WHERE comment IS NOT NULL)
+  WHERE stripped <> ''
+  GROUP BY video_id, author, stripped)
+"""
+
+TOKENLESS_COMMENTS_SQL = with_sql_classes(f"""
+WITH stop AS (SELECT coalesce(list(DISTINCT word), []) AS words FROM stop_words WHERE lang = 'ru'),
+{_COMMENT_SET_CTE},
+counted AS (
+  SELECT video_id, len(list_filter(regexp_split_to_array(
+             lower(regexp_replace(comment, '[^$ALPHA]+', ' ', 'g')), ' '),
+           lambda t: t <> '' AND NOT list_contains(stop.words, t))) AS n_tokens
+  FROM comment_set, stop)
+SELECT video_id, CAST(count(*) AS BIGINT) AS n_comments,
+       CAST(count(*) FILTER (WHERE n_tokens = 0) AS BIGINT) AS n_tokenless,
+       count(*) FILTER (WHERE n_tokens = 0) / count(*) AS tokenless_share
+FROM counted GROUP BY video_id
+""")
+
+LEXICON_COVERAGE_SQL = with_sql_classes(f"""
+WITH stop AS (SELECT coalesce(list(DISTINCT word), []) AS words FROM stop_words WHERE lang = 'ru'),
+known AS (SELECT DISTINCT form FROM lexicon WHERE lemma IS NOT NULL),
+{_COMMENT_SET_CTE},
+tokens AS (
+  SELECT video_id, unnest(list_filter(regexp_split_to_array(
+             lower(regexp_replace(comment, '[^$ALPHA]+', ' ', 'g')), ' '),
+           lambda t: t <> '' AND NOT list_contains(stop.words, t))) AS token
+  FROM comment_set, stop),
+per_video AS (
+  SELECT t.video_id, count(*) AS n_tokens, count(k.form) AS n_known
+  FROM tokens t LEFT JOIN known k ON k.form = t.token GROUP BY t.video_id)
+SELECT v.video_id, CAST(coalesce(n_tokens, 0) AS BIGINT) AS n_tokens,
+       CAST(coalesce(n_known, 0) AS BIGINT) AS n_known,
+       CASE WHEN coalesce(n_tokens, 0) = 0 THEN NULL ELSE n_known / n_tokens END AS coverage
+FROM (SELECT DISTINCT video_id FROM comment_set) v LEFT JOIN per_video p ON p.video_id = v.video_id
+""")
+
+LEMMA_DOCUMENT_FREQUENCY_SQL = with_sql_classes(f"""
+WITH {_CHAIN_CTES},
+{_COMMENT_SET_CTE},
+occ AS (SELECT l.scrape_id, unnest(l.lemmas) AS lemma
+        FROM lemma_lists l JOIN comment_set s ON s.scrape_id = l.scrape_id)
+SELECT lemma, CAST(count(DISTINCT scrape_id) AS BIGINT) AS n_comments,
+       CAST(count(*) AS BIGINT) AS n_occurrences
+FROM occ GROUP BY lemma
+""")
