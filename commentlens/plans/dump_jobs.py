@@ -147,3 +147,120 @@ def read_score_list(spark: SparkSession, tables_dir: str,
     scores = _scores(spark, tables_dir, keep_nan=True)
     D.write_score_list(scores, path, partition_by="run_id")
     return D.read_score_list(spark, path)
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+
+_PARSED_CTE = r"""
+parsed AS (
+  SELECT run_id, video_id, line_no,
+         CASE WHEN regexp_matches(line, 'DenseVector\(\[[^\]]*\]\)')
+                   AND len(string_split(regexp_extract(line, 'DenseVector\(\[([^\]]*)\]\)', 1), ',')) >= 2
+                   AND regexp_full_match(trim(string_split(regexp_extract(
+                         line, 'DenseVector\(\[([^\]]*)\]\)', 1), ',')[2]),
+                         '[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?|(?i:nan)')
+              THEN CAST(trim(string_split(regexp_extract(
+                         line, 'DenseVector\(\[([^\]]*)\]\)', 1), ',')[2]) AS DOUBLE)
+         END AS negative_proba
+  FROM (SELECT DISTINCT * FROM score_dumps))
+"""
+
+PARSED_DUMP_LINES_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT run_id, video_id, line_no, negative_proba FROM parsed
+"""
+
+DUMP_NEGATIVE_SHARE_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT video_id, CAST(count(*) AS BIGINT) AS n_scores,
+       CAST(count(*) FILTER (WHERE negative_proba > 0.5 AND NOT isnan(negative_proba)) AS BIGINT)
+         AS n_negative,
+       count(*) FILTER (WHERE negative_proba > 0.5 AND NOT isnan(negative_proba)) / count(*)
+         AS negative_share
+FROM parsed WHERE negative_proba IS NOT NULL GROUP BY video_id
+"""
+
+DUMP_SHARE_INTERVAL_SQL = f"""
+WITH {_PARSED_CTE},
+s AS (SELECT video_id, count(*)::DOUBLE AS n,
+             count(*) FILTER (WHERE negative_proba > 0.5 AND NOT isnan(negative_proba))::DOUBLE AS k
+      FROM parsed WHERE negative_proba IS NOT NULL GROUP BY video_id),
+w AS (SELECT *, k / n AS p, 1.959964 AS z FROM s)
+SELECT video_id, CAST(n AS BIGINT) AS n_scores, p AS negative_share,
+       (p + z * z / (2 * n)) / (1 + z * z / n)
+         - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n) AS lower,
+       (p + z * z / (2 * n)) / (1 + z * z / n)
+         + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n) AS upper
+FROM w
+"""
+
+DUMP_HISTOGRAM_SQL = f"""
+WITH {_PARSED_CTE},
+scores AS (SELECT video_id, negative_proba AS s FROM parsed
+           WHERE negative_proba IS NOT NULL AND NOT isnan(negative_proba)),
+bins AS (SELECT DISTINCT video_id, unnest(range(10)) AS bin FROM scores)
+SELECT b.video_id, CAST(b.bin AS INTEGER) AS bin,
+       CAST(count(s.s) AS BIGINT) AS n
+FROM bins b LEFT JOIN scores s
+  ON s.video_id = b.video_id AND least(floor(s.s * 10), 9) = b.bin
+GROUP BY b.video_id, b.bin
+"""
+
+RUN_SUMMARY_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT run_id, any_value(video_id) AS video_id, CAST(count(*) AS BIGINT) AS n_lines,
+       CAST(count(*) FILTER (WHERE negative_proba IS NULL) AS BIGINT) AS n_unparsed,
+       CAST(count(*) FILTER (WHERE isnan(negative_proba)) AS BIGINT) AS n_nan,
+       avg(negative_proba) FILTER (WHERE NOT isnan(negative_proba)) AS mean_score,
+       CASE WHEN count(negative_proba) = 0 THEN NULL ELSE
+         count(*) FILTER (WHERE negative_proba > 0.5 AND NOT isnan(negative_proba))
+           / count(negative_proba) END AS negative_share
+FROM parsed GROUP BY run_id
+"""
+
+THRESHOLD_SWEEP_SQL = f"""
+WITH {_PARSED_CTE},
+scores AS (SELECT video_id, negative_proba AS s FROM parsed WHERE negative_proba IS NOT NULL),
+grid AS (SELECT DISTINCT video_id, unnest(range(1, 20)) / 20 AS threshold FROM scores)
+SELECT g.video_id, g.threshold,
+       count(*) FILTER (WHERE s.s > g.threshold AND NOT isnan(s.s)) / count(*) AS negative_share
+FROM grid g JOIN scores s ON s.video_id = g.video_id
+GROUP BY g.video_id, g.threshold
+"""
+
+DUMP_SCORE_DENSITY_SQL = f"""
+WITH {_PARSED_CTE},
+scores AS (SELECT video_id, negative_proba AS s FROM parsed
+           WHERE negative_proba IS NOT NULL AND NOT isnan(negative_proba)),
+stats AS (
+  SELECT video_id, count(*) AS n, avg(s) AS mean, stddev_samp(s) AS sd, min(s) AS lo,
+         max(s) AS hi, quantile_cont(s, 0.75) - quantile_cont(s, 0.25) AS iqr
+  FROM scores GROUP BY video_id),
+bw AS (
+  SELECT *, CASE WHEN sd IS NULL OR sd = 0 THEN NULL
+                 ELSE 1.06 * (CASE WHEN iqr > 0 THEN least(sd, iqr / 1.34) ELSE sd END)
+                      * pow(n, -0.2) END AS bandwidth
+  FROM stats),
+grid AS (SELECT *, unnest(range(101)) AS point FROM bw)
+SELECT g.video_id, CAST(g.point AS INTEGER) AS point, CAST(g.n AS BIGINT) AS n, g.mean,
+       g.bandwidth, g.lo + g.point * (g.hi - g.lo) / 100 AS x,
+       sum(exp(-pow(((g.lo + g.point * (g.hi - g.lo) / 100) - s.s) / g.bandwidth, 2) / 2)
+           / (g.n * g.bandwidth * sqrt(2 * pi()))) AS density
+FROM grid g JOIN scores s ON s.video_id = g.video_id
+GROUP BY g.video_id, g.point, g.n, g.mean, g.bandwidth, g.lo, g.hi
+"""
+
+DUMP_SCORE_QUANTILES_SQL = f"""
+WITH {_PARSED_CTE},
+scores AS (SELECT video_id, negative_proba AS s FROM parsed
+           WHERE negative_proba IS NOT NULL AND NOT isnan(negative_proba)),
+per_video AS (SELECT video_id, quantile_cont(s, [0.1, 0.25, 0.5, 0.75, 0.9]) AS v
+              FROM scores GROUP BY video_id)
+SELECT video_id, unnest([0.1, 0.25, 0.5, 0.75, 0.9]::DOUBLE[]) AS q, unnest(v) AS value
+FROM per_video
+"""
+
+SCORE_LIST_VALUES_SQL = f"""
+WITH {_PARSED_CTE}
+SELECT negative_proba FROM parsed WHERE negative_proba IS NOT NULL
+"""
