@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.operators import corpus as C
-from commentlens.functions.text import strip_ws
+from commentlens.functions.text import strip_ws, with_sql_classes
 from commentlens.operators.comments import distinct_scrapes
 from commentlens.plans.inputs import Inputs
 from commentlens.session import shared_dir
@@ -197,3 +197,118 @@ def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = Window.orderBy(F.col("n_train").desc(), F.col("label").cast("string"))
     return counts.select("label", F.col("n_train").cast("long"),
                          (F.row_number().over(w) - 1).cast("double").alias("label_index"))
+
+
+# Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.
+
+_POLAR_ROWS = """
+SELECT post_id AS doc_id, coalesce(text, '') AS text,
+       CAST(CASE source_file WHEN 'positive.csv' THEN 1 WHEN 'negative.csv' THEN 0 END AS INTEGER)
+         AS label,
+       source_file AS source
+FROM polar_posts WHERE source_file IN ('positive.csv', 'negative.csv')
+"""
+
+_RATING_VALUES = """
+SELECT text_id, text, rating AS rating_raw,
+       CASE WHEN regexp_full_match(regexp_replace(rating, '^$WS+|$WS+$', '', 'g'),
+                                   '[-+]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][-+]?[0-9]+)?|(?i:nan)')
+            THEN CAST(regexp_replace(rating, '^$WS+|$WS+$', '', 'g') AS DOUBLE) END AS rating_value
+FROM rated_texts
+"""
+
+_RATING_LABELS = f"""
+SELECT *, CAST(CASE WHEN rating_value IS NULL OR rating_value = 0 THEN NULL
+                    WHEN rating_value < 0 THEN 0 ELSE 1 END AS INTEGER) AS label
+FROM ({_RATING_VALUES})
+"""
+
+_CORPORA = f"""
+SELECT doc_id, 'polar' AS corpus, label, text FROM ({_POLAR_ROWS})
+UNION ALL
+SELECT text_id AS doc_id, 'rated' AS corpus, label, text FROM ({_RATING_LABELS})
+WHERE label IS NOT NULL AND text IS NOT NULL
+"""
+
+_SPLIT = ("CASE WHEN CAST(('0x' || substr(md5('100:' || CAST(doc_id AS VARCHAR)), 1, 8)) AS BIGINT)"
+          " % 100 < 70 THEN 'train' ELSE 'test' END")
+
+POLAR_CORPUS_SQL = _POLAR_ROWS
+
+RATED_CORPUS_SQL = with_sql_classes(f"""
+SELECT text_id AS doc_id, text, label FROM ({_RATING_LABELS})
+WHERE label IS NOT NULL AND text IS NOT NULL
+""")
+
+APPENDED_TWICE_SQL = f"""
+SELECT doc_id, text, label FROM ({_POLAR_ROWS})
+UNION ALL
+SELECT doc_id, text, label FROM ({_POLAR_ROWS})
+"""
+
+RATING_LABELS_SQL = with_sql_classes(f"""
+SELECT text_id, rating_raw, rating_value, label FROM ({_RATING_LABELS})
+""")
+
+RATING_OUTCOMES_SQL = with_sql_classes(f"""
+SELECT CASE WHEN rating_value IS NULL THEN 'unreadable' WHEN rating_value = 0 THEN 'neutral'
+            WHEN text IS NULL THEN 'null_text' ELSE 'label_' || CAST(label AS VARCHAR) END AS outcome,
+       CAST(count(*) AS BIGINT) AS n_rows
+FROM ({_RATING_LABELS}) GROUP BY 1
+""")
+
+POST_TIMES_SQL = with_sql_classes("""
+WITH p AS (SELECT DISTINCT post_id, regexp_replace(posted_raw, '^$WS+|$WS+$', '', 'g') AS raw
+           FROM polar_posts)
+SELECT post_id,
+       CASE WHEN regexp_full_match(raw, '[0-9]{1,12}') THEN to_timestamp(CAST(raw AS BIGINT)) END
+         AS posted_at,
+       CASE WHEN raw IS NULL OR raw = '' THEN 'missing'
+            WHEN regexp_full_match(raw, '[0-9]{1,12}') THEN 'ok' ELSE 'invalid' END AS status
+FROM p
+""")
+
+CLASS_FILE_TEXTS_SQL = """
+SELECT nullif(text, '') AS text,
+       CAST(CASE source_file WHEN 'positive.csv' THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM polar_posts WHERE source_file IN ('positive.csv', 'negative.csv')
+"""
+
+CSV_ROUNDTRIP_SQL = """
+SELECT scrape_id, nullif(comment, '') AS comment FROM video_comments
+"""
+
+HOLDOUT_SPLIT_SQL = with_sql_classes(f"""
+SELECT doc_id, {_SPLIT} AS split FROM (SELECT DISTINCT doc_id FROM ({_CORPORA}))
+""")
+
+LABEL_BALANCE_SQL = with_sql_classes(f"""
+WITH rows AS (SELECT corpus, {_SPLIT} AS split, label FROM ({_CORPORA})),
+cells AS (SELECT c.corpus, s.split FROM (VALUES ('polar'), ('rated'), ('all')) c(corpus),
+                                        (VALUES ('train'), ('test'), ('all')) s(split))
+SELECT c.corpus, c.split, CAST(count(r.label) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE r.label = 0) AS BIGINT) AS n_negative,
+       CAST(count(*) FILTER (WHERE r.label = 1) AS BIGINT) AS n_positive,
+       CASE WHEN count(r.label) = 0 THEN NULL
+            ELSE count(*) FILTER (WHERE r.label = 0) / count(r.label) END AS negative_share
+FROM cells c LEFT JOIN rows r
+  ON (c.corpus = 'all' OR c.corpus = r.corpus) AND (c.split = 'all' OR c.split = r.split)
+GROUP BY c.corpus, c.split
+""")
+
+CONFLICTING_LABELS_SQL = with_sql_classes(f"""
+SELECT text, CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS n_negative,
+       CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS n_positive,
+       CAST(count(DISTINCT doc_id) AS BIGINT) AS n_ids
+FROM ({_CORPORA}) WHERE text <> ''
+GROUP BY text HAVING count(*) FILTER (WHERE label = 0) > 0 AND count(*) FILTER (WHERE label = 1) > 0
+""")
+
+LABEL_INDEX_SQL = with_sql_classes(f"""
+WITH c AS (SELECT label, count(*) AS n_train FROM ({_CORPORA}) WHERE {_SPLIT} = 'train'
+           GROUP BY label)
+SELECT label, CAST(n_train AS BIGINT) AS n_train,
+       CAST(row_number() OVER (ORDER BY n_train DESC, CAST(label AS VARCHAR)) - 1 AS DOUBLE)
+         AS label_index
+FROM c
+""")
