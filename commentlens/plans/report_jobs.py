@@ -22,6 +22,7 @@ from commentlens.operators.corpus import polar_corpus
 from commentlens.operators.scoring import (
     model_tags, score_lemmas, score_lemmas_as, score_lemmas_multi)
 from commentlens.plans.inputs import DEFAULT_MODEL, Inputs, is_negative
+from commentlens.plans import text_jobs as text_jobs_sql
 from commentlens.plans.text_jobs import distinct_lemmas
 from commentlens.session import materialize, shared_dir
 
@@ -286,3 +287,123 @@ FROM (SELECT *, regexp_replace(comment, '^$WS+|$WS+$', '', 'g') AS stripped
 WHERE stripped <> ''
 GROUP BY video_id, author, stripped
 """)
+
+# Scores of every distinct scraped row under one published model, in SQL: the
+# lemma chain, the bucket of every lemma occurrence, the sum of idf * weight.
+_SCORED_CTES = """
+model AS (SELECT bucket, idf, weight, intercept FROM model_weights WHERE model_tag = '$TAG'),
+margins AS (
+  SELECT o.scrape_id, sum(coalesce(m.idf * m.weight, 0)) AS margin
+  FROM lemma_occ o JOIN term_buckets b ON b.term = o.term
+  LEFT JOIN model m ON m.bucket = b.bucket GROUP BY o.scrape_id),
+scores AS (
+  SELECT l.scrape_id, l.video_id, CAST(len(l.lemmas) AS INTEGER) AS n_tokens, l.lemmas,
+         1 / (1 + exp(-((SELECT any_value(intercept) FROM model) + coalesce(g.margin, 0))))
+           AS negative_proba
+  FROM lemma_lists l LEFT JOIN margins g ON g.scrape_id = l.scrape_id),
+scored_set AS (
+  SELECT c.*, s.n_tokens, s.lemmas, s.negative_proba,
+         s.negative_proba > 0.5 AND NOT isnan(s.negative_proba) AS negative
+  FROM comment_set c JOIN scores s ON s.scrape_id = c.scrape_id)
+"""
+
+
+def _scored_sql(select: str, tag: str = DEFAULT_MODEL) -> str:
+    return text_jobs_sql.bucketed_sql("," + _SCORED_CTES.replace("$TAG", tag) + select)
+
+
+WEIGHT_SCORES_SQL = _scored_sql(
+    "SELECT scrape_id, video_id, n_tokens, negative_proba FROM scores")
+
+VIDEO_NEGATIVITY_SQL = _scored_sql("""
+SELECT video_id, CAST(count(*) AS BIGINT) AS n_comments,
+       CAST(count(*) FILTER (WHERE negative) AS BIGINT) AS n_negative,
+       count(*) FILTER (WHERE negative) / count(*) AS negative_share,
+       avg(negative_proba) AS mean_score
+FROM scored_set GROUP BY video_id
+""")
+
+AUTHOR_NEGATIVITY_SQL = _scored_sql("""
+SELECT author, CAST(count(*) AS BIGINT) AS n_comments,
+       CAST(count(DISTINCT video_id) AS BIGINT) AS n_videos,
+       CAST(count(*) FILTER (WHERE negative) AS BIGINT) AS n_negative,
+       count(*) FILTER (WHERE negative) / count(*) AS negative_share,
+       avg(negative_proba) AS mean_score
+FROM scored_set WHERE author IS NOT NULL GROUP BY author
+""")
+
+DAILY_TREND_SQL = _scored_sql("""
+SELECT s.video_id, CAST(timezone('UTC', r.posted_at) AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS n_comments,
+       CAST(count(*) FILTER (WHERE negative) AS BIGINT) AS n_negative,
+       count(*) FILTER (WHERE negative) / count(*) AS negative_share
+FROM scored_set s JOIN rows r ON r.scrape_id = s.scrape_id
+WHERE r.posted_at IS NOT NULL GROUP BY 1, 2
+""")
+
+TOP_NEGATIVE_SQL = _scored_sql("""
+SELECT video_id, CAST(rank AS INTEGER) AS rank, scrape_id, negative_proba, comment FROM (
+  SELECT s.video_id, s.scrape_id, s.negative_proba, r.comment,
+         row_number() OVER (PARTITION BY s.video_id
+                            ORDER BY s.negative_proba DESC, s.scrape_id) AS rank
+  FROM scored_set s JOIN rows r ON r.scrape_id = s.scrape_id)
+WHERE rank <= 10
+""")
+
+TOP_NEGATIVE_LEMMAS_SQL = _scored_sql("""
+SELECT video_id, CAST(rank AS INTEGER) AS rank, lemma, n_occurrences FROM (
+  SELECT video_id, lemma, n_occurrences,
+         row_number() OVER (PARTITION BY video_id ORDER BY n_occurrences DESC, lemma) AS rank
+  FROM (SELECT video_id, lemma, CAST(count(*) AS BIGINT) AS n_occurrences
+        FROM (SELECT video_id, unnest(lemmas) AS lemma FROM scored_set WHERE negative)
+        GROUP BY video_id, lemma))
+WHERE rank <= 20
+""")
+
+LEMMA_LIFT_SQL = _scored_sql("""
+, totals AS (SELECT count(*) AS n, count(*) FILTER (WHERE negative) AS k FROM scored_set),
+per_lemma AS (
+  SELECT lemma, count(*) AS n_comments, count(*) FILTER (WHERE negative) AS n_negative
+  FROM (SELECT DISTINCT scrape_id, negative, unnest(lemmas) AS lemma FROM scored_set)
+  GROUP BY lemma)
+SELECT lemma, CAST(n_comments AS BIGINT) AS n_comments, CAST(n_negative AS BIGINT) AS n_negative,
+       CASE WHEN k = 0 THEN NULL ELSE (n_negative / n_comments) / (k / n) END AS lift
+FROM per_lemma, totals WHERE n_comments >= 50
+""")
+
+STRONGEST_TERMS_SQL = _scored_sql("""
+SELECT direction, CAST(rank AS INTEGER) AS rank, lemma, bucket, effect FROM (
+  SELECT 'negative' AS direction, term AS lemma, bucket, effect,
+         row_number() OVER (ORDER BY effect DESC, term) AS rank
+  FROM (SELECT b.term, b.bucket, coalesce(m.idf * m.weight, 0) AS effect
+        FROM term_buckets b LEFT JOIN model m ON m.bucket = b.bucket)
+  UNION ALL
+  SELECT 'positive', term, bucket, effect, row_number() OVER (ORDER BY effect ASC, term)
+  FROM (SELECT b.term, b.bucket, coalesce(m.idf * m.weight, 0) AS effect
+        FROM term_buckets b LEFT JOIN model m ON m.bucket = b.bucket))
+WHERE rank <= 25
+""")
+
+SCORE_RECORDS_SQL = _scored_sql("SELECT scrape_id, negative_proba FROM scores")
+
+MERGED_SCORES_SQL = _scored_sql("SELECT scrape_id, video_id, negative_proba FROM scores")
+
+VIDEO_SCORE_DENSITY_SQL = _scored_sql("""
+, stats AS (
+  SELECT video_id, count(*) AS n, avg(negative_proba) AS mean, stddev_samp(negative_proba) AS sd,
+         min(negative_proba) AS lo, max(negative_proba) AS hi,
+         quantile_cont(negative_proba, 0.75) - quantile_cont(negative_proba, 0.25) AS iqr
+  FROM scored_set GROUP BY video_id),
+bw AS (
+  SELECT *, CASE WHEN sd IS NULL OR sd = 0 THEN NULL
+                 ELSE 1.06 * (CASE WHEN iqr > 0 THEN least(sd, iqr / 1.34) ELSE sd END)
+                      * pow(n, -0.2) END AS bandwidth
+  FROM stats),
+grid AS (SELECT *, unnest(range(101)) AS point FROM bw)
+SELECT g.video_id, CAST(g.point AS INTEGER) AS point, CAST(g.n AS BIGINT) AS n, g.mean,
+       g.bandwidth, g.lo + g.point * (g.hi - g.lo) / 100 AS x,
+       sum(exp(-pow(((g.lo + g.point * (g.hi - g.lo) / 100) - s.negative_proba) / g.bandwidth, 2) / 2)
+           / (g.n * g.bandwidth * sqrt(2 * pi()))) AS density
+FROM grid g JOIN scored_set s ON s.video_id = g.video_id
+GROUP BY g.video_id, g.point, g.n, g.mean, g.bandwidth, g.lo, g.hi
+""")

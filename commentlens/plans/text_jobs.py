@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from commentlens.functions import text as T
-from commentlens.functions.hashing import explode_sparse, hashed_tf, term_buckets
+from commentlens.functions.hashing import explode_sparse, hashed_tf, term_buckets, term_buckets_sql
 from commentlens.operators.comments import token_count
 from commentlens.operators.lemmas import lemmatize
 from commentlens.plans.inputs import Inputs
@@ -186,7 +186,7 @@ with_sql_classes = T.with_sql_classes
 
 # The lemma chain of every distinct scraped row, as shared steps: distinct rows,
 # the stop list, the preferred lemma per form, chain tokens with positions.
-_CHAIN_CTES = """
+CHAIN_CTES = """
 stop AS (SELECT coalesce(list(DISTINCT word), []) AS words FROM stop_words WHERE lang = 'ru'),
 best AS (SELECT form, first(lemma ORDER BY rank, lemma) AS lemma
          FROM lexicon WHERE lemma IS NOT NULL GROUP BY form),
@@ -245,7 +245,7 @@ FROM video_comments, stop
 """)
 
 COMMENT_LEMMA_LISTS_SQL = with_sql_classes(f"""
-WITH {_CHAIN_CTES}
+WITH {CHAIN_CTES}
 SELECT scrape_id, video_id, lemmas, CAST(len(lemmas) AS INTEGER) AS n_tokens FROM lemma_lists
 """)
 
@@ -276,7 +276,7 @@ HAVING count(*) >= 2
 
 # The per-video comment set: non-blank comments grouped by video, author and
 # stripped text, represented by the earliest scraped row.
-_COMMENT_SET_CTE = """
+COMMENT_SET_CTE = """
 comment_set AS (
   SELECT first(scrape_id ORDER BY scraped_at, scrape_id) AS scrape_id, video_id, author,
          stripped AS comment, min(scraped_at) AS scraped_at,
@@ -289,7 +289,7 @@ comment_set AS (
 
 TOKENLESS_COMMENTS_SQL = with_sql_classes(f"""
 WITH stop AS (SELECT coalesce(list(DISTINCT word), []) AS words FROM stop_words WHERE lang = 'ru'),
-{_COMMENT_SET_CTE},
+{COMMENT_SET_CTE},
 counted AS (
   SELECT video_id, len(list_filter(regexp_split_to_array(
              lower(regexp_replace(comment, '[^$ALPHA]+', ' ', 'g')), ' '),
@@ -304,7 +304,7 @@ FROM counted GROUP BY video_id
 LEXICON_COVERAGE_SQL = with_sql_classes(f"""
 WITH stop AS (SELECT coalesce(list(DISTINCT word), []) AS words FROM stop_words WHERE lang = 'ru'),
 known AS (SELECT DISTINCT form FROM lexicon WHERE lemma IS NOT NULL),
-{_COMMENT_SET_CTE},
+{COMMENT_SET_CTE},
 tokens AS (
   SELECT video_id, unnest(list_filter(regexp_split_to_array(
              lower(regexp_replace(comment, '[^$ALPHA]+', ' ', 'g')), ' '),
@@ -320,11 +320,41 @@ FROM (SELECT DISTINCT video_id FROM comment_set) v LEFT JOIN per_video p ON p.vi
 """)
 
 LEMMA_DOCUMENT_FREQUENCY_SQL = with_sql_classes(f"""
-WITH {_CHAIN_CTES},
-{_COMMENT_SET_CTE},
+WITH {CHAIN_CTES},
+{COMMENT_SET_CTE},
 occ AS (SELECT l.scrape_id, unnest(l.lemmas) AS lemma
         FROM lemma_lists l JOIN comment_set s ON s.scrape_id = l.scrape_id)
 SELECT lemma, CAST(count(DISTINCT scrape_id) AS BIGINT) AS n_comments,
        CAST(count(*) AS BIGINT) AS n_occurrences
 FROM occ GROUP BY lemma
 """)
+
+
+def bucketed_sql(rest: str) -> str:
+    """Reference SQL with the lemma chain, the comment set, every lemma occurrence
+    (``lemma_occ``) and the bucket of every lemma (``term_buckets``) as CTEs,
+    followed by ``rest`` (more CTEs after a comma, or the final SELECT)."""
+    occ = "lemma_occ AS (SELECT scrape_id, unnest(lemmas) AS term FROM lemma_lists)"
+    return with_sql_classes(f"WITH {CHAIN_CTES},\n{COMMENT_SET_CTE},\n{occ},\n"
+                            f"{term_buckets_sql('lemma_occ')}\n{rest}")
+
+
+HASHED_TERM_COUNTS_SQL = bucketed_sql("""
+SELECT o.scrape_id, b.bucket, CAST(count(*) AS DOUBLE) AS tf
+FROM lemma_occ o JOIN term_buckets b ON b.term = o.term GROUP BY o.scrape_id, b.bucket
+""")
+
+BUCKET_COLLISIONS_SQL = bucketed_sql("""
+SELECT bucket, CAST(count(*) AS BIGINT) AS n_lemmas, list_sort(list(term)) AS lemmas
+FROM term_buckets GROUP BY bucket HAVING count(*) >= 2
+""")
+
+BATCH_TFIDF_SQL = bucketed_sql("""
+SELECT t.scrape_id, t.bucket,
+       t.tf * ln(((SELECT count(*) FROM lemma_lists) + 1) / (d.df + 1)) AS tfidf
+FROM (SELECT o.scrape_id, b.bucket, CAST(count(*) AS DOUBLE) AS tf
+      FROM lemma_occ o JOIN term_buckets b ON b.term = o.term GROUP BY o.scrape_id, b.bucket) t
+JOIN (SELECT b.bucket, count(DISTINCT o.scrape_id) AS df
+      FROM lemma_occ o JOIN term_buckets b ON b.term = o.term GROUP BY b.bucket) d
+  ON d.bucket = t.bucket
+""")
