@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commentlens.functions.hashing import term_buckets
+from commentlens.functions.hashing import term_buckets, term_buckets_sql
 from commentlens.functions.text import with_sql_classes
 from commentlens.functions.stats import exact_auc, kernel_density
 from commentlens.operators.corpus import polar_corpus
@@ -292,15 +292,20 @@ GROUP BY video_id, author, stripped
 # lemma chain, the bucket of every lemma occurrence, the sum of idf * weight.
 _SCORED_CTES = """
 model AS (SELECT bucket, idf, weight, intercept FROM model_weights WHERE model_tag = '$TAG'),
-margins AS (
-  SELECT o.scrape_id, sum(coalesce(m.idf * m.weight, 0)) AS margin
-  FROM lemma_occ o JOIN term_buckets b ON b.term = o.term
-  LEFT JOIN model m ON m.bucket = b.bucket GROUP BY o.scrape_id),
+tf AS (
+  SELECT o.scrape_id, b.bucket, CAST(count(*) AS DOUBLE) AS tf
+  FROM lemma_occ o JOIN term_buckets b ON b.term = o.term GROUP BY o.scrape_id, b.bucket),
+terms AS (
+  SELECT t.scrape_id, list(t.tf * m.idf * m.weight ORDER BY t.bucket) AS terms
+  FROM tf t JOIN model m ON m.bucket = t.bucket GROUP BY t.scrape_id),
 scores AS (
+  -- The intercept first, then tf * idf * weight bucket by bucket in ascending
+  -- order, as the scoring expression adds them.
   SELECT l.scrape_id, l.video_id, CAST(len(l.lemmas) AS INTEGER) AS n_tokens, l.lemmas,
-         1 / (1 + exp(-((SELECT any_value(intercept) FROM model) + coalesce(g.margin, 0))))
+         1 / (1 + exp(-list_reduce(list_prepend((SELECT any_value(intercept) FROM model),
+                                                coalesce(g.terms, [])), lambda a, x: a + x)))
            AS negative_proba
-  FROM lemma_lists l LEFT JOIN margins g ON g.scrape_id = l.scrape_id),
+  FROM lemma_lists l LEFT JOIN terms g ON g.scrape_id = l.scrape_id),
 scored_set AS (
   SELECT c.*, s.n_tokens, s.lemmas, s.negative_proba,
          s.negative_proba > 0.5 AND NOT isnan(s.negative_proba) AS negative
@@ -308,14 +313,14 @@ scored_set AS (
 """
 
 
-def _scored_sql(select: str, tag: str = DEFAULT_MODEL) -> str:
+def scored_sql(select: str, tag: str = DEFAULT_MODEL) -> str:
     return text_jobs_sql.bucketed_sql("," + _SCORED_CTES.replace("$TAG", tag) + select)
 
 
-WEIGHT_SCORES_SQL = _scored_sql(
+WEIGHT_SCORES_SQL = scored_sql(
     "SELECT scrape_id, video_id, n_tokens, negative_proba FROM scores")
 
-VIDEO_NEGATIVITY_SQL = _scored_sql("""
+VIDEO_NEGATIVITY_SQL = scored_sql("""
 SELECT video_id, CAST(count(*) AS BIGINT) AS n_comments,
        CAST(count(*) FILTER (WHERE negative) AS BIGINT) AS n_negative,
        count(*) FILTER (WHERE negative) / count(*) AS negative_share,
@@ -323,7 +328,7 @@ SELECT video_id, CAST(count(*) AS BIGINT) AS n_comments,
 FROM scored_set GROUP BY video_id
 """)
 
-AUTHOR_NEGATIVITY_SQL = _scored_sql("""
+AUTHOR_NEGATIVITY_SQL = scored_sql("""
 SELECT author, CAST(count(*) AS BIGINT) AS n_comments,
        CAST(count(DISTINCT video_id) AS BIGINT) AS n_videos,
        CAST(count(*) FILTER (WHERE negative) AS BIGINT) AS n_negative,
@@ -332,7 +337,7 @@ SELECT author, CAST(count(*) AS BIGINT) AS n_comments,
 FROM scored_set WHERE author IS NOT NULL GROUP BY author
 """)
 
-DAILY_TREND_SQL = _scored_sql("""
+DAILY_TREND_SQL = scored_sql("""
 SELECT s.video_id, CAST(timezone('UTC', r.posted_at) AS DATE) AS day,
        CAST(count(*) AS BIGINT) AS n_comments,
        CAST(count(*) FILTER (WHERE negative) AS BIGINT) AS n_negative,
@@ -341,7 +346,7 @@ FROM scored_set s JOIN rows r ON r.scrape_id = s.scrape_id
 WHERE r.posted_at IS NOT NULL GROUP BY 1, 2
 """)
 
-TOP_NEGATIVE_SQL = _scored_sql("""
+TOP_NEGATIVE_SQL = scored_sql("""
 SELECT video_id, CAST(rank AS INTEGER) AS rank, scrape_id, negative_proba, comment FROM (
   SELECT s.video_id, s.scrape_id, s.negative_proba, r.comment,
          row_number() OVER (PARTITION BY s.video_id
@@ -350,7 +355,7 @@ SELECT video_id, CAST(rank AS INTEGER) AS rank, scrape_id, negative_proba, comme
 WHERE rank <= 10
 """)
 
-TOP_NEGATIVE_LEMMAS_SQL = _scored_sql("""
+TOP_NEGATIVE_LEMMAS_SQL = scored_sql("""
 SELECT video_id, CAST(rank AS INTEGER) AS rank, lemma, n_occurrences FROM (
   SELECT video_id, lemma, n_occurrences,
          row_number() OVER (PARTITION BY video_id ORDER BY n_occurrences DESC, lemma) AS rank
@@ -360,7 +365,7 @@ SELECT video_id, CAST(rank AS INTEGER) AS rank, lemma, n_occurrences FROM (
 WHERE rank <= 20
 """)
 
-LEMMA_LIFT_SQL = _scored_sql("""
+LEMMA_LIFT_SQL = scored_sql("""
 , totals AS (SELECT count(*) AS n, count(*) FILTER (WHERE negative) AS k FROM scored_set),
 per_lemma AS (
   SELECT lemma, count(*) AS n_comments, count(*) FILTER (WHERE negative) AS n_negative
@@ -371,7 +376,7 @@ SELECT lemma, CAST(n_comments AS BIGINT) AS n_comments, CAST(n_negative AS BIGIN
 FROM per_lemma, totals WHERE n_comments >= 50
 """)
 
-STRONGEST_TERMS_SQL = _scored_sql("""
+STRONGEST_TERMS_SQL = scored_sql("""
 SELECT direction, CAST(rank AS INTEGER) AS rank, lemma, bucket, effect FROM (
   SELECT 'negative' AS direction, term AS lemma, bucket, effect,
          row_number() OVER (ORDER BY effect DESC, term) AS rank
@@ -384,11 +389,11 @@ SELECT direction, CAST(rank AS INTEGER) AS rank, lemma, bucket, effect FROM (
 WHERE rank <= 25
 """)
 
-SCORE_RECORDS_SQL = _scored_sql("SELECT scrape_id, negative_proba FROM scores")
+SCORE_RECORDS_SQL = scored_sql("SELECT scrape_id, negative_proba FROM scores")
 
-MERGED_SCORES_SQL = _scored_sql("SELECT scrape_id, video_id, negative_proba FROM scores")
+MERGED_SCORES_SQL = scored_sql("SELECT scrape_id, video_id, negative_proba FROM scores")
 
-VIDEO_SCORE_DENSITY_SQL = _scored_sql("""
+VIDEO_SCORE_DENSITY_SQL = scored_sql("""
 , stats AS (
   SELECT video_id, count(*) AS n, avg(negative_proba) AS mean, stddev_samp(negative_proba) AS sd,
          min(negative_proba) AS lo, max(negative_proba) AS hi,
@@ -407,3 +412,97 @@ SELECT g.video_id, CAST(g.point AS INTEGER) AS point, CAST(g.n AS BIGINT) AS n,
 FROM grid g JOIN scored_set s ON s.video_id = g.video_id
 GROUP BY g.video_id, g.point, g.n, g.mean, g.bandwidth, g.lo, g.hi
 """)
+
+MODEL_AGREEMENT_SQL = text_jobs_sql.bucketed_sql("""
+, weights AS (SELECT model_tag, bucket, idf * weight AS effect, intercept FROM model_weights),
+margins AS (
+  SELECT w.model_tag, o.scrape_id, sum(w.effect) AS margin
+  FROM lemma_occ o JOIN term_buckets b ON b.term = o.term
+  JOIN weights w ON w.bucket = b.bucket GROUP BY w.model_tag, o.scrape_id),
+pairs AS (
+  SELECT c.video_id, c.scrape_id,
+         1 / (1 + exp(-((SELECT any_value(intercept) FROM weights WHERE model_tag = 'base-2048')
+                        + coalesce(a.margin, 0)))) AS p_a,
+         1 / (1 + exp(-((SELECT any_value(intercept) FROM weights WHERE model_tag = 'sparse-2048')
+                        + coalesce(b.margin, 0)))) AS p_b
+  FROM comment_set c
+  LEFT JOIN margins a ON a.scrape_id = c.scrape_id AND a.model_tag = 'base-2048'
+  LEFT JOIN margins b ON b.scrape_id = c.scrape_id AND b.model_tag = 'sparse-2048')
+SELECT video_id, CAST(count(*) AS BIGINT) AS n_comments,
+       CAST(count(*) FILTER (WHERE p_a > 0.5 AND p_b > 0.5) AS BIGINT) AS n_both_negative,
+       CAST(count(*) FILTER (WHERE p_a > 0.5 AND NOT p_b > 0.5) AS BIGINT) AS n_only_a,
+       CAST(count(*) FILTER (WHERE NOT p_a > 0.5 AND p_b > 0.5) AS BIGINT) AS n_only_b,
+       count(*) FILTER (WHERE (p_a > 0.5) = (p_b > 0.5)) / count(*) AS agreement,
+       avg(abs(p_a - p_b)) AS mean_abs_diff
+FROM pairs GROUP BY video_id
+""")
+
+# Class-file rows scored under every published model (chain over the post text).
+_CLASS_FILE_SCORES = """
+, posts AS (
+  SELECT post_id, coalesce(text, '') AS text,
+         CASE source_file WHEN 'positive.csv' THEN 1 ELSE 0 END AS label
+  FROM polar_posts WHERE source_file IN ('positive.csv', 'negative.csv')),
+post_tokens AS (
+  SELECT DISTINCT p.post_id, list_filter(regexp_split_to_array(
+             lower(regexp_replace(p.text, '[^$ALPHA]+', ' ', 'g')), ' '),
+           lambda t: t <> '' AND NOT list_contains(stop.words, t)) AS tokens
+  FROM posts p, stop),
+post_occ AS (
+  SELECT post_id, coalesce(b.lemma, t.token) AS term
+  FROM (SELECT post_id, unnest(tokens) AS token FROM post_tokens) t
+  LEFT JOIN best b ON b.form = t.token),
+$POST_BUCKETS,
+tags AS (SELECT model_tag, any_value(intercept) AS intercept FROM model_weights GROUP BY model_tag),
+post_tf AS (
+  SELECT o.post_id, pb.bucket, CAST(count(*) AS DOUBLE) AS tf
+  FROM post_occ o JOIN post_buckets pb ON pb.term = o.term GROUP BY o.post_id, pb.bucket),
+post_scores AS (
+  -- Summed like the scoring expression: the intercept first, then tf * idf * weight
+  -- bucket by bucket in ascending order, so equal lemma lists get equal scores.
+  SELECT g.model_tag, p.post_id, p.label,
+         1 / (1 + exp(-list_reduce(list_prepend(g.intercept, coalesce(
+           (SELECT list(t.tf * w.idf * w.weight ORDER BY t.bucket)
+            FROM post_tf t JOIN model_weights w ON w.bucket = t.bucket
+            WHERE t.post_id = p.post_id AND w.model_tag = g.model_tag), [])),
+           lambda a, x: a + x))) AS s
+  FROM posts p CROSS JOIN tags g)
+"""
+
+
+def _class_file_sql(select: str) -> str:
+    buckets = term_buckets_sql("post_occ").replace("term_buckets AS", "post_buckets AS")
+    for name in ("hx", "blocks", "mixed", "body", "tailed", "f1", "f2"):
+        buckets = buckets.replace(f"{name} AS (", f"p_{name} AS (").replace(
+            f"FROM {name})", f"FROM p_{name})")
+    return text_jobs_sql.bucketed_sql(_CLASS_FILE_SCORES.replace("$POST_BUCKETS", buckets) + select)
+
+
+WEIGHT_MODEL_CONFUSION_SQL = _class_file_sql("""
+SELECT model_tag,
+       CAST(count(*) FILTER (WHERE s > 0.5 AND label = 0) AS BIGINT) AS tp,
+       CAST(count(*) FILTER (WHERE s > 0.5 AND label = 1) AS BIGINT) AS fp,
+       CAST(count(*) FILTER (WHERE NOT s > 0.5 AND label = 1) AS BIGINT) AS tn,
+       CAST(count(*) FILTER (WHERE NOT s > 0.5 AND label = 0) AS BIGINT) AS fn,
+       CASE WHEN count(*) FILTER (WHERE s > 0.5) = 0 THEN NULL ELSE
+         count(*) FILTER (WHERE s > 0.5 AND label = 0) / count(*) FILTER (WHERE s > 0.5) END
+         AS precision,
+       CASE WHEN count(*) FILTER (WHERE label = 0) = 0 THEN NULL ELSE
+         count(*) FILTER (WHERE s > 0.5 AND label = 0) / count(*) FILTER (WHERE label = 0) END
+         AS recall
+FROM post_scores GROUP BY model_tag
+""")
+
+WEIGHT_MODEL_AUC_SQL = _class_file_sql("""
+, ranked AS (SELECT model_tag, label, rank() OVER (PARTITION BY model_tag ORDER BY s) AS r,
+                    count(*) OVER (PARTITION BY model_tag, s) AS ties
+             FROM post_scores)
+SELECT model_tag, CAST(count(*) AS BIGINT) AS n,
+       CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS n_negative,
+       CASE WHEN count(*) FILTER (WHERE label = 0) = 0 OR count(*) FILTER (WHERE label = 1) = 0
+            THEN NULL ELSE
+         (sum(r + (ties - 1) / 2.0) FILTER (WHERE label = 0)
+          - count(*) FILTER (WHERE label = 0) * (count(*) FILTER (WHERE label = 0) + 1) / 2.0)
+         / (count(*) FILTER (WHERE label = 0) * count(*) FILTER (WHERE label = 1)) END AS auc
+FROM ranked GROUP BY model_tag
+""")

@@ -358,3 +358,15 @@ JOIN (SELECT b.bucket, count(DISTINCT o.scrape_id) AS df
       FROM lemma_occ o JOIN term_buckets b ON b.term = o.term GROUP BY b.bucket) d
   ON d.bucket = t.bucket
 """)
+
+TOP_LEMMAS_SQL = with_sql_classes(f"""
+WITH {CHAIN_CTES},
+{COMMENT_SET_CTE},
+counts AS (SELECT lemma, count(*) AS n_estimate
+           FROM (SELECT unnest(l.lemmas) AS lemma
+                 FROM lemma_lists l JOIN comment_set s ON s.scrape_id = l.scrape_id)
+           GROUP BY lemma)
+SELECT CAST(row_number() OVER (ORDER BY n_estimate DESC, lemma) AS INTEGER) AS rank, lemma,
+       CAST(n_estimate AS BIGINT) AS n_estimate
+FROM counts ORDER BY n_estimate DESC, lemma LIMIT 50
+""")

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from commentlens.operators.scoring import score_lemmas
 from commentlens.plans.inputs import DEFAULT_MODEL, Inputs, is_negative
+from commentlens.plans.report_jobs import scored_sql
 from commentlens.session import shared_dir
 from commentlens.sources.tables import table_path
 
@@ -168,3 +169,20 @@ def streaming_hourly_negativity(spark: SparkSession, tables_dir: str,
              .trigger(availableNow=True).start(hourly_path))
     query.awaitTermination()
     return spark.read.parquet(hourly_path)
+
+
+# Reference SQL (DuckDB, tables as views by name): a stream over the whole table
+# ends where the batch jobs over that table are.
+
+STREAMED_STORE_SQL = """
+SELECT DISTINCT comment FROM video_comments WHERE comment IS NOT NULL AND comment <> ''
+"""
+
+STREAMED_SCORES_SQL = scored_sql("SELECT scrape_id, video_id, negative_proba FROM scores")
+
+STREAMED_VIDEO_NEGATIVITY_SQL = scored_sql("""
+SELECT video_id, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE negative_proba > 0.5) AS BIGINT) AS n_negative,
+       count(*) FILTER (WHERE negative_proba > 0.5) / count(*) AS negative_share
+FROM scores GROUP BY video_id
+""")
