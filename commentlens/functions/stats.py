@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from commentlens.session import materialize
+
 DEFAULT_BINS = 1024
 Z_95 = 1.959964
 
@@ -56,9 +58,9 @@ def exact_auc(df: DataFrame, score: str, positive: Column | str,
     keys = _keys(by)
     pos = F.col(positive) if isinstance(positive, str) else positive
     pos_int = F.when(pos, 1).otherwise(0)
-    counts = (df.filter(F.col(score).isNotNull())
-              .groupBy(*keys, score)
-              .agg(F.sum(pos_int).alias("_p"), F.sum(1 - pos_int).alias("_q")))
+    counts = materialize(df.filter(F.col(score).isNotNull())
+                         .groupBy(*keys, score)
+                         .agg(F.sum(pos_int).alias("_p"), F.sum(1 - pos_int).alias("_q")))
     binned = _with_value_bins(counts, keys, score, bins)
     per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_q").alias("_qbin"))
     before_bins = (_group_window(keys).orderBy("_bin")
@@ -80,18 +82,27 @@ def exact_auc(df: DataFrame, score: str, positive: Column | str,
         F.try_divide(F.col("_c"), F.col("n_positive") * F.col("_neg")).cast("double").alias("auc"))
 
 
+def value_counts(df: DataFrame, value: str, by: Sequence[str] | str | None = None) -> DataFrame:
+    """Distinct non-null, non-NaN values per group with their multiplicity ``_cnt``,
+    computed once and checkpointed: the order statistics below read it from
+    several branches."""
+    v = F.col(value)
+    counts = (df.filter(v.isNotNull() & ~F.isnan(v))
+              .groupBy(*_keys(by), value).agg(F.count(F.lit(1)).alias("_cnt")))
+    return materialize(counts)
+
+
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
                     by: Sequence[str] | str | None = None,
-                    bins: int = DEFAULT_BINS) -> DataFrame:
+                    bins: int = DEFAULT_BINS, counted: bool = False) -> DataFrame:
     """Exact quantiles: position ``(n - 1) * q`` with linear interpolation.
 
     Null and NaN values are left out.  Returns ``by..., q, value`` for every
-    group with at least one value.
+    group with at least one value.  With ``counted``, ``df`` already holds the
+    distinct values per group with their multiplicity in ``_cnt``.
     """
     keys = _keys(by)
-    v = F.col(value)
-    counts = (df.filter(v.isNotNull() & ~F.isnan(v))
-              .groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt")))
+    counts = df if counted else value_counts(df, value, keys)
     binned = _with_value_bins(counts, keys, value, bins)
     per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_cnt").alias("_bin_cnt"))
     upto = _group_window(keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
@@ -138,33 +149,36 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
     """Numbers behind a violin plot, per group: n, mean, bandwidth and a Gaussian
     kernel density at ``points`` evenly spaced x from the minimum to the maximum.
 
-    Null and NaN values are left out.  Equal values are collapsed to counts before
-    the points are expanded, so the expansion is over distinct values only.
+    Null and NaN values are left out.  The input is collapsed once to distinct
+    values with counts; the moments, quartiles and the density are all computed
+    from that small table, so the expansion to ``points`` rows is over distinct
+    values only.
     """
     keys = _keys(by)
     if not keys:
         raise ValueError("kernel_density needs at least one grouping column")
-    v = F.col(value)
-    clean = df.filter(v.isNotNull() & ~F.isnan(v)).select(*keys, value)
-    stats = clean.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("_sd"), F.min(value).alias("_min"),
-        F.max(value).alias("_max"))
-    quart = (exact_quantiles(clean, value, [0.25, 0.75], keys, bins)
+    counts = value_counts(df, value, keys)
+    cnt, v = F.col("_cnt"), F.col(value)
+    moments = counts.groupBy(*keys).agg(
+        F.sum(cnt).alias("n"), (F.sum(cnt * v) / F.sum(cnt)).alias("mean"),
+        F.min(value).alias("_min"), F.max(value).alias("_max"))
+    spread = (counts.join(moments.select(*keys, "n", "mean"), keys)
+              .groupBy(*keys).agg(F.sqrt(F.try_divide(
+                  F.sum(cnt * F.pow(v - F.col("mean"), 2)), F.first("n") - 1)).alias("_sd")))
+    quart = (exact_quantiles(counts, value, [0.25, 0.75], keys, bins, counted=True)
              .groupBy(*keys).agg(
                  (F.max_by("value", "q") - F.min_by("value", "q")).alias("_iqr")))
-    stats = stats.join(quart, keys)
+    stats = moments.join(spread, keys).join(quart, keys)
     stats = stats.withColumn("bandwidth", silverman_bandwidth(
         F.col("n"), F.col("_sd"), F.col("_iqr")))
     grid = (stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
             .withColumn("x", F.col("_min") + F.col("point")
                         * (F.col("_max") - F.col("_min")) / F.lit(points - 1)))
-    counts = clean.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_cnt"))
     h = F.col("bandwidth")
-    kern = F.exp(-F.pow((F.col("x") - F.col(value)) / h, 2) / 2) / (
+    kern = F.exp(-F.pow((F.col("x") - v) / h, 2) / 2) / (
         F.col("n") * h * F.lit(math.sqrt(2 * math.pi)))
     dens = (counts.join(grid.select(*keys, "point", "x", "n", "bandwidth"), keys)
-            .groupBy(*keys, "point").agg(F.sum(F.col("_cnt") * kern).alias("density")))
+            .groupBy(*keys, "point").agg(F.sum(cnt * kern).alias("density")))
     return (grid.join(dens, [*keys, "point"])
             .select(*keys, F.col("point").cast("int").alias("point"),
                     F.col("n").cast("long").alias("n"), "mean", "bandwidth", "x", "density"))

@@ -60,7 +60,6 @@ def _train(spark: SparkSession, tables_dir: str) -> NegativityModel:
     train = prepared.filter(F.col("split") == "train").select("lemmas", "label")
     model = fit_negativity_model(train, text_chain(spark, tables_dir, "doc_id"))
     model.save(model_path)
-    model.save(model_path)  # saving again over the same path must succeed
     _TRAINED[_key(spark, tables_dir)] = (corpus_path, model_path)
     return model
 

@@ -231,7 +231,7 @@ def merge_new_scores(spark: SparkSession, rows: DataFrame, table: str, score_fn)
 def score_distribution_by_video(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violin numbers per video for the freshly scored comment set."""
     scored = Inputs(spark, tables_dir).scored_comment_set().select("video_id", "negative_proba")
-    return kernel_density(materialize(scored), "negative_proba", ["video_id"])
+    return kernel_density(scored, "negative_proba", ["video_id"])
 
 
 def _scored_class_files(spark: SparkSession, tables_dir: str) -> DataFrame:
