@@ -22,10 +22,13 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "lineSep": "\n",
 }
+# The line separator is given on read too: without it the multi-line reader
+# turns a carriage return inside a quoted field into a line feed.
 _READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
