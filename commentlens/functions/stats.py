@@ -48,19 +48,22 @@ def _group_window(by: list[str]) -> Window:
 
 
 def exact_auc(df: DataFrame, score: str, positive: Column | str,
-              by: Sequence[str] | str | None = None, bins: int = DEFAULT_BINS) -> DataFrame:
+              by: Sequence[str] | str | None = None, bins: int = DEFAULT_BINS,
+              weight: str | None = None) -> DataFrame:
     """Exact area under the ROC curve of ``score`` as a detector of ``positive``.
 
     Tied scores count half (the rank-sum statistic with average ranks).  Rows
-    with a null score are left out.  Returns ``by..., n, n_positive, auc`` with
-    ``auc`` null when either class is missing.
+    with a null score are left out.  ``weight`` (an integer column) makes each
+    row count as that many rows, so copies need not be expanded.  Returns
+    ``by..., n, n_positive, auc`` with ``auc`` null when either class is missing.
     """
     keys = _keys(by)
     pos = F.col(positive) if isinstance(positive, str) else positive
-    pos_int = F.when(pos, 1).otherwise(0)
+    w = F.col(weight).cast("long") if weight else F.lit(1)
+    pos_w = F.when(pos, w).otherwise(0)
     counts = materialize(df.filter(F.col(score).isNotNull())
                          .groupBy(*keys, score)
-                         .agg(F.sum(pos_int).alias("_p"), F.sum(1 - pos_int).alias("_q")))
+                         .agg(F.sum(pos_w).alias("_p"), F.sum(w - pos_w).alias("_q")))
     binned = _with_value_bins(counts, keys, score, bins)
     per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_q").alias("_qbin"))
     before_bins = (_group_window(keys).orderBy("_bin")

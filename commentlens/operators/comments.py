@@ -22,6 +22,18 @@ def distinct_scrapes(comments: DataFrame, key: str = "scrape_id",
     return comments.groupBy(key).agg(*aggs)
 
 
+def repeat_per_row(per_key: DataFrame, rows: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """``per_key`` (one row per key) repeated once for every row of ``rows``.
+
+    Work done once per key on de-duplicated copies is handed back to each copy
+    by an equi-join on the key, not by expanding a repeat count in one task: a
+    key holding a large share of the rows is then split over many tasks by
+    adaptive execution's skew-join handling.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return rows.select(*keys).join(per_key, keys)
+
+
 def comment_set(comments: DataFrame) -> DataFrame:
     """The comment set all per-video reports count.
 

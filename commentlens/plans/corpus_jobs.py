@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from commentlens.operators import corpus as C
 from commentlens.functions.text import strip_ws, with_sql_classes
-from commentlens.operators.comments import distinct_scrapes
+from commentlens.operators.comments import distinct_scrapes, repeat_per_row
 from commentlens.plans.inputs import Inputs
 from commentlens.session import shared_dir
 from commentlens.sources.tables import append_table, table_path
@@ -135,10 +135,9 @@ def prepare_training_corpus(spark: SparkSession, tables_dir: str, path: str) ->
     inp = Inputs(spark, tables_dir)
     rows = labelled_corpora(spark, tables_dir)
     distinct = rows.groupBy("corpus", "doc_id").agg(
-        F.first("label").alias("label"), F.first("text").alias("text"),
-        F.count(F.lit(1)).alias("_copies"))
+        F.first("label").alias("label"), F.first("text").alias("text"))
     lem = inp.lemmas_of(distinct, "text", ["corpus", "doc_id"])
-    prepared = (lem.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+    prepared = (repeat_per_row(lem, rows, ["corpus", "doc_id"])
                 .select("doc_id", "corpus", "label", "text", "lemmas",
                         C.holdout_split("doc_id").alias("split")))
     prepared.write.mode("overwrite").parquet(path)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,16 +51,24 @@ class Inputs:
     def comments(self) -> DataFrame:
         return self.table("video_comments")
 
-    def distinct_comments(self, deliveries: str | None = None) -> DataFrame:
-        """video_comments with one row per scrape id."""
-        return distinct_scrapes(self.comments, "scrape_id", deliveries)
+    def distinct_comments(self, deliveries: str | None = None,
+                          columns: Sequence[str] | None = None) -> DataFrame:
+        """video_comments with one row per scrape id, keeping ``columns`` (all
+        when None).  Naming the columns up front keeps the de-duplication
+        shuffle narrow: the carried values are opaque to column pruning."""
+        rows = self.comments
+        if columns is not None:
+            rows = rows.select("scrape_id", *[c for c in columns if c != "scrape_id"])
+        return distinct_scrapes(rows, "scrape_id", deliveries)
 
     def lemmas_of(self, df: DataFrame, text: str, key) -> DataFrame:
         return with_lemmas(df, text, key, self.stopwords, self.lexicon, self.alphabet)
 
     def comment_lemmas(self) -> DataFrame:
-        """Distinct scraped rows with their lemma chain and n_tokens."""
-        return self.lemmas_of(self.distinct_comments(), "comment", "scrape_id")
+        """Distinct scraped rows (scrape_id, video_id, comment) with their lemma
+        chain and n_tokens."""
+        rows = self.distinct_comments(columns=["video_id", "comment"])
+        return self.lemmas_of(rows, "comment", "scrape_id")
 
     def comment_set(self) -> DataFrame:
         return comment_set(self.comments)

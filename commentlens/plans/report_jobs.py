@@ -235,10 +235,10 @@ def score_distribution_by_video(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _scored_class_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Class-file rows (repeats kept, empty texts too) scored under every published model.
+    """Class-file rows (empty texts too) scored under every published model.
 
     Rows sharing a post id are copies: the chain and scores run once per id and
-    each result is counted as often as the row occurs.
+    ``_copies`` says how many rows each result stands for.
     """
     inp = Inputs(spark, tables_dir)
     posts = inp.table("polar_posts")
@@ -249,14 +249,15 @@ def _scored_class_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lem = inp.lemmas_of(distinct, "text", "doc_id")
     models = [inp.model(tag) for tag in model_tags(inp.weights)]
     scored = score_lemmas_multi(lem, models)
-    return scored.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+    return scored
 
 
 def auc_of_weight_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per published model: rows, negative rows and the exact ROC area of the
     negative probability as a detector of the negative class file."""
     scored = _scored_class_files(spark, tables_dir)
-    auc = exact_auc(scored, "negative_proba", F.col("label") == 0, by=["model_tag"])
+    auc = exact_auc(scored, "negative_proba", F.col("label") == 0, by=["model_tag"],
+                    weight="_copies")
     return auc.select("model_tag", "n", F.col("n_positive").alias("n_negative"), "auc")
 
 
@@ -265,11 +266,12 @@ def weight_model_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = _scored_class_files(spark, tables_dir)
     pred = is_negative()
     actual = F.col("label") == 0
+    copies = F.col("_copies")
     agg = scored.groupBy("model_tag").agg(
-        F.count(F.when(pred & actual, 1)).alias("tp"),
-        F.count(F.when(pred & ~actual, 1)).alias("fp"),
-        F.count(F.when(~pred & ~actual, 1)).alias("tn"),
-        F.count(F.when(~pred & actual, 1)).alias("fn"))
+        F.sum(F.when(pred & actual, copies).otherwise(0)).alias("tp"),
+        F.sum(F.when(pred & ~actual, copies).otherwise(0)).alias("fp"),
+        F.sum(F.when(~pred & ~actual, copies).otherwise(0)).alias("tn"),
+        F.sum(F.when(~pred & actual, copies).otherwise(0)).alias("fn"))
     return agg.select(
         "model_tag", *[F.col(c).cast("long") for c in ("tp", "fp", "tn", "fn")],
         F.try_divide(F.col("tp").cast("double"), F.col("tp") + F.col("fp")).alias("precision"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions import text as T
 from commentlens.functions.hashing import explode_sparse, hashed_tf, term_buckets, term_buckets_sql
-from commentlens.operators.comments import token_count
+from commentlens.operators.comments import repeat_per_row, token_count
 from commentlens.operators.lemmas import lemmatize
 from commentlens.plans.inputs import Inputs
 
@@ -55,11 +55,10 @@ def lemmatize_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     scrape id and the result is repeated as often as the row was delivered.
     """
     inp = Inputs(spark, tables_dir)
-    rows = inp.distinct_comments(deliveries="_deliveries").select(
-        "scrape_id", "_deliveries", T.tokenize("comment").alias("tokens"))
+    rows = inp.distinct_comments(columns=["comment"]).select(
+        "scrape_id", T.tokenize("comment").alias("tokens"))
     out = lemmatize(rows, "tokens", "scrape_id", inp.lexicon)
-    return (out.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_deliveries").cast("int"))))
-            .select("scrape_id", "lemmas"))
+    return repeat_per_row(out.select("scrape_id", "lemmas"), inp.comments, "scrape_id")
 
 
 def comment_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
