@@ -174,17 +174,22 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
     stats = moments.join(spread, keys).join(quart, keys)
     stats = stats.withColumn("bandwidth", silverman_bandwidth(
         F.col("n"), F.col("_sd"), F.col("_iqr")))
-    grid = (stats.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .withColumn("x", F.col("_min") + F.col("point")
-                        * (F.col("_max") - F.col("_min")) / F.lit(points - 1)))
+    # Each distinct value meets its group's one stats row and is expanded to the
+    # grid points in the same task; the per-point sums combine map-side, so only
+    # (group, point) partial sums are shuffled.
+    def grid_x(point: Column) -> Column:
+        return F.col("_min") + point * (F.col("_max") - F.col("_min")) / F.lit(points - 1)
+
     h = F.col("bandwidth")
-    kern = F.exp(-F.pow((F.col("x") - v) / h, 2) / 2) / (
+    kern = F.exp(-F.pow((grid_x(F.col("point")) - v) / h, 2) / 2) / (
         F.col("n") * h * F.lit(math.sqrt(2 * math.pi)))
-    dens = (counts.join(grid.select(*keys, "point", "x", "n", "bandwidth"), keys)
+    dens = (counts.join(stats.select(*keys, "n", "bandwidth", "_min", "_max"), keys)
+            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
             .groupBy(*keys, "point").agg(F.sum(cnt * kern).alias("density")))
-    return (grid.join(dens, [*keys, "point"])
+    return (stats.join(dens, keys)
             .select(*keys, F.col("point").cast("int").alias("point"),
-                    F.col("n").cast("long").alias("n"), "mean", "bandwidth", "x", "density"))
+                    F.col("n").cast("long").alias("n"), "mean", "bandwidth",
+                    grid_x(F.col("point")).alias("x"), "density"))
 
 
 def wilson_interval(k: Column, n: Column, z: float = Z_95) -> tuple[Column, Column]:

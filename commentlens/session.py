@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution (runtime
 # broadcast conversion, partition coalescing, skew-join splitting) and no UI.
@@ -64,13 +64,15 @@ def shared_dir(spark: SparkSession, name: str = "run") -> str:
     return path
 
 
-def materialize(df):
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared folder and read it back.
 
-    Used where several branches of a plan read the same costly input; a reliable
-    checkpoint survives the loss of the executors that computed it.
+    Used where several branches of a plan read the same costly input.  The
+    written table cuts the lineage and survives the loss of the executors that
+    computed it.  Unlike a reliable ``checkpoint()``, which runs the plan once
+    for the action and again to write the checkpoint files unless it is also
+    cached, the write computes the input exactly once.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        shared_dir(spark, "checkpoint")
-    return df.checkpoint(eager=True)
+    path = os.path.join(shared_dir(df.sparkSession, name), "data")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
