@@ -76,6 +76,43 @@ def test_kernel_density_fixture(spark):
     assert len(flat) == 101 and all(r.bandwidth is None and r.density is None for r in flat)
 
 
+def brute_density(vals, points=101):
+    """n, mean, Silverman bandwidth and the Gaussian density on the grid, in numpy."""
+    v = np.asarray(vals, dtype=float)
+    n = len(v)
+    sd = float(np.std(v, ddof=1)) if n > 1 else None
+    if sd is None or sd == 0:
+        h = None
+    else:
+        iqr = float(np.quantile(v, 0.75) - np.quantile(v, 0.25))
+        h = 1.06 * (min(sd, iqr / 1.34) if iqr > 0 else sd) * n ** -0.2
+    xs = [v.min() + i * (v.max() - v.min()) / (points - 1) for i in range(points)]
+    dens = [None if h is None else
+            float(np.exp(-((x - v) / h) ** 2 / 2).sum() / (n * h * math.sqrt(2 * math.pi)))
+            for x in xs]
+    return n, float(v.mean()), h, xs, dens
+
+
+def test_kernel_density_matches_brute_force_per_group(spark):
+    rnd = random.Random(11)
+    rows = [("hot", round(rnd.betavariate(2, 5), 3)) for _ in range(3000)]  # many ties
+    rows += [("spread", rnd.uniform(-5, 5)) for _ in range(60)]
+    rows += [("single", 0.25), ("single", None), ("single", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, s double")
+    out = kernel_density(df, "s", "g", bins=8).collect()
+    for g in ("hot", "spread", "single"):
+        vals = [v for gg, v in rows if gg == g and v is not None and not math.isnan(v)]
+        n, mean, h, xs, dens = brute_density(vals)
+        got = sorted((r for r in out if r.g == g), key=lambda r: r.point)
+        assert [r.point for r in got] == list(range(101))
+        for r, x, d in zip(got, xs, dens):
+            assert r.n == n and abs(r.mean - mean) < 1e-9 and abs(r.x - x) < 1e-9
+            if h is None:
+                assert r.bandwidth is None and r.density is None
+            else:
+                assert abs(r.bandwidth - h) < 1e-9 and abs(r.density - d) < 1e-9 * max(1.0, d)
+
+
 def test_wilson_interval(spark):
     lo, hi = wilson_interval(F.col("k"), F.col("n"))
     row = spark.createDataFrame([(2, 5)], "k long, n long").select(lo.alias("lo"), hi.alias("hi")).first()
