@@ -29,10 +29,16 @@ def _keys(by: Sequence[str] | str | None) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def _with_value_bins(counts: DataFrame, by: list[str], value: str, bins: int) -> DataFrame:
-    """Add ``_bin``: the equal-width bin of ``value`` within its group's range."""
+def _with_value_bins(counts: DataFrame, by: list[str], value: str, bins: int,
+                     ranges: DataFrame | None = None) -> DataFrame:
+    """Add ``_bin``: the equal-width bin of ``value`` within its group's range.
+
+    ``ranges`` (``by..., _lo, _hi``) may give the group ranges when the caller
+    has them already, saving an aggregation over ``counts``.
+    """
     if by:
-        rng = counts.groupBy(*by).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"))
+        rng = ranges if ranges is not None else counts.groupBy(*by).agg(
+            F.min(value).alias("_lo"), F.max(value).alias("_hi"))
         joined = counts.join(rng, by)
     else:
         joined = counts.withColumn("_lo", counts.select(F.min(value)).scalar()) \
@@ -97,16 +103,18 @@ def value_counts(df: DataFrame, value: str, by: Sequence[str] | str | None = Non
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
                     by: Sequence[str] | str | None = None,
-                    bins: int = DEFAULT_BINS, counted: bool = False) -> DataFrame:
+                    bins: int = DEFAULT_BINS, counted: bool = False,
+                    ranges: DataFrame | None = None) -> DataFrame:
     """Exact quantiles: position ``(n - 1) * q`` with linear interpolation.
 
     Null and NaN values are left out.  Returns ``by..., q, value`` for every
     group with at least one value.  With ``counted``, ``df`` already holds the
-    distinct values per group with their multiplicity in ``_cnt``.
+    distinct values per group with their multiplicity in ``_cnt``; ``ranges``
+    may then give each group's minimum and maximum as ``_lo`` and ``_hi``.
     """
     keys = _keys(by)
     counts = df if counted else value_counts(df, value, keys)
-    binned = _with_value_bins(counts, keys, value, bins)
+    binned = _with_value_bins(counts, keys, value, bins, ranges)
     per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_cnt").alias("_bin_cnt"))
     upto = _group_window(keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
     per_bin = (per_bin.withColumn("_bin_end", F.sum("_bin_cnt").over(upto))
@@ -168,7 +176,9 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
     spread = (counts.join(moments.select(*keys, "n", "mean"), keys)
               .groupBy(*keys).agg(F.sqrt(F.try_divide(
                   F.sum(cnt * F.pow(v - F.col("mean"), 2)), F.first("n") - 1)).alias("_sd")))
-    quart = (exact_quantiles(counts, value, [0.25, 0.75], keys, bins, counted=True)
+    ranges = moments.select(*keys, F.col("_min").alias("_lo"), F.col("_max").alias("_hi"))
+    quart = (exact_quantiles(counts, value, [0.25, 0.75], keys, bins, counted=True,
+                             ranges=ranges)
              .groupBy(*keys).agg(
                  (F.max_by("value", "q") - F.min_by("value", "q")).alias("_iqr")))
     stats = moments.join(spread, keys).join(quart, keys)
@@ -176,20 +186,22 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
         F.col("n"), F.col("_sd"), F.col("_iqr")))
     # Each distinct value meets its group's one stats row and is expanded to the
     # grid points in the same task; the per-point sums combine map-side, so only
-    # (group, point) partial sums are shuffled.
+    # (group, point) partial sums are shuffled.  The group's stats are constant
+    # within a group, so they ride along as grouping columns instead of being
+    # joined back afterwards.
     def grid_x(point: Column) -> Column:
         return F.col("_min") + point * (F.col("_max") - F.col("_min")) / F.lit(points - 1)
 
     h = F.col("bandwidth")
     kern = F.exp(-F.pow((grid_x(F.col("point")) - v) / h, 2) / 2) / (
         F.col("n") * h * F.lit(math.sqrt(2 * math.pi)))
-    dens = (counts.join(stats.select(*keys, "n", "bandwidth", "_min", "_max"), keys)
+    carried = ["n", "mean", "bandwidth", "_min", "_max"]
+    dens = (counts.join(stats.select(*keys, *carried), keys)
             .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .groupBy(*keys, "point").agg(F.sum(cnt * kern).alias("density")))
-    return (stats.join(dens, keys)
-            .select(*keys, F.col("point").cast("int").alias("point"),
-                    F.col("n").cast("long").alias("n"), "mean", "bandwidth",
-                    grid_x(F.col("point")).alias("x"), "density"))
+            .groupBy(*keys, "point", *carried).agg(F.sum(cnt * kern).alias("density")))
+    return dens.select(*keys, F.col("point").cast("int").alias("point"),
+                       F.col("n").cast("long").alias("n"), "mean", "bandwidth",
+                       grid_x(F.col("point")).alias("x"), "density")
 
 
 def wilson_interval(k: Column, n: Column, z: float = Z_95) -> tuple[Column, Column]:
