@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.hashing import term_buckets, term_buckets_sql
 from commentlens.functions.text import with_sql_classes
-from commentlens.functions.stats import exact_auc, kernel_density
+from commentlens.functions.stats import exact_auc, kernel_density, wilson_interval
 from commentlens.operators.corpus import polar_corpus
 from commentlens.operators.scoring import (
     model_tags, score_lemmas, score_lemmas_as, score_lemmas_multi)
@@ -68,6 +68,19 @@ def video_negativity_report(spark: SparkSession, tables_dir: str,
     return negativity_summary(scored, ["video_id"])
 
 
+def video_negativity_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per video: the negative share of its comment set with a 95% Wilson interval.
+
+    A video with two comments, one negative, has the same share as a large video
+    that is steadily half negative; the interval tells them apart, and ranking
+    by its lower end puts well-supported shares first.
+    """
+    summary = video_negativity_report(spark, tables_dir)
+    lower, upper = wilson_interval(F.col("n_negative"), F.col("n_comments"))
+    return summary.select("video_id", "n_comments", "n_negative", "negative_share",
+                          lower.alias("lower"), upper.alias("upper"))
+
+
 def author_negativity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commenter across videos: comments, videos, negative ones, share, mean."""
     scored = Inputs(spark, tables_dir).scored_comment_set().filter(F.col("author").isNotNull())
@@ -330,6 +343,21 @@ SELECT video_id, CAST(count(*) AS BIGINT) AS n_comments,
 FROM scored_set GROUP BY video_id
 """)
 
+# Wilson score interval of the per-video negative share, z = 1.959964 (95%).
+VIDEO_NEGATIVITY_INTERVAL_SQL = scored_sql("""
+SELECT video_id, n_comments, n_negative, p AS negative_share,
+       (p + z * z / (2 * n)) / (1 + z * z / n)
+         - z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n) AS lower,
+       (p + z * z / (2 * n)) / (1 + z * z / n)
+         + z * sqrt(p * (1 - p) / n + z * z / (4 * n * n)) / (1 + z * z / n) AS upper
+FROM (SELECT video_id, CAST(count(*) AS BIGINT) AS n_comments,
+             CAST(count(*) FILTER (WHERE negative) AS BIGINT) AS n_negative,
+             count(*)::DOUBLE AS n,
+             (count(*) FILTER (WHERE negative))::DOUBLE / count(*) AS p,
+             1.959964 AS z
+      FROM scored_set GROUP BY video_id)
+""")
+
 AUTHOR_NEGATIVITY_SQL = scored_sql("""
 SELECT author, CAST(count(*) AS BIGINT) AS n_comments,
        CAST(count(DISTINCT video_id) AS BIGINT) AS n_videos,
