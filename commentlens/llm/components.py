@@ -1,0 +1,43 @@
+"""Connected components of a graph held in a DataFrame."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from commentlens.session import materialize
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.union(edges.select("b", "a"))
+    least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+    return both.filter("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    others = edges.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return others.union(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, max_rounds: int = 50) -> DataFrame:
+    """(node, component) of every node of the edges (a, b); the component is its smallest node.
+
+    Alternates the two star operations until the edges no longer change, which takes
+    a few rounds for groups around a common centre and a logarithmic number for long
+    chains.  Only aggregates with partial sums and joins are used, so a node with very
+    many links is never gathered in one task.  Self links are ignored.
+    """
+    edges = materialize(edges.filter("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
+    state = None
+    for _ in range(max_rounds):
+        edges = materialize(_small_star(_large_star(edges)), "links")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+                edges.select("b", "b").distinct())
+        state = now
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
