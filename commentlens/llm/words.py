@@ -53,6 +53,18 @@ class Words(NamedTuple):
         """Words a to b (exclusive), joined by one space."""
         return b" ".join(self.data[s:e].tobytes() for s, e in zip(self.start[a:b], self.end[a:b]))
 
+    def joined(self, used: np.ndarray | slice = slice(None)) -> tuple[bytes, np.ndarray]:
+        """The words (or the chosen ones), each followed by one space, and the place of each;
+        the last place is the end."""
+        start, end = self.start[used], self.end[used]
+        place = np.concatenate([[0], np.cumsum(end - start + 1)])
+        out = np.full(place[-1], 0x20, np.uint8)
+        inside = np.ones(len(out), bool)
+        inside[place[1:] - 1] = False
+        out[inside] = self.data[np.arange(place[-1] - len(start)) + np.repeat(
+            start - place[:-1] + np.arange(len(start)), end - start)]
+        return out.tobytes(), place
+
 
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Byte offsets of each text, and the bytes; a null text is an empty range."""
@@ -77,21 +89,24 @@ def word_blocks(texts: pa.Array, is_word: np.ndarray = NOT_SPACE,
     while row < n:
         stop = int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1
         stop = min(n, max(stop, row + 1))
-        bounds = offsets[row:stop + 1] - offsets[row]
-        block = fold[data[offsets[row]:offsets[stop]]]
-        inside = is_word[block]
-        starts, ends = inside.copy(), inside.copy()
-        starts[1:] &= ~inside[:-1]
-        ends[:-1] &= ~inside[1:]
-        cuts = bounds[1:-1]
-        cuts = cuts[(cuts > 0) & (cuts < len(block))]
-        starts[cuts] |= inside[cuts]
-        ends[cuts - 1] |= inside[cuts - 1]
-        start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-        yield Words(row, stop - row, block, start, end, np.searchsorted(start, bounds))
+        yield split_words(fold[data[offsets[row]:offsets[stop]]], offsets[row:stop + 1] - offsets[row], is_word, row)
         row = stop
 
 
+def split_words(data: np.ndarray, bounds: np.ndarray, is_word: np.ndarray = NOT_SPACE, row: int = 0) -> Words:
+    """The words of the rows that lie between the ``bounds`` of the bytes."""
+    inside = is_word[data]
+    starts, ends = inside.copy(), inside.copy()
+    starts[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    cuts = bounds[1:-1]
+    cuts = cuts[(cuts > 0) & (cuts < len(data))]
+    starts[cuts] |= inside[cuts]
+    ends[cuts - 1] |= inside[cuts - 1]
+    start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
+    return Words(row, len(bounds) - 1, data, start, end, np.searchsorted(start, bounds))
+
+
 @lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up = np.full(size, _BASE, np.uint64)
@@ -143,20 +158,21 @@ def window_rows(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def add_columns(df: DataFrame, text: str, fields: list[StructField],
-                compute: Callable[[pa.Array], list[pa.Array]], keep: list[str] | None = None) -> DataFrame:
+                compute: Callable[..., list[pa.Array]], keep: list[str] | None = None,
+                also: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with columns computed from its texts, batch by batch and row by row.
 
-    ``keep`` names the columns to hand on (all by default).  A new column takes the
-    place of one of the same name.
+    ``keep`` names the columns to hand on (all by default), ``also`` further columns that
+    the computation takes.  A new column takes the place of one of the same name.
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in df.schema if f.name.lower() not in new and (keep is None or f.name in keep)]
-    source = df.select(*(f"`{n}`" for n in dict.fromkeys([*(f.name for f in kept), text])))
+    source = df.select(*(f"`{n}`" for n in dict.fromkeys([*(f.name for f in kept), text, *also])))
     names = [f.name for f in kept]
 
     def run(batches):
         for batch in batches:
-            arrays = [batch.column(n) for n in names] + compute(batch.column(text))
+            arrays = [batch.column(n) for n in names] + compute(*(batch.column(n) for n in (text, *also)))
             yield pa.RecordBatch.from_arrays(arrays, [*names, *(f.name for f in fields)])
 
     return source.mapInArrow(run, StructType([*kept, *fields]))
