@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from functools import lru_cache
 from itertools import combinations
-from math import comb, exp, log, log1p
+from math import ceil, comb, exp, log, log1p
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +29,7 @@ from commentlens.session import materialize
 from commentlens.sources.tables import read_table
 
 SHINGLE = 5
+SIMILARITY = 0.8
 BAND = 1.5
 MISS = 1e-12
 
@@ -60,29 +61,32 @@ def _set_keys(h: np.ndarray, r: np.ndarray, n_rows: int) -> tuple[np.ndarray, np
 
 
 @lru_cache(maxsize=None)
-def band_plan(band: int) -> tuple[int, int, int]:
-    """(partitions, parts of each, parts in a signature) for sets of a size band.
-
-    The cheapest plan whose signatures hold four shingles on average and miss a pair
-    with less than the allowed probability; small sets make do with fewer shingles to a
-    signature, and the smallest take each shingle as one (zero partitions)."""
-    low, high = 0.8 * BAND ** band, 1.25 * BAND ** (band + 1)
-
-    def missed(union: float, n: int, parts: int, take: int) -> float:
-        x = union / n
-        clean = exp(-0.2 * x / parts)
-        p = sum(comb(parts, k) * clean ** k * (1 - clean) ** (parts - k) for k in range(take, parts + 1))
-        return n * log1p(-min(p * (1 - exp(-0.8 * x * take / parts)), 1 - 1e-12))
-
-    for held in (6, 5, 4, 3, 2):
-        plans = []
-        for parts, take in ((1, 1), (3, 2), (4, 3), (4, 2), (5, 3)):
-            n = int(BAND ** (band + 0.5) * take / parts / held)
-            if n and max(missed(low, n, parts, take), missed(high, n, parts, take)) <= log(MISS):
-                plans.append((n * comb(parts, take), n, parts, take))
-        if plans:
-            return min(plans)[1:]
-    return 0, 1, 1
+def band_plan(band: int) -> tuple[int, int, int, int]:
+    """(rounds, partitions, parts of each, parts in a signature) for sets of a size band.
+
+    The plan with the fewest signatures of those that hold five shingles on average and miss
+    a pair with less than the allowed probability.  With fewer shingles in a signature, every
+    passage that many texts share would make them candidates.  Sets of at most ten shingles
+    have half of them in a signature; those of three or fewer are similar to equal ones only."""
+    low, high, size = max(BAND ** band, 5.0), 1.25 * BAND ** (band + 1), BAND ** (band + 0.5)
+    if BAND ** (band + 1) <= 4:
+        return 0, 1, 1, 1
+    held, plans = min(5.0, size / 2), []
+    for parts in range(1, 9):
+        for take in range(1, parts + 1):
+            n = max(1, int(size * take / parts / held))
+            if size * take / parts / n < 0.98 * held:
+                continue
+
+            def missed(union: float) -> float:
+                x = union / n
+                clean = exp(-0.2 * x / parts)
+                p = sum(comb(parts, k) * clean ** k * (1 - clean) ** (parts - k) for k in range(take, parts + 1))
+                return n * log1p(-min(p * (1 - exp(-0.8 * x * take / parts)), 1 - 1e-12))
+
+            rounds = ceil(log(MISS) / max(missed(low), missed(high)))
+            plans.append((rounds * n * comb(parts, take), rounds, n, parts, take))
+    return min(plans)[1:]
 
 
 def signatures(h: np.ndarray, r: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,26 +97,20 @@ def signatures(h: np.ndarray, r: np.ndarray, sizes: np.ndarray) -> tuple[np.ndar
     out, rows_out = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for band in np.unique(np.concatenate([own[sizes > 0], upper[sizes > 0]])):
         member = (sizes > 0) & ((own == band) | (upper == band))
-        of = member[r]
-        hh, rr = h[of], r[of]
-        n, parts, take = band_plan(int(band))
-        salted = mix(hh + np.uint64(band + 1))
-        if n == 0:
-            out.append(salted)
-            rows_out.append(rr)
-            continue
-        number = np.cumsum(member) - 1
-        cell = number[rr] * (n * parts) + (salted % np.uint64(n * parts)).astype(np.int64)
-        shape = (int(member.sum()), n, parts)
-        sums = np.zeros(shape[0] * n * parts, np.uint64)
-        np.add.at(sums, cell, mix(salted))
-        sums = sums.reshape(shape)
-        for k, chosen in enumerate(combinations(range(parts), take)):
-            total = sums[:, :, list(chosen)].sum(axis=2, dtype=np.uint64)
-            i, p = np.nonzero(total)
-            place = (p * 1000 + k * 100_000_007 + int(band)).astype(np.uint64)
-            out.append(mix(total[i, p] + mix(place)))
-            rows_out.append(np.flatnonzero(member)[i])
+        rounds, n, parts, take = band_plan(int(band))
+        of, number = member[r], np.cumsum(member) - 1
+        hh, place, where = h[of], number[r[of]] * (n * parts), np.flatnonzero(member)
+        for turn in range(rounds):
+            salted = mix(hh + np.uint64(1000 * turn + band + 1))
+            sums = np.zeros(len(where) * n * parts, np.uint64)
+            np.add.at(sums, place + (salted % np.uint64(n * parts)).astype(np.int64), mix(salted))
+            sums = sums.reshape(len(where), n, parts)
+            for k, chosen in enumerate(combinations(range(parts), take)):
+                total = sums[:, :, list(chosen)].sum(axis=2, dtype=np.uint64)
+                i, p = np.nonzero(total)
+                cell = mix((p * 1000 + k * 100_000_007 + turn * 1_000_000_000_039 + int(band)).astype(np.uint64))
+                out.append(mix(total[i, p] + cell))
+                rows_out.append(where[i])
     return np.concatenate(out), np.concatenate(rows_out)
 
 
@@ -136,8 +134,8 @@ def with_set_keys(docs: DataFrame, text: str = "text", keep: list[str] | None =
 
 
 def _signature_groups(docs: DataFrame, text: str, n_buckets: int) -> DataFrame:
-    """(signature, set_key, leader) of every signature that at least two different sets
-    share; the leader is the smallest key among them."""
+    """(signature, set_key, n_sets) of every signature that ``n_sets`` different sets, two or
+    more, share."""
     def pack(batches):
         for batch in batches:
             for words in word_blocks(batch.column(0), NOT_SPACE, LOWER):
@@ -181,41 +179,60 @@ def _signature_groups(docs: DataFrame, text: str, n_buckets: int) -> DataFrame:
         sig, key = sig[new], key[new]
         start = np.flatnonzero(np.diff(sig, prepend=-1)) if len(sig) else np.zeros(0, np.int64)
         size = np.diff(np.append(start, len(sig)))
-        leader, size = np.repeat(key[start], size), np.repeat(size, size)
+        size = np.repeat(size, size)
         many = size > 1
         for a in range(0, int(many.sum()), 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(x[many][a:a + 100_000]) for x in (sig, key, leader)],
-                                             ["signature", "set_key", "leader"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[many][a:a + 100_000]) for x in (sig, key, size)],
+                                             ["signature", "set_key", "n_sets"])
 
     return (docs.select(text).mapInArrow(pack, "bucket int, packed binary").repartition("bucket")
-            .mapInArrow(match, "signature long, set_key long, leader long"))
+            .mapInArrow(match, "signature long, set_key long, n_sets long"))
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set keys whose texts are similar."""
+def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of set keys with the ``distance`` of their texts' shingle sets (one
+    less their similarity), and whether they are ``similar``."""
     def judge(batches):
         for batch in batches:
-            linked = []
+            distance, similar = [], []
             sides = [[np.split(h, np.searchsorted(r, np.arange(1, w.n_rows))) for w in
                       word_blocks(batch.column(c), NOT_SPACE, LOWER) for h, r in [shingle_sets(w)]] for c in (2, 3)]
             for x, y in zip(*([s for block in side for s in block] for side in sides)):
                 common = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * common >= 80 * (len(x) + len(y) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(
-                pa.array(linked, pa.bool_()))
+                union = len(x) + len(y) - common
+                distance.append(1 - common / union)
+                similar.append(100 * common >= 80 * union)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(1), pa.array(distance, pa.float64()), pa.array(similar, pa.bool_())],
+                ["a", "b", "distance", "similar"])
 
     a = texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a"))
     b = texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b"))
-    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(judge, "a long, b long")
+    return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
+        judge, "a long, b long, distance double, similar boolean")
+
+
+def _central_pairs(shared: DataFrame) -> DataFrame:
+    """(a, b): for every set b, the set a that leads most of its signature groups.
+
+    A group is led by the set that meets most others over all groups.  Among the copies of a
+    text with changes of their own, that is the text itself, which is closest to all."""
+    met = shared.groupBy("set_key").agg(F.sum("n_sets").alias("met"))
+    leaders = shared.join(met, "set_key").groupBy("signature").agg(
+        F.max_by("set_key", F.struct("met", "set_key")).alias("leader"))
+    counts = shared.join(leaders, "signature").filter("set_key != leader").groupBy("set_key", "leader").count()
+    return counts.groupBy(F.col("set_key").alias("b")).agg(
+        F.max_by("leader", F.struct("count", "leader")).alias("a")).select("a", "b")
 
 
 def set_components(docs: DataFrame, text: str = "text") -> DataFrame:
     """(node, component) of every shingle set that is similar to a different one.
 
-    First each set is compared with the set it shares most signature groups with as
-    their leader.  Then all candidate pairs that lie in different groups by now are
-    compared, so that no link that would join two groups is lost; pairs within a group
-    need no comparison.
+    First each set is compared with the one that leads most of its signature groups.
+    Then all candidate pairs that lie in different groups by now are compared, so that no
+    link that would join two groups is lost; pairs within a group need no comparison.  Nor
+    do two sets whose known distances to the same leader differ by more than 0.2: their own
+    distance is at least that difference.
     """
     spark = docs.sparkSession
     n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -224,20 +241,23 @@ def set_components(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = with_set_keys(docs.select(F.col(text).alias("text")), "text").select("set_key", "text")
     texts = materialize(texts.join(keys, "set_key", "left_semi").dropDuplicates(["set_key"]), "candidate-texts")
 
-    best = (shared.filter("set_key != leader").groupBy("set_key", "leader").count()
-            .groupBy("set_key").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader")))
-    links = materialize(_similar(best.select(F.col("leader").alias("a"), F.col("set_key").alias("b")), texts), "similar")
-    groups = connected_components(links)
+    first = materialize(_compare(_central_pairs(shared), texts), "compared")
+    groups = connected_components(first.filter("similar").select("a", "b"))
+    known = first.select(F.col("b").alias("node"), F.col("a").alias("leader"), "distance").union(
+        first.select("a", "a", F.lit(0.0)).distinct())
+    known = known.groupBy("node").agg(F.min_by(F.struct("leader", "distance"), F.struct("distance", "leader")).alias("near"))
+    sets = materialize(known.join(groups, "node", "left").select(
+        F.col("node").alias("set_key"), F.coalesce("component", "node").alias("component"), "near.*"), "placed-sets")
 
-    placed = shared.join(groups, F.col("set_key") == F.col("node"), "left").select(
-        "signature", "set_key", F.coalesce("component", "set_key").alias("component"))
+    placed = shared.select("signature", "set_key").join(sets, "set_key")
     mixed = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
     placed = materialize(placed.join(mixed.select("signature"), "signature", "left_semi"), "open-groups")
-    other = placed.select("signature", F.col("set_key").alias("b"), F.col("component").alias("component_b"))
-    rest = (placed.withColumnRenamed("set_key", "a").join(other, "signature")
-            .filter("component < component_b").select("a", "b").distinct())
-    more = materialize(_similar(rest, texts), "similar")
-    return connected_components(links.union(more))
+    a, b = (placed.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in sets.columns)) for side in "ab")
+    rest = a.join(b, "signature").filter("component_a < component_b").filter(
+        f"leader_a != leader_b or abs(distance_a - distance_b) <= {1 - SIMILARITY} + 1e-9")
+    rest = rest.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct()
+    more = materialize(_compare(rest, texts), "compared")
+    return connected_components(first.union(more).filter("similar").select("a", "b"))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
