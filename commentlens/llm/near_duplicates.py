@@ -32,6 +32,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BAND = 1.5
 MISS = 1e-12
+SKETCH_BITS = 512
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -189,6 +190,33 @@ def _signature_groups(docs: DataFrame, text: str, n_buckets: int) -> DataFrame:
             .mapInArrow(match, "signature long, set_key long, n_sets long"))
 
 
+def sketch_bits(h: np.ndarray, r: np.ndarray, n_rows: int) -> np.ndarray:
+    """For each row's set, 512 bits, of which two sets share 0.5 + similarity / 2 on average:
+    each is one bit of the set's smallest hash in an order of its own."""
+    bits, start = np.zeros((n_rows, SKETCH_BITS), bool), np.flatnonzero(np.diff(r, prepend=-1))
+    for turn in range(SKETCH_BITS if len(h) else 0):
+        salt = mix(np.array([turn + 1], np.uint64))
+        bits[r[start], turn] = np.minimum.reduceat(mix(h ^ salt), start) & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def _sketches(texts: pa.Array) -> list[pa.Array]:
+    rows = [np.zeros((0, SKETCH_BITS // 64), np.int64)]
+    for words in word_blocks(texts, NOT_SPACE, LOWER):
+        rows.append(sketch_bits(*shingle_sets(words), words.n_rows))
+    return [pa.array(np.ascontiguousarray(column)) for column in np.concatenate(rows).T]
+
+
+def least_shared_bits() -> int:
+    """Similar sets share fewer bits of their sketches with less than the allowed probability."""
+    same, below = 0.5 + SIMILARITY / 2, 0.0
+    for k in range(SKETCH_BITS):
+        below += comb(SKETCH_BITS, k) * same ** k * (1 - same) ** (SKETCH_BITS - k)
+        if below > MISS:
+            return k
+    return SKETCH_BITS
+
+
 def _compare(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) of set keys with the ``distance`` of their texts' shingle sets (one
     less their similarity), and whether they are ``similar``."""
@@ -231,8 +259,8 @@ def set_components(docs: DataFrame, text: str = "text") -> DataFrame:
     First each set is compared with the one that leads most of its signature groups.
     Then all candidate pairs that lie in different groups by now are compared, so that no
     link that would join two groups is lost; pairs within a group need no comparison.  Nor
-    do two sets whose known distances to the same leader differ by more than 0.2: their own
-    distance is at least that difference.
+    do two sets whose known distances to the same leader differ by more than 0.2, as their own
+    distance is at least that difference, or whose sketches rule out that they are similar.
     """
     spark = docs.sparkSession
     n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -249,12 +277,20 @@ def set_components(docs: DataFrame, text: str = "text") -> DataFrame:
     sets = materialize(known.join(groups, "node", "left").select(
         F.col("node").alias("set_key"), F.coalesce("component", "node").alias("component"), "near.*"), "placed-sets")
 
-    placed = shared.select("signature", "set_key").join(sets, "set_key")
+    placed = shared.select("signature", "set_key").join(sets.select("set_key", "component"), "set_key")
     mixed = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    placed = materialize(placed.join(mixed.select("signature"), "signature", "left_semi"), "open-groups")
-    a, b = (placed.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in sets.columns)) for side in "ab")
-    rest = a.join(b, "signature").filter("component_a < component_b").filter(
-        f"leader_a != leader_b or abs(distance_a - distance_b) <= {1 - SIMILARITY} + 1e-9")
+    placed = materialize(placed.join(mixed.select("signature"), "signature", "left_semi").select(
+        "signature", "set_key"), "open-groups")
+    parts = [StructField(f"bits{i}", LongType()) for i in range(SKETCH_BITS // 64)]
+    sketches = add_columns(texts.join(placed.select("set_key").distinct(), "set_key", "left_semi"), "text", parts,
+                           _sketches, ["set_key"])
+    placed = placed.join(materialize(sketches.join(sets, "set_key"), "sketches"), "set_key")
+    a, b = (placed.select("signature", *(F.col(c).alias(f"{c}_{side}") for c in placed.columns if c != "signature"))
+            for side in "ab")
+    differ = " + ".join(f"bit_count({f.name}_a ^ {f.name}_b)" for f in parts)
+    rest = a.join(b, "signature").filter(
+        f"component_a < component_b and (leader_a != leader_b or abs(distance_a - distance_b) <= {1 - SIMILARITY} + 1e-9)"
+        f" and {differ} <= {SKETCH_BITS - least_shared_bits()}")
     rest = rest.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct()
     more = materialize(_compare(rest, texts), "compared")
     return connected_components(first.union(more).filter("similar").select("a", "b"))
