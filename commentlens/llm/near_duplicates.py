@@ -196,7 +196,8 @@ def sketch_bits(h: np.ndarray, r: np.ndarray, n_rows: int) -> np.ndarray:
     bits, start = np.zeros((n_rows, SKETCH_BITS), bool), np.flatnonzero(np.diff(r, prepend=-1))
     for turn in range(SKETCH_BITS if len(h) else 0):
         salt = mix(np.array([turn + 1], np.uint64))
-        bits[r[start], turn] = np.minimum.reduceat(mix(h ^ salt), start) & np.uint64(1)
+        least = np.minimum.reduceat((h ^ salt) * (mix(salt) | np.uint64(1)), start)
+        bits[r[start], turn] = mix(least) >> np.uint64(63)
     return np.packbits(bits, axis=1).view(np.int64)
 
 
