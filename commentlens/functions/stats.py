@@ -156,10 +156,14 @@ def silverman_bandwidth(n: Column, sd: Column, iqr: Column) -> Column:
 
 
 def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
-                   points: int = 101, bins: int = DEFAULT_BINS) -> DataFrame:
-    """Numbers behind a violin plot, per group: n, mean, bandwidth and a Gaussian
+                   points: int = 101, bins: int = DEFAULT_BINS,
+                   bandwidth: float | None = None) -> DataFrame:
+    """Numbers behind a violin plot, per group or over all rows: n, mean, bandwidth and a Gaussian
     kernel density at ``points`` evenly spaced x from the minimum to the maximum.
 
+    A given ``bandwidth`` replaces the one computed from the spread.  Without any
+    spread (a single value, or equal ones) bandwidth and density are null.
+
     Null and NaN values are left out.  The input is collapsed once to distinct
     values with counts; the moments, quartiles and the density are all computed
     from that small table, so the expansion to ``points`` rows is over distinct
@@ -167,7 +171,8 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
     """
     keys = _keys(by)
     if not keys:
-        raise ValueError("kernel_density needs at least one grouping column")
+        return kernel_density(df.select(F.lit(0).alias("_all"), value), value, "_all", points, bins,
+                              bandwidth).drop("_all")
     counts = value_counts(df, value, keys)
     cnt, v = F.col("_cnt"), F.col(value)
     moments = counts.groupBy(*keys).agg(
@@ -182,8 +187,10 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
              .groupBy(*keys).agg(
                  (F.max_by("value", "q") - F.min_by("value", "q")).alias("_iqr")))
     stats = moments.join(spread, keys).join(quart, keys)
-    stats = stats.withColumn("bandwidth", silverman_bandwidth(
-        F.col("n"), F.col("_sd"), F.col("_iqr")))
+    # The mean of equal values is rounded, which would leave a tiny spread.
+    sd = F.when((F.col("n") > 1) & (F.col("_min") == F.col("_max")), F.lit(0.0)).otherwise(F.col("_sd"))
+    computed = silverman_bandwidth(F.col("n"), sd, F.col("_iqr"))
+    stats = stats.withColumn("bandwidth", computed if bandwidth is None else F.when(sd > 0, F.lit(bandwidth)))
     # Each distinct value meets its group's one stats row and is expanded to the
     # grid points in the same task; the per-point sums combine map-side, so only
     # (group, point) partial sums are shuffled.  The group's stats are constant

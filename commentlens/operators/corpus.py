@@ -25,32 +25,6 @@ SPLIT_SEED = 100
 TRAIN_PERCENT = 70
 
 
-def select_rename(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
-    """Keep the named columns, renamed as given."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def filter_not_null(df: DataFrame, column: str = "text") -> DataFrame:
-    """Drop rows whose column is null; empty text stays."""
-    return df.filter(F.col(column).isNotNull())
-
-
-def drop_nulls(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any (or any of the named) columns."""
-    return df.na.drop(subset=subset)
-
-
-def fill_nulls(df: DataFrame, column: str = "text", value: str = "") -> DataFrame:
-    """Replace nulls of one column with a value."""
-    return df.na.fill({column: value})
-
-
-def drop_neutral(df: DataFrame, column: str = "rating_value") -> DataFrame:
-    """Drop rows rated exactly zero; null ratings go too (a comparison with null
-    is never true)."""
-    return df.filter(F.col(column) != 0)
-
-
 def label_constant(df: DataFrame, label: int) -> DataFrame:
     """Label a whole source with one class."""
     return df.withColumn("label", F.lit(label).cast("int"))

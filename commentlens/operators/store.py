@@ -17,7 +17,9 @@ def read_store(spark: SparkSession, path: str, schema: str = "comment string") -
     """The stored table at ``path``, or None when it does not exist yet."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from commentlens.functions.stats import exact_quantiles, kernel_density, wilson_interval
 from commentlens.plans.inputs import Inputs, is_negative
-from commentlens.session import shared_dir
+from commentlens.session import materialize, shared_dir
 from commentlens.sources import dumps as D
 
 THRESHOLD = 0.5
@@ -117,6 +117,18 @@ def score_distribution_from_dumps(spark: SparkSession, tables_dir: str) -> DataF
     return kernel_density(scores, "negative_proba", ["video_id"])
 
 
+def collection_score_report(spark: SparkSession, tables_dir: str, thresholds: tuple[float, float] = (0.5, 0.44),
+                            bandwidth: float | None = None) -> DataFrame:
+    """Final numbers over all dumped scores: how many, the shares above both thresholds,
+    and the violin's mean, bandwidth and density.  NaN counts as a score that isn't negative."""
+    scores = materialize(_scores(spark, tables_dir, keep_nan=True).select("negative_proba"), "scores")
+    above = lambda t: F.count(F.when((F.col("negative_proba") > t) & ~F.isnan("negative_proba"), 1)) / F.count("*")
+    n, *shares = scores.agg(F.count("*"), *map(above, thresholds)).first()
+    return kernel_density(scores, "negative_proba", bandwidth=bandwidth).select(
+        "point", F.lit(n).cast("long").alias("n_scores"), F.lit(shares[0]).cast("double").alias("share_050"),
+        F.lit(shares[1]).cast("double").alias("share_044"), "mean", "bandwidth", "x", "density")
+
+
 def approx_score_quantiles(spark: SparkSession, tables_dir: str,
                            qs: tuple[float, ...] = (0.1, 0.25, 0.5, 0.75, 0.9),
                            accuracy: int = 10_000) -> DataFrame:

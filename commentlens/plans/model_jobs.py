@@ -28,21 +28,10 @@ from commentlens.sources.tables import table_path
 
 REG_GRID = (0.001, 0.01, 0.1, 1.0)
 
-# Trained models of this process, by (application, tables folder): training is
-# the costly step, so jobs of one session share the saved model.
-_TRAINED: dict[tuple[str, str], tuple[str, str]] = {}
-
-
-def _key(spark: SparkSession, tables_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, os.path.abspath(tables_dir)
-
 
 def prepared_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored training corpus (doc_id, corpus, label, text, lemmas, split)."""
-    key = _key(spark, tables_dir)
-    if key not in _TRAINED:
-        _train(spark, tables_dir)
-    return spark.read.parquet(_TRAINED[key][0])
+    """The training corpus (doc_id, corpus, label, text, lemmas, split) of the tables as they are now."""
+    return prepare_training_corpus(spark, tables_dir, os.path.join(shared_dir(spark, "model"), "prepared_corpus"))
 
 
 def text_chain(spark: SparkSession, tables_dir: str, key_col: str) -> LemmaChain:
@@ -52,39 +41,26 @@ def text_chain(spark: SparkSession, tables_dir: str, key_col: str) -> LemmaChain
                       lexiconPath=table_path(tables_dir, "lexicon"))
 
 
-def _train(spark: SparkSession, tables_dir: str) -> NegativityModel:
-    base = shared_dir(spark, "model")
-    corpus_path = os.path.join(base, "prepared_corpus")
-    model_path = os.path.join(base, "negativity_model")
-    prepared = prepare_training_corpus(spark, tables_dir, corpus_path)
+def trained_model(spark: SparkSession, tables_dir: str, prepared: DataFrame | None = None) -> NegativityModel:
+    """Train on the tables as they are now and save the model with its text settings."""
+    prepared = prepared_corpus(spark, tables_dir) if prepared is None else prepared
     train = prepared.filter(F.col("split") == "train").select("lemmas", "label")
     model = fit_negativity_model(train, text_chain(spark, tables_dir, "doc_id"))
-    model.save(model_path)
-    _TRAINED[_key(spark, tables_dir)] = (corpus_path, model_path)
+    model.save(os.path.join(shared_dir(spark, "model"), "negativity_model"))
     return model
 
 
-def trained_model(spark: SparkSession, tables_dir: str) -> NegativityModel:
-    """Train once per session and tables folder; later calls load the saved model."""
-    key = _key(spark, tables_dir)
-    if key not in _TRAINED:
-        return _train(spark, tables_dir)
-    return NegativityModel.load(_TRAINED[key][1])
-
-
 def _scored_test(spark: SparkSession, tables_dir: str) -> DataFrame:
-    model = trained_model(spark, tables_dir)
-    test = prepared_corpus(spark, tables_dir).filter(F.col("split") == "test")
-    return model.score_lemmas(test)
+    prepared = prepared_corpus(spark, tables_dir)
+    model = trained_model(spark, tables_dir, prepared)
+    return model.score_lemmas(prepared.filter(F.col("split") == "test"))
 
 
 def train_negativity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train from both corpora, save with its text settings, report split sizes,
     the negative class index and the held-out ROC area."""
-    key = _key(spark, tables_dir)
-    _TRAINED.pop(key, None)
-    model = _train(spark, tables_dir)
     prepared = prepared_corpus(spark, tables_dir)
+    model = trained_model(spark, tables_dir, prepared)
     sizes = prepared.groupBy().agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("n_train"),
         F.count(F.when(F.col("split") == "test", 1)).alias("n_test"))
@@ -211,7 +187,8 @@ def score_comment_store(spark: SparkSession, tables_dir: str,
     store_path = os.path.join(base, "comment_store")
     store_unique(inp.comments, store_path)
     store = read_store(spark, store_path)
-    lemmas = materialize(inp.lemmas_of(store, "comment", "comment"))
+    store = materialize(store.withColumn("row", F.monotonically_increasing_id()))
+    lemmas = materialize(inp.lemmas_of(store, "comment", "row"))
     scored = model.score_lemmas_batch_idf(lemmas).select("comment", "n_tokens", "negative_proba")
     table = os.path.join(base, "score_table")
     scored.write.mode("overwrite").parquet(table)
@@ -230,9 +207,9 @@ def end_to_end_video_run(spark: SparkSession, tables_dir: str,
     base = out_dir or shared_dir(spark, "video-run")
     model = trained_model(spark, tables_dir)
     model.save(os.path.join(base, "negativity_model"))
-    comments = materialize(page_comment_set(spark, tables_dir))
+    comments = materialize(page_comment_set(spark, tables_dir).withColumn("row", F.monotonically_increasing_id()))
     store_unique(comments, os.path.join(base, "comment_store"))
-    lem = Inputs(spark, tables_dir).lemmas_of(comments, "comment", ["video_id", "comment"])
+    lem = Inputs(spark, tables_dir).lemmas_of(comments, "comment", "row")
     scores_path = os.path.join(base, "scores")
     (model.score_lemmas(lem).select("video_id", "comment", "n_tokens", "negative_proba")
      .write.mode("overwrite").parquet(scores_path))

@@ -102,9 +102,9 @@ def pages_to_negativity_report(spark: SparkSession, tables_dir: str,
     store uniquely, de-duplicate, score with a published model, aggregate."""
     inp = Inputs(spark, tables_dir)
     base = out_dir or shared_dir(spark, "page-report")
-    comments = materialize(page_comment_set(spark, tables_dir))
+    comments = materialize(page_comment_set(spark, tables_dir).withColumn("row", F.monotonically_increasing_id()))
     store_unique(comments, os.path.join(base, "comment_store"))
-    lem = inp.lemmas_of(comments, "comment", ["video_id", "comment"])
+    lem = inp.lemmas_of(comments, "comment", "row")
     report = negativity_summary(score_lemmas(lem, inp.model()), ["video_id"], with_mean=False)
     path = os.path.join(base, "report")
     report.write.mode("overwrite").parquet(path)

@@ -28,10 +28,10 @@ from commentlens.session import materialize, shared_dir
 
 
 def negativity_summary(scored: DataFrame, by: list[str], n_name: str = "n_comments",
-                       with_mean: bool = True) -> DataFrame:
-    """n, n_negative (score strictly above 0.5), their ratio and the mean score."""
+                       with_mean: bool = True, threshold: float = 0.5) -> DataFrame:
+    """n, n_negative (score strictly above ``threshold``), their ratio and the mean score."""
     aggs = [F.count(F.lit(1)).alias(n_name),
-            F.count(F.when(is_negative(), 1)).alias("n_negative")]
+            F.count(F.when(is_negative(threshold=threshold), 1)).alias("n_negative")]
     if with_mean:
         aggs.append(F.avg("negative_proba").alias("mean_score"))
     out = scored.groupBy(*by).agg(*aggs)

@@ -131,3 +131,19 @@ def test_hash_buckets_and_counts(spark):
     terms = spark.createDataFrame([("кот",), ("плохой",)], "lemma string")
     assert {r.lemma: r.bucket for r in term_buckets(terms, "lemma").collect()} == {
         "кот": 628, "плохой": 1958}
+
+
+def test_equal_scores_have_no_density(spark):
+    df = spark.createDataFrame([(0.1,)] * 3, "s double")
+    rows = kernel_density(df, "s").collect()
+    assert len(rows) == 101
+    assert all(r.n == 3 and r.bandwidth is None and r.density is None for r in rows)
+
+
+def test_given_bandwidth_and_threshold(spark):
+    from commentlens.plans.report_jobs import negativity_summary
+
+    df = spark.createDataFrame([("v", 0.45), ("v", 0.6), ("v", 0.2)], "video_id string, negative_proba double")
+    assert kernel_density(df, "negative_proba", bandwidth=0.05).first().bandwidth == 0.05
+    assert negativity_summary(df, ["video_id"]).first().n_negative == 1
+    assert negativity_summary(df, ["video_id"], threshold=0.44).first().n_negative == 2
