@@ -60,11 +60,6 @@ def clean_text(c: Column | str, alphabet: str = DEFAULT_ALPHABET) -> Column:
     return F.lower(kept)
 
 
-def stop_list(words: Iterable[str]) -> Column:
-    """A literal array of stop words (the list is small reference data)."""
-    return F.array(*[F.lit(w) for w in sorted(set(words))]).cast("array<string>")
-
-
 def _split_words(c: Column) -> Column:
     return F.filter(F.split(c, f"{WS}+"), lambda w: w != F.lit(""))
 
@@ -72,8 +67,8 @@ def _split_words(c: Column) -> Column:
 def remove_stopwords(c: Column | str, stopwords: Iterable[str]) -> Column:
     """Split at white space, drop exact stop-word matches, rejoin with one space.
     Order and repeats of the other words stay."""
-    stop = stop_list(stopwords)
-    words = F.filter(_split_words(_col(c)), lambda w: ~F.array_contains(stop, w))
+    stop = sorted(set(stopwords))
+    words = F.filter(_split_words(_col(c)), lambda w: ~w.isin(stop))
     return F.array_join(words, " ")
 
 
@@ -85,21 +80,15 @@ def tokenize(c: Column | str) -> Column:
 
 def filter_tokens(tokens: Column | str, stopwords: Iterable[str]) -> Column:
     """Drop tokens that start with an ASCII digit or equal a stop word."""
-    stop = stop_list(stopwords)
-    return F.filter(
-        _col(tokens),
-        lambda t: ~t.rlike("^[0-9]") & ~F.array_contains(stop, t))
+    stop = sorted(set(stopwords))
+    return F.filter(_col(tokens), lambda t: ~t.isin(stop) & ~t.rlike("^[0-9]"))
 
 
 def chain_tokens(c: Column | str, stopwords: Iterable[str],
                  alphabet: str = DEFAULT_ALPHABET) -> Column:
     """Tokens of the lemma chain before lemmatising: clean, drop stop words,
     tokenize, then drop digit-led tokens and stop words."""
-    stop = stop_list(stopwords)
-    words = _split_words(clean_text(c, alphabet))
-    return F.filter(
-        words,
-        lambda t: ~F.array_contains(stop, t) & ~t.rlike("^[0-9]"))
+    return filter_tokens(_split_words(clean_text(c, alphabet)), stopwords)
 
 
 def with_sql_classes(sql: str) -> str:

@@ -24,10 +24,12 @@ def preferred_lemmas(lexicon: DataFrame) -> DataFrame:
 
 
 def lemmatize(df: DataFrame, tokens: Column | str, key: str | Sequence[str],
-              lexicon: DataFrame, out_col: str = "lemmas") -> DataFrame:
+              lexicon: DataFrame, out_col: str = "lemmas",
+              keep: Sequence[str] | None = None) -> DataFrame:
     """Add ``out_col``: the token list with every token replaced by its lemma.
 
-    ``key`` must identify the rows of ``df``.  Tokens are exploded with their
+    ``key`` must identify the rows of ``df``; of the other columns, those in ``keep`` (all
+    when None) stay.  Tokens are exploded with their
     position and joined to the preferred lemmas; the lists are rebuilt by key
     in one aggregation.  The row's other columns ride along only on its first
     exploded entry, so a long text is never copied once per token, and no join
@@ -36,7 +38,7 @@ def lemmatize(df: DataFrame, tokens: Column | str, key: str | Sequence[str],
     """
     keys = [key] if isinstance(key, str) else list(key)
     tokens = F.col(tokens) if isinstance(tokens, str) else tokens
-    others = [c for c in df.columns if c not in keys]
+    others = [c for c in (df.columns if keep is None else keep) if c not in keys]
     carry = F.struct(*[F.col(c) for c in others]) if others else F.lit(None)
     exploded = (df.select(*keys, carry.alias("_carry"),
                           F.posexplode_outer(tokens).alias("_pos", "_token"))

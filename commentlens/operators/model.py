@@ -5,7 +5,7 @@ The fitted model is one MLlib ``PipelineModel``:
     LemmaChain -> HashingTF(2048) -> IDFModel -> StringIndexerModel -> LogisticRegressionModel
 
 ``LemmaChain`` is a Python transformer whose parameters (alphabet, stop list,
-lexicon location, key column) are saved with the pipeline, so scoring always
+lexicon location) are saved with the pipeline, so scoring always
 runs the same text settings as training.  Training starts from the prepared
 corpus (lemmas already computed and stored), so the fits never redo text work.
 
@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from commentlens.functions.hashing import NUM_FEATURES
 from commentlens.functions.text import DEFAULT_ALPHABET
 from commentlens.operators.comments import with_lemmas
+from commentlens.operators.scoring import BucketModel
+from commentlens.session import materialize
 
 NEGATIVE_LABEL = "0"
 REG_PARAM = 0.01
@@ -44,12 +46,11 @@ class LemmaChain(Transformer, HasInputCol, HasOutputCol,
                  DefaultParamsReadable, DefaultParamsWritable):
     """Adds the lemma chain of a text column (and ``n_tokens``).
 
-    Rows must be identified by ``keyCol``.  The lexicon is read from
+    Every row stays a row of its own, whatever its ids: the rows are written once with a
+    number each, by which their tokens are put together again.  The lexicon is read from
     ``lexiconPath`` (Parquet with form, lemma, rank) when the chain runs.
     """
 
-    keyCol = Param(Params._dummy(), "keyCol", "column identifying the rows",
-                   typeConverter=TypeConverters.toString)
     stopWords = Param(Params._dummy(), "stopWords", "stop words dropped before lemmatising",
                       typeConverter=TypeConverters.toListString)
     alphabet = Param(Params._dummy(), "alphabet", "regex class body of the letters kept",
@@ -58,18 +59,17 @@ class LemmaChain(Transformer, HasInputCol, HasOutputCol,
                         typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, inputCol="text", outputCol="lemmas", keyCol="doc_id", stopWords=None,
+    def __init__(self, inputCol="text", outputCol="lemmas", stopWords=None,
                  alphabet=DEFAULT_ALPHABET, lexiconPath=None):
         super().__init__()
-        self._setDefault(inputCol="text", outputCol="lemmas", keyCol="doc_id",
-                         stopWords=[], alphabet=DEFAULT_ALPHABET)
+        self._setDefault(inputCol="text", outputCol="lemmas", stopWords=[], alphabet=DEFAULT_ALPHABET)
         self._set(**self._input_kwargs)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         lexicon = dataset.sparkSession.read.parquet(self.getOrDefault(self.lexiconPath))
-        return with_lemmas(dataset, self.getInputCol(), self.getOrDefault(self.keyCol),
-                           self.getOrDefault(self.stopWords), lexicon,
-                           self.getOrDefault(self.alphabet), self.getOutputCol())
+        rows = materialize(dataset.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
+        return with_lemmas(rows, self.getInputCol(), "_row", self.getOrDefault(self.stopWords), lexicon,
+                           self.getOrDefault(self.alphabet), self.getOutputCol()).drop("_row")
 
 
 def feature_stages(num_features: int = NUM_FEATURES):
@@ -126,7 +126,7 @@ class NegativityModel:
         return predictions.withColumn(out_col, p)
 
     def score_text(self, df: DataFrame, out_col: str = "negative_proba") -> DataFrame:
-        """Score raw text (column and key as set on the chain) with training idf."""
+        """Score raw text (column as set on the chain) with training idf."""
         return self.negative_proba(self.pipeline.transform(df), out_col)
 
     def score_lemmas(self, df: DataFrame, out_col: str = "negative_proba") -> DataFrame:
@@ -142,6 +142,13 @@ class NegativityModel:
         batch_idf = IDF(inputCol="tf", outputCol="features").fit(tf)
         return self.negative_proba(self.classifier.transform(batch_idf.transform(tf)), out_col)
 
+    def bucket_model(self, tag: str) -> BucketModel:
+        """The same model as idf and weight per bucket, the weights pointing to the negative class."""
+        sign = 1.0 if self.negative_index == 1 else -1.0
+        weights = (self.classifier.coefficients.toArray() * sign).tolist()
+        return BucketModel(tag, float(self.classifier.intercept) * sign,
+                           tuple(self.idf_model.idf.toArray().tolist()), tuple(weights))
+
     def save(self, path: str) -> None:
         self.pipeline.write().overwrite().save(path)
 

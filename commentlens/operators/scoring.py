@@ -2,7 +2,7 @@
 
 A published model is at most one (idf, weight) pair per bucket plus an
 intercept, so its size is bounded by the number of buckets, never by the data.
-It is read once (size-checked) and inlined into the plan as constant arrays;
+It is read once (each bucket checked) and inlined into the plan as constant arrays;
 Spark folds them into literals, and every comment is then scored by a row-local
 expression: no join, no shuffle, nothing in Python.
 
@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commentlens.functions.hashing import NUM_FEATURES, hashed_tf, sparse_parts
-from commentlens.sources.tables import bounded_collect
 
 
 @dataclass(frozen=True)
@@ -43,22 +42,27 @@ class BucketModel:
 def load_bucket_model(weights: DataFrame, tag: str,
                       num_features: int = NUM_FEATURES) -> BucketModel:
     """Read one model of a weight table ``(model_tag, bucket, idf, weight, intercept)``."""
-    rows = bounded_collect(
-        weights.filter(F.col("model_tag") == tag)
-        .select("bucket", "idf", "weight", "intercept").distinct(), num_features)
-    if not rows:
+    stored = (weights.filter(F.col("model_tag") == tag)
+              .select("bucket", "idf", "weight", "intercept").distinct())
+    found = stored.agg(
+        F.count("*").alias("rows"), F.count_distinct("bucket").alias("buckets"),
+        F.count_distinct("intercept").alias("intercepts"),
+        F.min("bucket").alias("lowest"), F.max("bucket").alias("highest")).first()
+    if not found.rows:
         raise ValueError(f"no weights stored for model {tag!r}")
-    intercepts = {r.intercept for r in rows}
-    if len(intercepts) != 1:
-        raise ValueError(f"model {tag!r} has {len(intercepts)} intercepts")
+    if found.intercepts != 1:
+        raise ValueError(f"model {tag!r} has {found.intercepts} intercepts")
+    if found.rows != found.buckets:
+        raise ValueError(f"model {tag!r} has buckets with several weights")
+    if found.lowest < 0 or found.highest >= num_features:
+        raise ValueError(f"model {tag!r} has buckets outside 0..{num_features - 1}")
     idf = [0.0] * num_features
     weight = [0.0] * num_features
-    for r in rows:
-        if not 0 <= r.bucket < num_features:
-            raise ValueError(f"bucket {r.bucket} outside 0..{num_features - 1}")
+    for r in stored.collect():
         idf[r.bucket] = float(r.idf)
         weight[r.bucket] = float(r.weight)
-    return BucketModel(tag, float(intercepts.pop()), tuple(idf), tuple(weight))
+        intercept = float(r.intercept)
+    return BucketModel(tag, intercept, tuple(idf), tuple(weight))
 
 
 def _const_array(values) -> Column:
@@ -124,5 +128,5 @@ def score_lemmas_multi(df: DataFrame, models: list[BucketModel],
 
 
 def model_tags(weights: DataFrame) -> list[str]:
-    """Tags of the models in a weight table (a short list)."""
-    return sorted(r.model_tag for r in bounded_collect(weights.select("model_tag").distinct(), 1000))
+    """Tags of the models in a weight table."""
+    return sorted(r.model_tag for r in weights.select("model_tag").distinct().collect())

@@ -61,24 +61,25 @@ class Inputs:
             rows = rows.select("scrape_id", *[c for c in columns if c != "scrape_id"])
         return distinct_scrapes(rows, "scrape_id", deliveries)
 
-    def lemmas_of(self, df: DataFrame, text: str, key) -> DataFrame:
-        return with_lemmas(df, text, key, self.stopwords, self.lexicon, self.alphabet)
+    def lemmas_of(self, df: DataFrame, text: str, key, keep: Sequence[str] | None = None) -> DataFrame:
+        return with_lemmas(df, text, key, self.stopwords, self.lexicon, self.alphabet, keep=keep)
 
     def comment_lemmas(self) -> DataFrame:
-        """Distinct scraped rows (scrape_id, video_id, comment) with their lemma
-        chain and n_tokens."""
+        """Distinct scraped rows (scrape_id, video_id) with their lemma chain and n_tokens."""
         rows = self.distinct_comments(columns=["video_id", "comment"])
-        return self.lemmas_of(rows, "comment", "scrape_id")
+        return self.lemmas_of(rows, "comment", "scrape_id", ["video_id"])
 
     def comment_set(self) -> DataFrame:
         return comment_set(self.comments)
 
-    def comment_set_lemmas(self) -> DataFrame:
-        return self.lemmas_of(self.comment_set(), "comment", "scrape_id")
+    def comment_set_lemmas(self, keep: Sequence[str] = ("video_id",)) -> DataFrame:
+        """The comment set with lemmas and n_tokens; of its columns, scrape_id and ``keep``."""
+        rows = comment_set(self.comments, raw="raw_comment" in keep)
+        return self.lemmas_of(rows, "comment", "scrape_id", keep)
 
-    def scored_comment_set(self, tag: str = DEFAULT_MODEL) -> DataFrame:
-        """The comment set with lemmas, n_tokens and negative_proba under a model."""
-        return score_lemmas(self.comment_set_lemmas(), self.model(tag))
+    def scored_comment_set(self, tag: str = DEFAULT_MODEL, keep: Sequence[str] = ("video_id",)) -> DataFrame:
+        """``comment_set_lemmas`` with negative_proba under a model."""
+        return score_lemmas(self.comment_set_lemmas(keep), self.model(tag))
 
 
 def is_negative(score: str = "negative_proba", threshold: float = 0.5):

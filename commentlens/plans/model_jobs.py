@@ -15,16 +15,18 @@ from pyspark.sql import functions as F
 from commentlens.functions.hashing import explode_sparse, hashed_tf
 from commentlens.functions.stats import exact_auc, kernel_density
 from commentlens.operators import corpus as C
+from commentlens.operators.comments import distinct_scrapes
 from commentlens.operators.model import (
     MAX_ITER, TOL, LemmaChain, NegativityModel, coefficient_rows, feature_stages,
     fit_negativity_model)
 from commentlens.plans.corpus_jobs import prepare_training_corpus
+from commentlens.operators.scoring import load_bucket_model, score_lemmas
 from commentlens.operators.store import read_store, store_unique
 from commentlens.plans.inputs import Inputs
 from commentlens.plans.report_jobs import negativity_summary
 from commentlens.session import materialize, shared_dir
 from commentlens.sources.dumps import write_score_list
-from commentlens.sources.tables import table_path
+from commentlens.sources.tables import read_table
 
 REG_GRID = (0.001, 0.01, 0.1, 1.0)
 
@@ -34,18 +36,20 @@ def prepared_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_training_corpus(spark, tables_dir, os.path.join(shared_dir(spark, "model"), "prepared_corpus"))
 
 
-def text_chain(spark: SparkSession, tables_dir: str, key_col: str) -> LemmaChain:
+def text_chain(spark: SparkSession, tables_dir: str) -> LemmaChain:
+    """The text settings of a tables folder, with a copy of its lexicon as it is now."""
     inp = Inputs(spark, tables_dir)
-    return LemmaChain(inputCol="text", outputCol="lemmas", keyCol=key_col,
-                      stopWords=inp.stopwords, alphabet=inp.alphabet,
-                      lexiconPath=table_path(tables_dir, "lexicon"))
+    lexicon = os.path.join(shared_dir(spark, "text-settings"), "lexicon")
+    inp.lexicon.write.parquet(lexicon)
+    return LemmaChain(inputCol="text", outputCol="lemmas", stopWords=inp.stopwords,
+                      alphabet=inp.alphabet, lexiconPath=lexicon)
 
 
 def trained_model(spark: SparkSession, tables_dir: str, prepared: DataFrame | None = None) -> NegativityModel:
     """Train on the tables as they are now and save the model with its text settings."""
     prepared = prepared_corpus(spark, tables_dir) if prepared is None else prepared
     train = prepared.filter(F.col("split") == "train").select("lemmas", "label")
-    model = fit_negativity_model(train, text_chain(spark, tables_dir, "doc_id"))
+    model = fit_negativity_model(train, text_chain(spark, tables_dir))
     model.save(os.path.join(shared_dir(spark, "model"), "negativity_model"))
     return model
 
@@ -88,6 +92,23 @@ def holdout_calibration(spark: SparkSession, tables_dir: str, bins: int = 10) ->
             .select("bin", F.col("n").cast("long"), "mean_score", "negative_rate"))
 
 
+def auc_on_unseen_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out ROC area over all test rows, and over those whose lemmas no training row has.
+
+    Reposts put the same text into both parts of the corpus; the gap between the two areas is
+    what the model owes to having seen them.
+    """
+    prepared = prepared_corpus(spark, tables_dir)
+    model = trained_model(spark, tables_dir, prepared)
+    known = prepared.filter("split = 'train'").select("lemmas").distinct().withColumn("seen", F.lit(True))
+    test = model.score_lemmas(prepared.filter("split = 'test'")).select("lemmas", "label", "negative_proba")
+    scored = materialize(test.join(known, "lemmas", "left").select(
+        "label", "negative_proba", F.coalesce("seen", F.lit(False)).alias("seen")))
+    area = lambda rows: exact_auc(rows, "negative_proba", F.col("label") == 0).select("auc").scalar()
+    return scored.agg(F.count("*").alias("n_test"), F.count_if("seen").alias("n_seen")).select(
+        "n_test", "n_seen", area(scored).alias("auc_all"), area(scored.filter("not seen")).alias("auc_unseen"))
+
+
 def tfidf_train_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and idf of every bucket over the training rows."""
     train = (prepared_corpus(spark, tables_dir).filter(F.col("split") == "train")
@@ -107,6 +128,48 @@ def fit_logistic_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "bucket int, coefficient double")
 
 
+def export_trained_weights(spark: SparkSession, tables_dir: str, tag: str = "trained-2048",
+                           tolerance: float = 1e-9) -> DataFrame:
+    """The trained classifier as a table of idf and weight per bucket.
+
+    Both the model and the stored table score every distinct scraped comment; the job fails if
+    any two scores differ by more than ``tolerance``.
+    """
+    model = trained_model(spark, tables_dir)
+    weights = model.bucket_model(tag)
+    rows = [(tag, bucket, idf, weight, weights.intercept)
+            for bucket, (idf, weight) in enumerate(zip(weights.idf, weights.weight))]
+    table = materialize(spark.createDataFrame(
+        rows, "model_tag string, bucket int, idf double, weight double, intercept double"), "trained-weights")
+    by_model = model.score_lemmas(_distinct_comment_lemmas(spark, tables_dir), "by_model")
+    both = score_lemmas(by_model, load_bucket_model(table, tag), out_col="by_table")
+    n_apart = both.filter(~(F.abs(F.col("by_model") - F.col("by_table")) <= tolerance)).count()
+    if n_apart:
+        raise ValueError(f"{n_apart} comments are scored differently by the exported table")
+    return table
+
+
+def score_with_saved_model(comments: DataFrame, model_path: str, text: str, path: str) -> DataFrame:
+    """Score ``comments`` with a saved model and its own text settings; one record a row is written to ``path``."""
+    model = NegativityModel.load(model_path)
+    scored = model.score_text(comments.withColumnRenamed(text, model.chain.getInputCol()))
+    scored.select(*(c for c in comments.columns if c != text), "lemmas", "negative_proba").write.parquet(path)
+    return comments.sparkSession.read.parquet(path)
+
+
+def score_comments_with_lexicon_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comments of another site, scored with the saved model's alphabet, stop list and lexicon.
+
+    That site numbers its comments anew in every import, so both numbers identify a comment.
+    """
+    base = shared_dir(spark, "forum-scores")
+    model_path = os.path.join(base, "model")
+    trained_model(spark, tables_dir).save(model_path)
+    comments = read_table(spark, tables_dir, "forum_comments").select("comment_id", "import_no", "comment")
+    return score_with_saved_model(distinct_scrapes(comments, ["comment_id", "import_no"]), model_path,
+                                  "comment", os.path.join(base, "scores"))
+
+
 def _distinct_comment_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).comment_lemmas()
 

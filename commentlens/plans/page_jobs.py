@@ -12,33 +12,33 @@ from commentlens.functions.text import is_blank, strip_ws
 from commentlens.operators.comments import distinct_scrapes
 from commentlens.operators.scoring import score_lemmas
 from commentlens.operators.store import read_store, store_unique
-from commentlens.plans.inputs import Inputs
+from commentlens.plans.inputs import Inputs, is_negative
 from commentlens.plans.report_jobs import negativity_summary
 from commentlens.session import materialize, shared_dir
 from commentlens.sources.pages import extract_comments, page_threads
+from commentlens.sources.tables import read_table
 from commentlens.sources.textfiles import read_csv_header, write_csv
 
 
-def distinct_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored pages, a page fetched into two identical rows counted once."""
-    pages = Inputs(spark, tables_dir).table("comment_pages").select("page_id", "video_id", "html")
-    return distinct_scrapes(pages, "page_id")
-
-
 def extract_thread_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One comment per thread block of every stored page, with its author, in page order."""
-    return extract_comments(distinct_pages(spark, tables_dir))
+    """One comment per thread block of every stored page, with its author, in page order.
+
+    A page stored in two identical rows counts once.  Pages are parsed where they are read, so
+    only the comments are moved to drop the repeats, never the markup.
+    """
+    comments = extract_comments(read_table(spark, tables_dir, "comment_pages"))
+    return distinct_scrapes(comments, ["page_id", "pos"]).select(comments.columns)
 
 
 def page_extraction_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per page: threads found, those without a body or an author, and those extracted."""
-    pages = distinct_pages(spark, tables_dir)
-    threads = page_threads(pages)
+    pages = read_table(spark, tables_dir, "comment_pages")
+    threads = page_threads(pages).select("page_id", "pos", "has_body", "has_author").distinct()
     counts = threads.groupBy("page_id").agg(
         F.count(F.lit(1)).alias("n_threads"),
         F.count(F.when(~F.col("has_body"), 1)).alias("n_without_body"),
         F.count(F.when(~F.col("has_author"), 1)).alias("n_without_author"))
-    out = pages.select("page_id", "video_id").join(counts, "page_id", "left")
+    out = pages.select("page_id", "video_id").distinct().join(counts, "page_id", "left")
     zero = F.lit(0)
     n_threads = F.coalesce("n_threads", zero)
     n_no_body = F.coalesce("n_without_body", zero)
@@ -109,3 +109,27 @@ def pages_to_negativity_report(spark: SparkSession, tables_dir: str,
     path = os.path.join(base, "report")
     report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def reply_negativity_by_video(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Per video with comments: how many comments and replies its pages hold, and the negative share of each.
+
+    The first text of a thread is its comment, every further one a reply.  Equal texts of a
+    video count once among its comments and once among its replies.
+    """
+    inp = Inputs(spark, tables_dir)
+    threads = page_threads(read_table(spark, tables_dir, "comment_pages"))
+    of_thread = F.concat(
+        F.array(F.struct(F.lit(False).alias("reply"), F.col("comment").alias("text"))),
+        F.transform("replies", lambda text: F.struct(F.lit(True).alias("reply"), text.alias("text"))))
+    texts = threads.select("video_id", F.inline(of_thread)).filter(~is_blank("text")).distinct()
+    texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+    scored = score_lemmas(inp.lemmas_of(texts, "text", "row", ["video_id", "reply"]), inp.model())
+    negative = is_negative(threshold=threshold)
+    counts = scored.groupBy("video_id").agg(
+        F.count_if(~F.col("reply")).alias("n_comments"), F.count_if("reply").alias("n_replies"),
+        F.count_if(~F.col("reply") & negative).alias("bad_comments"),
+        F.count_if(F.col("reply") & negative).alias("bad_replies"))
+    return counts.filter("n_comments > 0").select(
+        "video_id", "n_comments", "n_replies", F.expr("bad_comments / n_comments").alias("comment_share"),
+        F.expr("try_divide(bad_replies, n_replies)").alias("reply_share"))

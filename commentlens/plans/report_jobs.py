@@ -12,15 +12,15 @@ import os
 
 import numpy as np
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from commentlens.functions.hashing import term_buckets, term_buckets_sql
+from commentlens.functions.hashing import hashed_tf, sparse_parts, term_buckets, term_buckets_sql
 from commentlens.functions.text import with_sql_classes
 from commentlens.functions.stats import exact_auc, kernel_density, wilson_interval
 from commentlens.operators.corpus import polar_corpus
 from commentlens.operators.scoring import (
-    model_tags, score_lemmas, score_lemmas_as, score_lemmas_multi)
+    BucketModel, model_tags, score_lemmas, score_lemmas_as, score_lemmas_multi, sigmoid)
 from commentlens.plans.inputs import DEFAULT_MODEL, Inputs, is_negative
 from commentlens.plans import text_jobs as text_jobs_sql
 from commentlens.plans.text_jobs import distinct_lemmas
@@ -62,20 +62,20 @@ def distinct_video_comments(spark: SparkSession, tables_dir: str,
 
 
 def video_negativity_report(spark: SparkSession, tables_dir: str,
-                            model_tag: str = DEFAULT_MODEL) -> DataFrame:
-    """Per video: distinct comments, negative ones, negative share and mean score."""
+                            model_tag: str = DEFAULT_MODEL, threshold: float = 0.5) -> DataFrame:
+    """Per video: distinct comments, those scored above ``threshold``, their share and the mean score."""
     scored = Inputs(spark, tables_dir).scored_comment_set(model_tag)
-    return negativity_summary(scored, ["video_id"])
+    return negativity_summary(scored, ["video_id"], threshold=threshold)
 
 
-def video_negativity_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
+def video_negativity_interval(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Per video: the negative share of its comment set with a 95% Wilson interval.
 
     A video with two comments, one negative, has the same share as a large video
     that is steadily half negative; the interval tells them apart, and ranking
     by its lower end puts well-supported shares first.
     """
-    summary = video_negativity_report(spark, tables_dir)
+    summary = video_negativity_report(spark, tables_dir, threshold=threshold)
     lower, upper = wilson_interval(F.col("n_negative"), F.col("n_comments"))
     return summary.select("video_id", "n_comments", "n_negative", "negative_share",
                           lower.alias("lower"), upper.alias("upper"))
@@ -83,7 +83,8 @@ def video_negativity_interval(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def author_negativity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commenter across videos: comments, videos, negative ones, share, mean."""
-    scored = Inputs(spark, tables_dir).scored_comment_set().filter(F.col("author").isNotNull())
+    scored = Inputs(spark, tables_dir).scored_comment_set(keep=["video_id", "author"]).filter(
+        F.col("author").isNotNull())
     # Distinct videos per author: first collapse to (author, video), both levels map-side.
     per_video = scored.groupBy("author", "video_id").agg(
         F.count(F.lit(1)).alias("_n"),
@@ -99,18 +100,18 @@ def author_negativity(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("_sum") / F.col("n_comments")).alias("mean_score"))
 
 
-def daily_negative_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_negative_trend(spark: SparkSession, tables_dir: str, threshold: float = 0.5) -> DataFrame:
     """Per video and UTC posting day: comments, negative ones and their share."""
-    scored = (Inputs(spark, tables_dir).scored_comment_set()
+    scored = (Inputs(spark, tables_dir).scored_comment_set(keep=["video_id", "posted_at"])
               .filter(F.col("posted_at").isNotNull())
               .withColumn("day", F.to_date(F.convert_timezone(
                   F.current_timezone(), F.lit("UTC"), F.col("posted_at").cast("timestamp_ntz")))))
-    return negativity_summary(scored, ["video_id", "day"], with_mean=False)
+    return negativity_summary(scored, ["video_id", "day"], with_mean=False, threshold=threshold)
 
 
 def top_negative_comments(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each video's ``k`` most negative comments (ties: smaller scrape id first)."""
-    scored = Inputs(spark, tables_dir).scored_comment_set()
+    scored = Inputs(spark, tables_dir).scored_comment_set(keep=["video_id", "raw_comment"])
     # A row_number() <= k filter lets Spark add a per-task group limit before the
     # shuffle, so a hot video sends at most k rows per task to its window.
     order = [F.col("negative_proba").desc(), F.col("scrape_id")]
@@ -178,14 +179,58 @@ def model_agreement(spark: SparkSession, tables_dir: str, tag_a: str = "base-204
         "mean_abs_diff")
 
 
+def _bucket_effects(model: BucketModel) -> Column:
+    """idf * weight of every bucket, as a constant array."""
+    return F.lit(np.asarray([model.effect(b) for b in range(model.num_features)], dtype=np.float64))
+
+
+def explain_negative_comments(spark: SparkSession, tables_dir: str, model_tag: str = DEFAULT_MODEL,
+                              threshold: float = 0.5) -> DataFrame:
+    """What each lemma of a negative comment adds to the comment's margin.
+
+    The model's intercept and a comment's effects add up to its margin.
+    """
+    inp = Inputs(spark, tables_dir)
+    negative = inp.scored_comment_set(model_tag).filter(is_negative(threshold=threshold))
+    uses = (negative.select("scrape_id", "video_id", F.explode("lemmas").alias("lemma"))
+            .groupBy("scrape_id", "video_id", "lemma").agg(F.count("*").alias("n_uses")))
+    effect = F.element_at(_bucket_effects(inp.model(model_tag)), F.col("bucket") + 1)
+    return term_buckets(uses, "lemma").select(
+        "scrape_id", "video_id", "lemma", "n_uses", (F.col("n_uses") * effect).alias("effect"))
+
+
+def separate_video_runs(spark: SparkSession, tables_dir: str, model_tag: str = DEFAULT_MODEL) -> DataFrame:
+    """Every video scored as a run of its own: idf comes from that video's distinct comments.
+
+    Document frequencies are counted per video and bucket and joined back on both, so that a
+    video with many comments is spread over its buckets.
+    """
+    inp = Inputs(spark, tables_dir)
+    model = inp.model(model_tag)
+    texts = inp.comments.filter("comment != ''").select("video_id", "comment").distinct()
+    texts = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+    hashed = materialize(hashed_tf(inp.lemmas_of(texts, "comment", "row", ["video_id"]), "lemmas").select(
+        "row", "video_id", sparse_parts("tf").alias("tf")))
+    terms = hashed.select("row", "video_id", F.inline_outer(F.arrays_zip(
+        F.col("tf.indices").alias("bucket"), F.col("tf.values").alias("uses"))))
+    n_comments = hashed.groupBy("video_id").agg(F.count("*").alias("n"))
+    found = terms.filter("bucket is not null").groupBy("video_id", "bucket").agg(F.count("*").alias("df"))
+    weight = F.element_at(F.lit(np.asarray(model.weight, dtype=np.float64)), F.col("bucket") + 1)
+    effects = found.join(n_comments, "video_id").select(
+        "video_id", "bucket", (F.log((F.col("n") + 1) / (F.col("df") + 1)) * weight).alias("effect"))
+    margin = F.coalesce(F.sum(F.col("uses") * F.col("effect")), F.lit(0.0)) + model.intercept
+    scored = terms.join(effects, ["video_id", "bucket"], "left").groupBy("row", "video_id").agg(
+        sigmoid(margin).alias("negative_proba"))
+    return negativity_summary(scored, ["video_id"])
+
+
 def strongest_model_terms(spark: SparkSession, tables_dir: str, k: int = 25,
                           model_tag: str = DEFAULT_MODEL) -> DataFrame:
     """Comment lemmas whose bucket pushes the model's score most toward negative
     (largest idf * weight) and toward positive (smallest)."""
     inp = Inputs(spark, tables_dir)
     model = inp.model(model_tag)
-    effects = F.lit(np.asarray([model.effect(b) for b in range(model.num_features)],
-                               dtype=np.float64))
+    effects = _bucket_effects(model)
     lemmas = (term_buckets(distinct_lemmas(inp), "lemma")
               .withColumn("effect", F.element_at(effects, F.col("bucket") + 1)))
     out = []

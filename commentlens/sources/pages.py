@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 import pyarrow as pa
@@ -41,7 +41,7 @@ VOID_TAGS = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input
                        "meta", "param", "source", "track", "wbr"})
 
 THREAD_SCHEMA = ("page_id long, video_id string, pos int, author string, comment string, "
-                 "has_author boolean, has_body boolean")
+                 "has_author boolean, has_body boolean, replies array<string>")
 
 
 @dataclass
@@ -49,10 +49,11 @@ class Thread:
     pos: int
     author: str | None = None
     body: str | None = None
+    replies: list[str] = field(default_factory=list)
 
 
 class _ThreadParser(HTMLParser):
-    """Collects threads with their first author and body text."""
+    """Collects threads with their first author and body text; further bodies are replies."""
 
     def __init__(self, thread_tag: str, thread_class: str, body_id: str, author_id: str):
         super().__init__(convert_charrefs=True)
@@ -87,8 +88,9 @@ class _ThreadParser(HTMLParser):
             return
         thread = self._current()
         element_id = attr.get("id")
-        if element_id == self.body_id and thread.body is None and not self._capturing("body"):
-            self.captures.append(("body", depth, []))
+        if element_id == self.body_id:
+            first = thread.body is None and not self._capturing("body")
+            self.captures.append(("body" if first else "reply", depth, []))
         elif element_id == self.author_id and thread.author is None and not self._capturing("author"):
             self.captures.append(("author", depth, []))
 
@@ -112,7 +114,9 @@ class _ThreadParser(HTMLParser):
         still_open = []
         for field, d, parts in self.captures:
             if d >= depth:
-                if thread is not None and getattr(thread, field) is None:
+                if thread is not None and field == "reply":
+                    thread.replies.append("".join(parts))
+                elif thread is not None and getattr(thread, field) is None:
                     setattr(thread, field, "".join(parts))
             else:
                 still_open.append((field, d, parts))
@@ -153,7 +157,7 @@ def _threads_of_batches(batches: Iterator[pa.RecordBatch], **selectors) -> Itera
     for batch in batches:
         cols = {name: batch.column(name).to_pylist() for name in ("page_id", "video_id", "html")}
         out = {k: [] for k in ("page_id", "video_id", "pos", "author", "comment",
-                               "has_author", "has_body")}
+                               "has_author", "has_body", "replies")}
         for page_id, video_id, html in zip(cols["page_id"], cols["video_id"], cols["html"]):
             for t in parse_threads(html, **selectors):
                 out["page_id"].append(page_id)
@@ -163,15 +167,16 @@ def _threads_of_batches(batches: Iterator[pa.RecordBatch], **selectors) -> Itera
                 out["comment"].append(t.body)
                 out["has_author"].append(t.author is not None)
                 out["has_body"].append(t.body is not None)
+                out["replies"].append(t.replies)
         yield pa.RecordBatch.from_pydict(out, schema=pa.schema([
             ("page_id", pa.int64()), ("video_id", pa.string()), ("pos", pa.int32()),
             ("author", pa.string()), ("comment", pa.string()),
-            ("has_author", pa.bool_()), ("has_body", pa.bool_())]))
+            ("has_author", pa.bool_()), ("has_body", pa.bool_()), ("replies", pa.list_(pa.string()))]))
 
 
 def page_threads(pages: DataFrame, thread_tag: str = THREAD_TAG, thread_class: str = THREAD_CLASS,
                  body_id: str = BODY_ID, author_id: str = AUTHOR_ID) -> DataFrame:
-    """One row per thread of every page: position, author, body and which were found.
+    """One row per thread of every page: position, author, body, which were found, and replies.
 
     ``pages`` needs ``page_id``, ``video_id`` and ``html``; only those columns
     are sent to the parser.

@@ -7,10 +7,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Reference lists are pulled to the driver only below this many rows; larger
-# inputs are not reference data and must be joined instead.
-MAX_REFERENCE_ROWS = 100_000
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -32,21 +28,25 @@ def scan_table(spark: SparkSession, fmt: str = "parquet", path: str | None = Non
     return reader.load(path) if path is not None else reader.load()
 
 
-def append_table(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> None:
-    """Append rows to a stored table, creating it on first use."""
-    df.write.format(fmt).options(**options).mode("append").save(path)
-
+def append_table(df: DataFrame, path: str | None = None, fmt: str = "parquet",
+                 table: str | None = None, **options: str) -> None:
+    """Append rows to a stored table, creating it on first use.
 
-def bounded_collect(df: DataFrame, limit: int = MAX_REFERENCE_ROWS) -> list:
-    """Collect a small reference table, refusing inputs above ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"reference table has more than {limit} rows; join it instead")
-    return rows
+    The table is found by its ``path``, by the name ``table`` in the session's catalog, or by
+    the connector's ``options`` alone.
+    """
+    writer = df.write.format(fmt).options(**options).mode("append")
+    if table is not None:
+        writer.saveAsTable(table)
+    else:
+        writer.save(path)
 
 
 def load_stopwords(spark: SparkSession, tables_dir: str, lang: str = "ru") -> list[str]:
-    """Words of the stop list for one language, exactly as stored."""
+    """Words of the stop list for one language, exactly as stored.
+
+    The list is a text setting: it is saved with a model and becomes a hash set in the plan.
+    """
     words = (read_table(spark, tables_dir, "stop_words")
              .filter(F.col("lang") == lang).select("word").distinct())
-    return sorted(r.word for r in bounded_collect(words))
+    return sorted(r.word for r in words.filter("word is not null").collect())

@@ -12,24 +12,35 @@ restarted at any point.
   ``foreachBatch``.  Each batch writes its own ``batch_id=N`` partition with
   dynamic partition overwrite: a batch replayed after a restart (same input,
   same state) rewrites the same partition, so sinks are exactly-once.
-* The hourly report is a second stream over the score sink with an event-time
-  watermark: a window is emitted once, after the lateness limit has passed.
+* The hourly report counts each batch's rows from the score sink.  An hour closes
+  once a row posted later than the lateness limit after it has been seen in an
+  earlier batch; rows for closed hours are counted apart and kept in a table.
+* Seen keys are held in RocksDB, on disk, so they may outgrow an executor's memory.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.operators.scoring import score_lemmas
+from commentlens.operators.store import read_store
 from commentlens.plans.inputs import DEFAULT_MODEL, Inputs, is_negative
 from commentlens.plans.report_jobs import scored_sql
 from commentlens.session import shared_dir
 from commentlens.sources.tables import table_path
 
 
+FILES_PER_BATCH = 1000
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+SCORE_SCHEMA = "scrape_id long, video_id string, posted_at timestamp, negative_proba double, batch_id int"
+
+
 def table_stream_path(tables_dir: str, name: str) -> str:
     """A file-stream source path for one stored table.
 
@@ -40,8 +51,9 @@ def table_stream_path(tables_dir: str, name: str) -> str:
     return path if os.path.isdir(path) else path[:-1] + "[" + path[-1] + "]"
 
 
-def comment_stream(spark: SparkSession, source: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Scraped rows read as a stream of files, ``files_per_batch`` files per batch."""
+def comment_stream(spark: SparkSession, source: str, schema,
+                   files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Scraped rows read as a stream of files, at most ``files_per_batch`` files per batch."""
     return (spark.readStream.schema(schema)
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
@@ -55,18 +67,31 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 def _run(stream: DataFrame, handler, checkpoint: str, runs: int) -> None:
     """Run the stream to the end of the available input ``runs`` times; every run
     after the first is a restart from the checkpoint."""
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
     for _ in range(runs):
-        query = (stream.writeStream.foreachBatch(handler)
-                 .option("checkpointLocation", checkpoint)
-                 .trigger(availableNow=True).start())
+        conf.set(STATE_STORE, ROCKSDB)
+        try:
+            query = (stream.writeStream.foreachBatch(handler)
+                     .option("checkpointLocation", checkpoint)
+                     .trigger(availableNow=True).start())
+        finally:
+            conf.set(STATE_STORE, before)
         query.awaitTermination()
 
 
-def keep_store(spark: SparkSession, source: str, schema, base: str, runs: int = 2) -> str:
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What batches have written to ``path`` so far; no rows before the first."""
+    table = read_store(spark, path, schema)
+    return spark.createDataFrame([], schema) if table is None else table
+
+
+def keep_store(spark: SparkSession, source: str, schema, base: str, runs: int = 2,
+               files_per_batch: int = FILES_PER_BATCH) -> str:
     """Keep the unique comment store at ``base/store`` up to date from the stream."""
     store = os.path.join(base, "store")
     c = F.col("comment")
-    texts = (comment_stream(spark, source, schema)
+    texts = (comment_stream(spark, source, schema, files_per_batch)
              .filter(c.isNotNull() & (c != "")).select("comment")
              .dropDuplicates(["comment"]))
     _run(texts, lambda df, bid: _write_batch(df, store, bid),
@@ -75,17 +100,25 @@ def keep_store(spark: SparkSession, source: str, schema, base: str, runs: int =
 
 
 def keep_score_sink(spark: SparkSession, inp: Inputs, source: str, base: str,
-                    model_tag: str = DEFAULT_MODEL, runs: int = 2) -> str:
-    """Score each newly seen scrape id once and append it to ``base/scores``."""
+                    model_tag: str = DEFAULT_MODEL, runs: int = 2,
+                    files_per_batch: int = FILES_PER_BATCH,
+                    after_batch: Callable[[DataFrame, int], None] | None = None) -> str:
+    """Score each newly seen scrape id once and append it to ``base/scores``.
+
+    ``after_batch`` is called with a batch's stored scores and its number; it may be called
+    again for the last batch after a stop, with the same rows.
+    """
     sink = os.path.join(base, "scores")
     model = inp.model(model_tag)
-    rows = comment_stream(spark, source, inp.comments.schema).dropDuplicates(["scrape_id"])
+    rows = comment_stream(spark, source, inp.comments.schema, files_per_batch).dropDuplicates(["scrape_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        lem = inp.lemmas_of(batch, "comment", "scrape_id")
+        lem = inp.lemmas_of(batch, "comment", "scrape_id", ["video_id", "posted_at"])
         scored = score_lemmas(lem, model).select(
             "scrape_id", "video_id", "posted_at", "negative_proba")
         _write_batch(scored, sink, batch_id)
+        if after_batch:
+            after_batch(_stored(spark, sink, SCORE_SCHEMA).filter(F.col("batch_id") == batch_id), batch_id)
 
     _run(rows, handle, os.path.join(base, "checkpoint"), runs)
     return sink
@@ -127,7 +160,7 @@ def streaming_video_negativity(spark: SparkSession, tables_dir: str,
             .dropDuplicates(["scrape_id"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored = score_lemmas(inp.lemmas_of(batch, "comment", "scrape_id"), model)
+        scored = score_lemmas(inp.lemmas_of(batch, "comment", "scrape_id", ["video_id"]), model)
         per_video = scored.groupBy("video_id").agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count(F.when(is_negative(), 1)).alias("n_negative"))
@@ -140,35 +173,58 @@ def streaming_video_negativity(spark: SparkSession, tables_dir: str,
                         (F.col("n_negative") / F.col("n_rows")).alias("negative_share"))
 
 
+def keep_hourly_counts(spark: SparkSession, inp: Inputs, source: str, base: str,
+                       lateness: str = "1 day", runs: int = 2,
+                       files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Per video and posting hour: comments, negative ones, late ones, and whether the hour is closed.
+
+    ``n_comments`` and ``n_negative`` count the rows that came before their hour closed, ``n_late``
+    those after it; both add up to all rows with a posting time.  Late rows are also kept in
+    ``base/late``.  Each batch writes its counts and its latest posting time under its own
+    number, so one that runs again after a stop replaces them.
+    """
+    hours, clock, late = (os.path.join(base, name) for name in ("hours", "clock", "late"))
+    hour_schema = ("video_id string, hour_start timestamp, is_late boolean, n_comments long, "
+                   "n_negative long, batch_id int")
+
+    def closed_before(n_batches: int | None = None) -> Column:
+        """Hours that end by this time are closed after the first ``n_batches`` (all when None)."""
+        seen = _stored(spark, clock, "latest timestamp, batch_id int")
+        if n_batches is not None:
+            seen = seen.filter(F.col("batch_id") < n_batches)
+        return seen.select(F.max("latest") - F.expr(f"interval {lateness}")).scalar()
+
+    def is_closed(limit: Column) -> Column:
+        return F.coalesce(F.col("hour_start") + F.expr("interval 1 hour") <= limit, F.lit(False))
+
+    def count_hours(scores: DataFrame, batch_id: int) -> None:
+        dated = (scores.drop("batch_id").filter("posted_at is not null")
+                 .withColumn("hour_start", F.window("posted_at", "1 hour")["start"])
+                 .withColumn("is_late", is_closed(closed_before(batch_id))))
+        _write_batch(dated.groupBy("video_id", "hour_start", "is_late").agg(
+            F.count("*").alias("n_comments"), F.count_if(is_negative()).alias("n_negative")), hours, batch_id)
+        _write_batch(dated.filter("is_late").drop("is_late"), late, batch_id)
+        _write_batch(dated.agg(F.max("posted_at").alias("latest")), clock, batch_id)
+
+    keep_score_sink(spark, inp, source, base, runs=runs, files_per_batch=files_per_batch, after_batch=count_hours)
+    in_time = lambda column: F.coalesce(F.sum(F.when(~F.col("is_late"), F.col(column))), F.lit(0))
+    return _stored(spark, hours, hour_schema).groupBy("video_id", "hour_start").agg(
+        in_time("n_comments").alias("n_comments"), in_time("n_negative").alias("n_negative"),
+        F.coalesce(F.sum(F.when(F.col("is_late"), F.col("n_comments"))), F.lit(0)).alias("n_late"),
+    ).withColumn("closed", is_closed(closed_before()))
+
+
 def streaming_hourly_negativity(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None,
                                 lateness: str = "1 day") -> DataFrame:
-    """Negative comments per video and posting hour, counted as scores stream in.
+    """Negative comments per video and posting hour, counted as scraped rows stream in.
 
-    A second stream reads the score sink with a watermark on the posting time:
-    an hour is emitted once no row posted within it can still arrive inside the
-    lateness limit; rows later than that do not reopen it.  Rows without a
-    posting time have no hour and are not counted.
+    Hours that may still get rows are returned as open.  Rows without a posting time have no
+    hour and are not counted.
     """
     inp = Inputs(spark, tables_dir)
     base = out_dir or shared_dir(spark, "stream-hourly")
-    sink = keep_score_sink(spark, inp, table_stream_path(tables_dir, "video_comments"),
-                           os.path.join(base, "sink"))
-    schema = spark.read.parquet(sink).schema
-    hourly_path = os.path.join(base, "hourly")
-    scores = (spark.readStream.schema(schema).parquet(sink)
-              .filter(F.col("posted_at").isNotNull())
-              .withWatermark("posted_at", lateness))
-    hourly = (scores.groupBy("video_id", F.window("posted_at", "1 hour").alias("hour"))
-              .agg(F.count(F.lit(1)).alias("n_comments"),
-                   F.count(F.when(is_negative(), 1)).alias("n_negative")))
-    query = (hourly.select("video_id", F.col("hour.start").alias("hour_start"),
-                           F.col("n_comments").cast("long"), F.col("n_negative").cast("long"))
-             .writeStream.outputMode("append").format("parquet")
-             .option("checkpointLocation", os.path.join(base, "hourly-checkpoint"))
-             .trigger(availableNow=True).start(hourly_path))
-    query.awaitTermination()
-    return spark.read.parquet(hourly_path)
+    return keep_hourly_counts(spark, inp, table_stream_path(tables_dir, "video_comments"), base, lateness)
 
 
 # Reference SQL (DuckDB, tables as views by name): a stream over the whole table

@@ -22,7 +22,7 @@ def chain(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("lexicon") / "lexicon")
     spark.createDataFrame([("фильмы", "фильм", 0)], "form string, lemma string, rank int") \
         .write.parquet(path)
-    return LemmaChain(inputCol="text", outputCol="lemmas", keyCol="doc_id",
+    return LemmaChain(inputCol="text", outputCol="lemmas",
                       stopWords=["и"], lexiconPath=path)
 
 

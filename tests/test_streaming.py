@@ -2,12 +2,14 @@
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from commentlens.operators.scoring import score_lemmas
 from commentlens.plans.inputs import Inputs
-from commentlens.streaming.jobs import keep_score_sink, keep_store
+from commentlens.streaming import jobs
+from commentlens.streaming.jobs import keep_hourly_counts, keep_score_sink, keep_store
 
 
 def _split_into_files(spark, rows, folder, parts):
@@ -30,8 +32,8 @@ def test_score_sink_is_exactly_once_across_restarts(spark, sf001, tmp_path):
     files = str(tmp_path / "incoming")
     _split_into_files(spark, inp.comments, files, 3)
     base = str(tmp_path / "sink")
-    keep_score_sink(spark, inp, _incoming(files), base, runs=1)
-    keep_score_sink(spark, inp, _incoming(files), base, runs=1)  # restart: nothing new
+    keep_score_sink(spark, inp, _incoming(files), base, runs=1, files_per_batch=1)
+    keep_score_sink(spark, inp, _incoming(files), base, runs=1, files_per_batch=1)  # restart: nothing new
     sink = spark.read.parquet(os.path.join(base, "scores"))
     assert sink.count() == sink.select("scrape_id").distinct().count()
     assert sink.select("batch_id").distinct().count() >= 3
@@ -51,3 +53,32 @@ def test_store_stream_matches_batch_store(spark, sf001, tmp_path):
             .filter(F.col("comment").isNotNull() & (F.col("comment") != "")).distinct())
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_hourly_counts_hold_every_dated_row_after_a_stop_halfway(spark, data_root, tmp_path, monkeypatch):
+    inp = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    files, base = str(tmp_path / "incoming"), str(tmp_path / "hours")
+    _split_into_files(spark, inp.comments, files, 3)
+    write, written = jobs._write_batch, []
+
+    def stop_in_second_batch(rows, path, batch_id):
+        write(rows, path, batch_id)
+        written.append(os.path.basename(path))
+        if batch_id == 1 and path.endswith("hours"):
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "_write_batch", stop_in_second_batch)
+    with pytest.raises(Exception, match="stopped"):
+        keep_hourly_counts(spark, inp, _incoming(files), base, runs=1, files_per_batch=1)
+    monkeypatch.setattr(jobs, "_write_batch", write)
+    inp.comments.limit(50).withColumn("scrape_id", -F.col("scrape_id") - 1).coalesce(1).write.parquet(
+        os.path.join(files, "batch-new"))
+    hours = keep_hourly_counts(spark, inp, _incoming(files), base, runs=1, files_per_batch=1)
+
+    assert written.count("hours") == 2
+    rows = spark.read.parquet(_incoming(files)).filter("posted_at is not null")
+    n_rows = rows.select("scrape_id").distinct().count()
+    total = hours.agg(F.sum("n_comments"), F.sum("n_late"), F.count_if("closed"), F.count_if(~F.col("closed"))).first()
+    assert total[0] + total[1] == n_rows
+    assert total[1] == spark.read.parquet(os.path.join(base, "late")).count() > 0
+    assert total[2] > 0 and total[3] > 0
