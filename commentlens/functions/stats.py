@@ -3,10 +3,11 @@
 Order statistics (exact quantiles, the exact ROC area) need running counts over
 sorted values.  Sorting a whole group in one window partition would put a hot
 group (say, one video with a third of all comments) into a single task.  Here
-values are first collapsed to distinct values with counts, then cut into
-``bins`` equal-width value ranges per group: running counts over the bins of a
-group touch at most ``bins`` rows, and the exact work inside a bin is done per
-(group, bin) window partition, so a hot group is spread over many tasks.
+values are first collapsed to distinct values with counts, then cut into bins:
+ranges of (group, value) that hold about as many distinct values each, however
+close together the values lie.  Running counts over the bins of a group touch few
+rows, and the exact work inside a bin is done per (group, bin) window partition,
+so a hot group is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from pyspark.sql import functions as F
 
 from commentlens.session import materialize
 
-DEFAULT_BINS = 1024
 Z_95 = 1.959964
 
 
@@ -29,24 +29,14 @@ def _keys(by: Sequence[str] | str | None) -> list[str]:
     return [by] if isinstance(by, str) else list(by)
 
 
-def _with_value_bins(counts: DataFrame, by: list[str], value: str, bins: int,
-                     ranges: DataFrame | None = None) -> DataFrame:
-    """Add ``_bin``: the equal-width bin of ``value`` within its group's range.
+def with_value_bins(counts: DataFrame, by: Sequence[str], value: str, bins: int | None = None) -> DataFrame:
+    """Add ``_bin``, which rises with ``value`` within a group, and write the rows in that order.
 
-    ``ranges`` (``by..., _lo, _hi``) may give the group ranges when the caller
-    has them already, saving an aggregation over ``counts``.
+    A bin is a partition of the range shuffle: as many as the session's shuffle partitions
+    unless ``bins`` is given.  Storing the rows fixes the bins for all later reads.
     """
-    if by:
-        rng = ranges if ranges is not None else counts.groupBy(*by).agg(
-            F.min(value).alias("_lo"), F.max(value).alias("_hi"))
-        joined = counts.join(rng, by)
-    else:
-        joined = counts.withColumn("_lo", counts.select(F.min(value)).scalar()) \
-                       .withColumn("_hi", counts.select(F.max(value)).scalar())
-    width = F.col("_hi") - F.col("_lo")
-    raw = F.floor((F.col(value) - F.col("_lo")) / width * bins)
-    binned = F.when(width > 0, F.least(raw, F.lit(bins - 1))).otherwise(F.lit(0))
-    return joined.withColumn("_bin", binned.cast("int")).drop("_lo", "_hi")
+    ranges = counts.repartitionByRange(*([] if bins is None else [bins]), *by, value)
+    return materialize(ranges.withColumn("_bin", F.spark_partition_id()), "value-bins")
 
 
 def _group_window(by: list[str]) -> Window:
@@ -54,7 +44,7 @@ def _group_window(by: list[str]) -> Window:
 
 
 def exact_auc(df: DataFrame, score: str, positive: Column | str,
-              by: Sequence[str] | str | None = None, bins: int = DEFAULT_BINS,
+              by: Sequence[str] | str | None = None, bins: int | None = None,
               weight: str | None = None) -> DataFrame:
     """Exact area under the ROC curve of ``score`` as a detector of ``positive``.
 
@@ -67,10 +57,9 @@ def exact_auc(df: DataFrame, score: str, positive: Column | str,
     pos = F.col(positive) if isinstance(positive, str) else positive
     w = F.col(weight).cast("long") if weight else F.lit(1)
     pos_w = F.when(pos, w).otherwise(0)
-    counts = materialize(df.filter(F.col(score).isNotNull())
-                         .groupBy(*keys, score)
-                         .agg(F.sum(pos_w).alias("_p"), F.sum(w - pos_w).alias("_q")))
-    binned = _with_value_bins(counts, keys, score, bins)
+    counts = (df.filter(F.col(score).isNotNull()).groupBy(*keys, score)
+              .agg(F.sum(pos_w).alias("_p"), F.sum(w - pos_w).alias("_q")))
+    binned = with_value_bins(counts, keys, score, bins)
     per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_q").alias("_qbin"))
     before_bins = (_group_window(keys).orderBy("_bin")
                    .rowsBetween(Window.unboundedPreceding, -1))
@@ -91,30 +80,28 @@ def exact_auc(df: DataFrame, score: str, positive: Column | str,
         F.try_divide(F.col("_c"), F.col("n_positive") * F.col("_neg")).cast("double").alias("auc"))
 
 
-def value_counts(df: DataFrame, value: str, by: Sequence[str] | str | None = None) -> DataFrame:
-    """Distinct non-null, non-NaN values per group with their multiplicity ``_cnt``,
-    computed once and checkpointed: the order statistics below read it from
+def value_counts(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
+                 bins: int | None = None) -> DataFrame:
+    """Distinct non-null, non-NaN values per group with their multiplicity ``_cnt`` and
+    ``_bin``, computed once and stored: the order statistics below read it from
     several branches."""
     v = F.col(value)
     counts = (df.filter(v.isNotNull() & ~F.isnan(v))
               .groupBy(*_keys(by), value).agg(F.count(F.lit(1)).alias("_cnt")))
-    return materialize(counts)
+    return with_value_bins(counts, _keys(by), value, bins)
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float],
                     by: Sequence[str] | str | None = None,
-                    bins: int = DEFAULT_BINS, counted: bool = False,
-                    ranges: DataFrame | None = None) -> DataFrame:
+                    bins: int | None = None, counted: bool = False) -> DataFrame:
     """Exact quantiles: position ``(n - 1) * q`` with linear interpolation.
 
     Null and NaN values are left out.  Returns ``by..., q, value`` for every
-    group with at least one value.  With ``counted``, ``df`` already holds the
-    distinct values per group with their multiplicity in ``_cnt``; ``ranges``
-    may then give each group's minimum and maximum as ``_lo`` and ``_hi``.
+    group with at least one value.  With ``counted``, ``df`` is the result of
+    ``value_counts``.
     """
     keys = _keys(by)
-    counts = df if counted else value_counts(df, value, keys)
-    binned = _with_value_bins(counts, keys, value, bins, ranges)
+    binned = df if counted else value_counts(df, value, keys, bins)
     per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_cnt").alias("_bin_cnt"))
     upto = _group_window(keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
     per_bin = (per_bin.withColumn("_bin_end", F.sum("_bin_cnt").over(upto))
@@ -156,7 +143,7 @@ def silverman_bandwidth(n: Column, sd: Column, iqr: Column) -> Column:
 
 
 def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
-                   points: int = 101, bins: int = DEFAULT_BINS,
+                   points: int = 101, bins: int | None = None,
                    bandwidth: float | None = None) -> DataFrame:
     """Numbers behind a violin plot, per group or over all rows: n, mean, bandwidth and a Gaussian
     kernel density at ``points`` evenly spaced x from the minimum to the maximum.
@@ -173,7 +160,7 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
     if not keys:
         return kernel_density(df.select(F.lit(0).alias("_all"), value), value, "_all", points, bins,
                               bandwidth).drop("_all")
-    counts = value_counts(df, value, keys)
+    counts = value_counts(df, value, keys, bins)
     cnt, v = F.col("_cnt"), F.col(value)
     moments = counts.groupBy(*keys).agg(
         F.sum(cnt).alias("n"), (F.sum(cnt * v) / F.sum(cnt)).alias("mean"),
@@ -181,9 +168,7 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
     spread = (counts.join(moments.select(*keys, "n", "mean"), keys)
               .groupBy(*keys).agg(F.sqrt(F.try_divide(
                   F.sum(cnt * F.pow(v - F.col("mean"), 2)), F.first("n") - 1)).alias("_sd")))
-    ranges = moments.select(*keys, F.col("_min").alias("_lo"), F.col("_max").alias("_hi"))
-    quart = (exact_quantiles(counts, value, [0.25, 0.75], keys, bins, counted=True,
-                             ranges=ranges)
+    quart = (exact_quantiles(counts, value, [0.25, 0.75], keys, counted=True)
              .groupBy(*keys).agg(
                  (F.max_by("value", "q") - F.min_by("value", "q")).alias("_iqr")))
     stats = moments.join(spread, keys).join(quart, keys)

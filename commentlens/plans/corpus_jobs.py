@@ -42,6 +42,27 @@ def build_rated_corpus(spark: SparkSession, tables_dir: str,
     return spark.read.parquet(table)
 
 
+def load_corpus_files(spark: SparkSession, positive: str, negative: str, ratings: str,
+                      polar_table: str, rated_table: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Load headerless class files and a rating file, and append each corpus to its named table.
+
+    The class files hold id, time, user and text, separated by commas (``positive``) and
+    semicolons (``negative``); the rating file holds text and rating.  An empty text is a
+    missing one: it stays as '' in the class files' corpus, and its review is dropped.
+    Returns (corpus, text, label) of all rows that both tables then hold.
+    """
+    polar = [C.label_constant(read_csv_positional(spark, path, {"_c3": "text"}, sep).fillna(""), label)
+             for path, sep, label in ((positive, ",", 1), (negative, ";", 0))]
+    reviews = read_csv_positional(spark, ratings, {"_c0": "text", "_c1": "rating"}).filter("text != ''")
+    label = C.binarize_rating(C.cast_rating("rating"))
+    append_table(polar[0].union(polar[1]), fmt=fmt, table=polar_table, **options)
+    append_table(reviews.select("text", label.alias("label")).filter("label is not null"),
+                 fmt=fmt, table=rated_table, **options)
+    stored = [spark.table(table).select(F.lit(corpus).alias("corpus"), "text", "label")
+              for corpus, table in (("polar", polar_table), ("rated", rated_table))]
+    return stored[0].union(stored[1])
+
+
 def append_corpus_table(spark: SparkSession, tables_dir: str,
                         out_dir: str | None = None) -> DataFrame:
     """Append the class-file corpus twice to a new table; every row ends up twice."""

@@ -13,6 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
     })
     yield session
     session.stop()

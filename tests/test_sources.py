@@ -4,9 +4,11 @@ All texts, handles and page markup below are made up for the tests.
 """
 
 import os
+import uuid
 
 from commentlens.operators import corpus as C
 from commentlens.operators.store import load_with_ids, read_store, store_unique
+from commentlens.plans.corpus_jobs import load_corpus_files
 from commentlens.sources import dumps as D
 from commentlens.sources.pages import extract_comments, page_threads, parse_threads
 from commentlens.sources.textfiles import read_csv_header, read_csv_positional, write_csv
@@ -149,3 +151,16 @@ def test_table_reader_passes_format(spark, tmp_path):
     append_table(df, path)
     append_table(df, path)
     assert scan_table(spark, "parquet", path).count() == 2
+
+
+def test_corpus_files_load_into_named_tables(spark, tmp_path):
+    # Short records made up for the test; each file has its own separator.
+    files = {"positive": '1,t,u,"a, b\nc"\n2,t,u,\n', "negative": '3;t;u;" x; "\n', "ratings": 'good,2\n,1\nbad,-1.0\nso so,0\n'}
+    paths = {name: str(tmp_path / name) for name in files}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    run = uuid.uuid4().hex
+    for copies in (1, 2):
+        got = load_corpus_files(spark, **paths, polar_table=f"polar_{run}", rated_table=f"rated_{run}")
+        assert sorted(map(tuple, got.collect())) == sorted(copies * [
+            ("polar", "a, b\nc", 1), ("polar", "", 1), ("polar", " x; ", 0), ("rated", "good", 1), ("rated", "bad", 0)])

@@ -6,7 +6,8 @@ import random
 import numpy as np
 
 from commentlens.functions.hashing import hashed_tf, explode_sparse, term_buckets
-from commentlens.functions.stats import exact_auc, exact_quantiles, kernel_density, wilson_interval
+from commentlens.functions.stats import (
+    exact_auc, exact_quantiles, kernel_density, value_counts, wilson_interval)
 from pyspark.sql import functions as F
 
 
@@ -147,3 +148,14 @@ def test_given_bandwidth_and_threshold(spark):
     assert kernel_density(df, "negative_proba", bandwidth=0.05).first().bandwidth == 0.05
     assert negativity_summary(df, ["video_id"]).first().n_negative == 1
     assert negativity_summary(df, ["video_id"], threshold=0.44).first().n_negative == 2
+
+
+def test_close_values_of_a_hot_group_spread_over_bins(spark):
+    close = F.when(F.col("id") % 100 == 0, F.col("id").cast("double")).otherwise(0.5 + F.col("id") / 1e8)
+    df = spark.range(20_000).select(F.lit("hot").alias("g"), close.alias("v"))
+    binned = value_counts(df, "v", "g", bins=16)
+    sizes = [r["count"] for r in binned.groupBy("_bin").count().collect()]
+    assert len(sizes) == 16 and max(sizes) < 3 * 20_000 / 16
+    got = exact_quantiles(binned, "v", [0.1, 0.5, 0.999], "g", counted=True).orderBy("q").collect()
+    want = np.quantile([r.v for r in df.collect()], [0.1, 0.5, 0.999])
+    assert np.allclose([r.value for r in got], want, rtol=1e-12)
