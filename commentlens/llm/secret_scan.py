@@ -1,8 +1,9 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
-Candidates are long unbroken strings with digits.  Findings whose surroundings leave no
-doubt label themselves: a value assigned to a name such as ``api_key`` is a credential; a
-plain number, an address or a string made of ordinary words isn't.  A random forest learns
+Candidates are long unbroken strings with digits, and whatever is assigned to a name such
+as ``api_key`` or ``password``, of any length.  Findings whose surroundings leave no doubt
+label themselves: a mixed value assigned to such a name is a credential; a plain number, an
+address, a placeholder or a string made of ordinary words isn't.  A random forest learns
 from these findings, by length, character transitions, dictionary coverage, path marks and
 neighbouring words, and judges all candidates.
 """
@@ -21,15 +22,46 @@ from commentlens.sources.tables import read_table
 
 # A candidate: 16 or more characters of keys, addresses and numbers, one a digit.
 CANDIDATE = "[A-Za-z0-9_+/@.-]{16,}={0,2}"
-CREDENTIAL_NAMES = "(?i)(token|secret|passw|pwd|api.?key|access.?key|auth|bearer|credential|private)"
+CREDENTIAL_NAMES = "(?i)(?:token|secret|passw|pwd|api.?key|access.?key|auth(?!or(?!i))|bearer|credential|private)"
+# Between a name and its value: closing quotes, a sign or the end of a tag, and a scheme such as Bearer.
+SIGN = "[\"'\\]]{0,2}(?:\\s*(?:=>|:?={1,3}|:)\\s*|>)(?:(?:bearer|basic)\\s+)?[\"']?"
+# A value assigned to a credential name: all up to the name's sign and quote, then the value.  Without
+# quotes it ends at white space, a closing tag or the next assignment, less the punctuation there.
+ASSIGNED = (f"({CREDENTIAL_NAMES}[\\w.-]*+{SIGN})"
+            "((?<=\")(?:[^\"\\\\\n]|\\\\.)++(?=\")|(?<=')(?:[^'\\\\\n]|\\\\.)++(?=')"
+            "|(?:(?![\"')\\]},;.]{0,3}(?:\\s|$)|[,;&]\\s*[\\w.-]{1,40}[=:]|</)\\S)++)")
+PASSWORD_NAMES = f"(?i)(?:passw(?:or)?d|pwd)[0-9]*{SIGN}$"
+# What stands for a value: a type, nothing, a blank to fill in, a variable.
+PLACEHOLDER = "(?i)^(?:none|null|nil|true|false|undefined|str|string|bytes|[*x._-]+|<.*|[$%]?\\{.*|\\[secret\\])$"
 NEUTRAL_NAMES = "(?i)(commit|sha|md5|hash|checksum|digest|uuid|order|invoice|isbn|version|build)"
 FEATURES = ["n_chars", "transitions", "case_changes", "distinct_share", "digit_share", "dictionary_share",
-            "path_marks", "credential_near", "neutral_near", "assigned"]
+            "path_marks", "credential_near", "neutral_near", "assigned", "password_name", "quoted", "placeholder"]
 
 
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row for every candidate: the key columns of ``docs``, ``value``, and the words
-    ``before`` and ``after`` it.  Texts that are null or have none give no row."""
+    """One row for every candidate: the key columns of ``docs``, ``value``, the words
+    ``before`` and ``after`` it, and for one known by its assignment alone the ``name`` that it
+    is assigned to, with sign and quote.  Texts that are null or have none give no row."""
+    return find_unbroken(docs, text).unionByName(find_assigned(docs, text))
+
+
+def find_assigned(docs: DataFrame, text: str) -> DataFrame:
+    """The candidates that are assigned to a credential name and aren't long unbroken strings."""
+    keys, whole = [F.col(f"`{c}`") for c in docs.columns if c != text], F.col(f"`{text}`")
+    part = lambda i: F.regexp_extract_all(whole, F.lit(ASSIGNED), F.lit(i))
+    rows = docs.filter(whole.rlike(ASSIGNED)).select(
+        *keys, part(1).alias("names"), part(2).alias("values"),
+        F.transform(F.split(whole, ASSIGNED), lambda t: F.split(t, "[\\x20\\x09-\\x0D]+")).alias("between"))
+    last = lambda words: F.array_join(F.slice(words, F.greatest(F.size(words) - 3, F.lit(1)), 4), " ")
+    found = rows.select(*keys, F.explode(F.transform("values", lambda value, i: F.struct(
+        value.alias("value"), F.concat(last(F.get("between", i)), F.get("names", i)).alias("before"),
+        F.array_join(F.slice(F.get("between", i + 1), 1, 3), " ").alias("after"), F.get("names", i).alias("name")))).alias("found"))
+    unbroken = F.col("found.value").rlike(f"^{CANDIDATE}$") & F.col("found.value").rlike("[0-9]")
+    return found.filter(~unbroken).select(*keys, "found.*")
+
+
+def find_unbroken(docs: DataFrame, text: str) -> DataFrame:
+    """The candidates that are long unbroken strings with digits."""
     words = F.split(F.col(f"`{text}`"), "[\\x20\\x09-\\x0D]+")
     likely = F.filter(F.sequence(F.lit(1), F.size("words")), lambda i: (F.length(F.get("words", i - 1)) >= 16)
                       & F.get("words", i - 1).rlike("[0-9]"))
@@ -43,7 +75,7 @@ def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
     found = near.select("*", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("value"))
     inner = F.expr("substring_index(word, value, 1)")
     return found.filter(F.col("value").rlike("[0-9]")).select(
-        *keys, "value", F.concat_ws(" ", "before", inner).alias("before"), "after")
+        *keys, "value", F.concat_ws(" ", "before", inner).alias("before"), "after", F.lit("").alias("name"))
 
 
 def common_words(docs: DataFrame, text: str = "text", n: int = 400) -> list[str]:
@@ -70,7 +102,10 @@ def with_features(found: DataFrame, dictionary: list[str], path: Column | None =
         "path_marks": count("[/@.:]") + number(path.rlike("(?i)(test|example|sample|fixture|docs?/)")),
         "credential_near": number(F.col("before").rlike(CREDENTIAL_NAMES)),
         "neutral_near": number(F.concat_ws(" ", "before", "after").rlike(NEUTRAL_NAMES)),
-        "assigned": number(F.col("before").rlike("[=:]\\s*[\"']?$"))})
+        "assigned": number(F.col("before").rlike("[=:]\\s*[\"']?$") | (F.col("name") != "")),
+        "password_name": number(F.col("before").rlike(PASSWORD_NAMES)),
+        "quoted": number(F.col("before").rlike("[\"']$")),
+        "placeholder": number(value.rlike(PLACEHOLDER) | (~F.col("before").rlike("[\"']$") & value.rlike("^[A-Za-z_][\\w.]*[(\\[]")))})
 
 
 def label_findings(found: DataFrame) -> DataFrame:
@@ -78,7 +113,10 @@ def label_findings(found: DataFrame) -> DataFrame:
     named = (F.col("credential_near") == 1) & (F.col("neutral_near") == 0) & (F.col("assigned") == 1)
     plain = (F.col("digit_share") == 1) | F.col("value").rlike("^[^@]+@[^@]+[.][a-z]+|://|^[0-9.:-]+$") \
         | (F.col("dictionary_share") > 0.6) | ((F.col("neutral_near") == 1) & (F.col("credential_near") == 0))
-    return found.withColumn("label", F.when(plain, 0.0).when(named & (F.col("transitions") > 0), 1.0))
+    mixed = (F.col("transitions") > 0) | F.col("value").rlike("[A-Za-z].*[!#$%^&*+?~]|[!#$%^&*+?~].*[A-Za-z]")
+    password = (F.col("password_name") == 1) & ((F.col("quoted") == 1) | F.col("value").rlike("[0-9]"))
+    return found.withColumn("label", F.when(F.col("placeholder") == 1, 0.0).when(password, 1.0).when(plain, 0.0)
+                            .when(named & mixed, 1.0))
 
 
 def train(findings: DataFrame, n_trees: int = 20, max_rows: int = 50_000):
@@ -116,12 +154,17 @@ def scan(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFr
 def redact(docs: DataFrame, text: str = "text", threshold: float = 0.5, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every credential replaced by ``mask``; nothing else changes.
 
-    Only distinct texts with a credential take part in the join, so that repeated rows,
-    ids that occur twice and null texts keep their rows."""
+    A credential is masked wherever it stands in its text; one that could be a common word or
+    number, only where it is assigned.  Only distinct texts with a credential take part in the
+    join, so that repeated rows, ids that occur twice and null texts keep their rows."""
     key = F.xxhash64(F.col(f"`{text}`"))
     found = scan(docs.select(key.alias("_text"), F.col(f"`{text}`").alias("text"))).filter(F.col("probability") >= threshold)
-    found = materialize(found.groupBy("_text").agg(F.array_sort(F.collect_set("value")).alias("_values")), "secrets")
-    clean = F.aggregate("_values", F.col(f"`{text}`"), lambda t, v: F.replace(t, v, F.lit(mask)))
+    rare = (F.length("value") >= 8) & F.col("value").rlike("[0-9]") & F.col("value").rlike("\\p{L}")
+    name = F.when(rare, "").otherwise(F.col("name"))
+    # Longest first, as one value can be part of another.
+    change = F.struct((-F.length("value")).alias("order"), F.concat(name, "value").alias("old"), F.concat(name, F.lit(mask)).alias("new"))
+    found = materialize(found.groupBy("_text").agg(F.array_sort(F.collect_set(change)).alias("_values")), "secrets")
+    clean = F.aggregate("_values", F.col(f"`{text}`"), lambda t, v: F.replace(t, v["old"], v["new"]))
     marked = docs.withColumn("_key", key).join(found, F.col("_key") == F.col("_text"), "left")
     return marked.select(*(F.coalesce(clean, F.col(f"`{c}`")).alias(c) if c == text else F.col(f"`{c}`")
                            for c in docs.columns))

@@ -145,6 +145,21 @@ def test_secrets_are_masked_and_the_rest_stays(spark):
     assert all(got[i] == t for i, t in docs if i >= 100 or i % 2 == 0)
 
 
+def test_short_and_broken_values_of_credential_names_are_masked(spark):
+    # Made-up credentials and look-alikes.
+    r = random.Random(4)
+    code = lambda: "".join(r.choice("0123456789abcdef") for _ in range(40))
+    docs = [(i, f'token = "{code()}"' if i % 2 else f"see commit {code()} of today") for i in range(60)]
+    masked = {100: ('password = "{}" # the hunter', "hunter2!"), 101: ("DB_PASSWORD={};host=a", "ab$cd!ef$gh"),
+              102: ('{{"pwd": "{}", "n": 1}}', "correct horse, battery"), 103: ("<password>{}</password>", "x9$"),
+              104: ('api_key: "{}" and so on', "Qw!erTyuIopAs$dfGhjk")}
+    kept = [(200, "token = None"), (201, "password = get_password(user)"), (202, "Author: Smith"), (203, "max_tokens = 4096")]
+    docs += [(i, t.format(v)) for i, (t, v) in masked.items()] + kept
+    got = {g.doc_id: g.text for g in secret_scan.redact(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert {i: got[i] for i in masked} == {i: t.format("[secret]") for i, (t, _) in masked.items()}
+    assert [(i, got[i]) for i, _ in kept] == kept
+
+
 def test_url_verdicts_and_propagated_trust(spark):
     pages = [(1, "http://A.good.org/x"), (2, "https://friend.com/y?z"), (3, "http://bad.net/"), (4, "http://fan.com"),
              (5, None), (6, "no address"), (7, "http://lone.com/#a")]
