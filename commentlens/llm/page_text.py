@@ -45,6 +45,9 @@ NO_CONTENT_NAMES = re.compile(
     r"breadcrumbs?|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|"
     r"comments?|disqus|respond|pagination|complementary|contentinfo)(?:$|[\s_-])", re.I)
 
+# An article within a part named like that which is itself a reader's comment.
+COMMENT_NAMES = re.compile(r"(?:^|\s)comment(?:$|[\s_-])", re.I)
+
 
 def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
     """Text of a page in order, without what the markup itself marks as no content, and
@@ -52,9 +55,10 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
 
     Each piece of text comes with the hashes of the subtrees that it lies in.  Nothing within
     ``article`` or ``main`` is hashed, as a copied article is no template; nor is an element
-    around the article."""
+    around the article.  ``article`` and ``main`` are content even where an element around them
+    is named like another part (``has-sidebar``), unless its tag says so."""
     pieces: list[list] = []     # text, elements around it
-    stack: list[list] = []      # tag, start, no content, holds or lies in the article, hash
+    stack: list[list] = []      # tag, start, no content, holds or lies in the article, hash, no content by tag
     found: set[int] = set()
     at = 0
 
@@ -94,9 +98,11 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
             for element in stack:
                 element[3] = True
         names = " ".join("".join(x) for x in NAMES.findall(m["rest"])) if "=" in m["rest"] else ""
-        none = bool(stack and stack[-1][2]) or tag in NO_CONTENT or (tag == "header" and not within) or (
+        by_tag = bool(stack and stack[-1][5]) or tag in NO_CONTENT or (tag == "header" and not within)
+        inherited = bool(stack and stack[-1][2]) and (tag not in CONTENT or bool(COMMENT_NAMES.search(names)))
+        none = by_tag or inherited or (
             tag not in CONTENT and tag not in ("html", "body") and bool(NO_CONTENT_NAMES.search(names)))
-        stack.append([tag, m.start(), none, within, None])
+        stack.append([tag, m.start(), none, within, None, by_tag])
     write(html[at:])
     close(0, len(html))
     out: list[tuple[str, list[int]]] = []

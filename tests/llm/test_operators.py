@@ -182,6 +182,15 @@ def test_page_text_without_the_site_template(spark):
     assert got[2] == "Text & more 2 next line 2" and got[6] == "Our site ab c" and got[7] == got[8] == ""
 
 
+def test_articles_within_wrappers_named_like_other_parts():
+    text = lambda html: " ".join("".join(t for t, _ in page_text.read_page(html)[0]).split())
+    for name in ("page has-sidebar", "no-sidebar", "comments-open"):
+        assert text(f'<div class="{name}">menu<article><p>All of it</p><div class="share">x</div></article></div>') == "All of it"
+        assert text(f'<div id="{name}"><div><main>All of it</main></div></div>') == "All of it"
+    assert text('<main>a</main><div id="comments"><article class="comment-body">b</article></div>') == "a"
+    assert text("<aside><article>b</article></aside><p>a") == "a"
+
+
 def test_edited_counts_equal_a_full_count(spark):
     # A made-up vocabulary: all bytes and a few merges.
     tokens = [bytes([i]) for i in range(256)] + [b"ab", b" a", b"abc", b"  "]
