@@ -48,6 +48,9 @@ NO_CONTENT_NAMES = re.compile(
 # An article within a part named like that which is itself a reader's comment.
 COMMENT_NAMES = re.compile(r"(?:^|\s)comment(?:$|[\s_-])", re.I)
 
+# Stands for a page itself among the hashes of its subtrees.
+WHOLE_PAGE = 0
+
 
 def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
     """Text of a page in order, without what the markup itself marks as no content, and
@@ -115,27 +118,39 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
     return out, found
 
 
-def site_templates(pages: DataFrame, min_pages: int) -> tuple[DataFrame, DataFrame]:
+def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> tuple[DataFrame, DataFrame]:
     """(page, host, subtree) of all subtrees outside the articles of ``pages`` (page, host, html),
-    and those (host, subtree) that ``min_pages`` or more pages of a host have."""
+    and those (host, subtree) that many pages of a host have: ``min_pages`` or more, and
+    ``min_share`` of its pages or more.  Pages with the same text count as one, as an article
+    can be stored under several addresses."""
     def read(batches):
         for batch in batches:
-            found = [sorted(read_page(html or "")[1]) for html in batch.column(2).to_pylist()]
+            found, contents = [], []
+            for html in batch.column(2).to_pylist():
+                pieces, subtrees = read_page(html or "")
+                found.append([WHOLE_PAGE, *sorted(subtrees - {WHOLE_PAGE})])
+                contents.append(xxhash.xxh64_intdigest(" ".join("".join(text for text, _ in pieces).split())) - (1 << 63))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["page", "host", "subtrees"])
+                [batch.column(0), batch.column(1), pa.array(contents, pa.int64()), pa.array(found, pa.list_(pa.int64()))],
+                ["page", "host", "content", "subtrees"])
 
-    rows = pages.mapInArrow(read, "page long, host string, subtrees array<long>")
-    rows = materialize(rows.dropDuplicates(["page"]).select("page", "host", F.explode("subtrees").alias("subtree")), "subtrees")
-    counts = rows.groupBy("host", "subtree").agg(F.count("*").alias("n_pages"))
-    return rows, counts.filter(F.col("n_pages") >= min_pages)
+    rows = pages.mapInArrow(read, "page long, host string, content long, subtrees array<long>")
+    rows = materialize(rows.dropDuplicates(["page"]).select("page", "host", "content", F.explode("subtrees").alias("subtree")),
+                       "subtrees")
+    counts = rows.groupBy("host", "subtree").agg(F.countDistinct("content").alias("n_pages"))
+    counts = materialize(counts.filter((F.col("n_pages") >= min_pages) | (F.col("subtree") == WHOLE_PAGE)), "subtree-counts")
+    hosts = counts.filter(F.col("subtree") == WHOLE_PAGE).select("host", F.col("n_pages").alias("n_all"))
+    templates = counts.filter(F.col("subtree") != WHOLE_PAGE).join(hosts, "host").filter(
+        F.col("n_pages") >= F.col("n_all") * min_share)
+    return rows, templates.select("host", "subtree")
 
 
 def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", min_pages: int = 5,
-                      keep: list[str] | None = None) -> DataFrame:
+                      min_share: float = 0.05, keep: list[str] | None = None) -> DataFrame:
     """``pages`` with ``main_text``: the article as one line, blocks joined by a space.
 
-    A subtree outside the article that ``min_pages`` or more different pages of a host have
-    is deleted, as are menus, footers, forms and the like on any page.  Null and empty pages
+    A subtree outside the article that ``min_pages`` or more pages of a host with different
+    texts have, and ``min_share`` of them or more, is deleted, as are menus, footers, forms and the like on any page.  Null and empty pages
     give an empty text; pages without a host are counted together.  Repeated rows count as
     one page and all get its text.
     """
@@ -143,7 +158,7 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html", mi
     rows = pages.select(F.struct(F.lit(None).alias("_"), *(F.col(f"`{c}`") for c in own)).alias("row"),
                         F.xxhash64(F.col(f"`{url}`"), F.col(f"`{html}`")).alias("page"),
                         host_of(F.col(f"`{url}`")).alias("host"), F.col(f"`{html}`").alias("html"))
-    subtrees, templates = site_templates(rows.select("page", "host", "html"), min_pages)
+    subtrees, templates = site_templates(rows.select("page", "host", "html"), min_pages, min_share)
     deleted = subtrees.join(templates, ["host", "subtree"], "left_semi").groupBy("page").agg(
         F.collect_set("subtree").alias("deleted"))
 

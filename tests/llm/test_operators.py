@@ -191,6 +191,17 @@ def test_articles_within_wrappers_named_like_other_parts():
     assert text("<aside><article>b</article></aside><p>a") == "a"
 
 
+def test_copies_and_quotes_are_no_site_template(spark):
+    page = lambda i: f"<div>Our site</div><p>Text {i}</p>" + "<p>Quoted</p>" * (i < 6)
+    pages = [(i, f"http://a.com/{i}", page(i)) for i in range(150)]
+    # One article under several addresses, which its markup repeats.
+    pages += [(200 + i, f"http://b.com/?from={i}", f"<a href='?from={i}'>Here</a><p>One article</p>") for i in range(8)]
+    got = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    got = {g.page_id: g.main_text for g in got}
+    assert got[3] == "Text 3 Quoted" and got[100] == "Text 100"
+    assert all(got[200 + i] == "Here One article" for i in range(8))
+
+
 def test_edited_counts_equal_a_full_count(spark):
     # A made-up vocabulary: all bytes and a few merges.
     tokens = [bytes([i]) for i in range(256)] + [b"ab", b" a", b"abc", b"  "]
