@@ -1,6 +1,6 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Subtrees of the markup outside the article are hashed and counted for each host.  One
+Subtrees of the markup outside the innermost article are hashed and counted for each host.  One
 that recurs on many of its pages is part of the site's template and is deleted.  What
 HTML itself marks as no content (menus, footers, forms, scripts, ...) goes everywhere, so
 that hosts with few pages come out clean too.
@@ -57,20 +57,23 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
     the hashes of all subtrees outside the article.
 
     Each piece of text comes with the hashes of the subtrees that it lies in.  Nothing within
-    ``article`` or ``main`` is hashed, as a copied article is no template; nor is an element
-    around the article.  ``article`` and ``main`` are content even where an element around them
+    the innermost ``article`` is hashed, as a copied article is no template; nor is an element
+    around an ``article`` or ``main``.  These two are content even where an element around them
     is named like another part (``has-sidebar``), unless its tag says so."""
     pieces: list[list] = []     # text, elements around it
-    stack: list[list] = []      # tag, start, no content, holds or lies in the article, hash, no content by tag
-    found: set[int] = set()
+    # Tag, start, no content, is or holds an article or main, hash, no content by tag, length of ``closed``.
+    stack: list[list] = []
+    closed: list[tuple[list, int]] = []     # elements to hash, with their ends
+    last_article = -1           # start of the article that began last
     at = 0
 
     def close(depth: int, end: int) -> None:
         while len(stack) > depth:
             element = stack.pop()
-            if not element[3] and element[0] not in INLINE and element[0] not in ("html", "body"):
-                element[4] = xxhash.xxh64_intdigest(html[element[1]:end]) - (1 << 63)
-                found.add(element[4])
+            if element[0] == "article" and element[1] == last_article:
+                del closed[element[6]:]
+            elif not element[3] and element[0] not in INLINE and element[0] not in ("html", "body"):
+                closed.append((element, end))
 
     def write(text: str) -> None:
         if text and not (stack and stack[-1][2]):
@@ -105,9 +108,13 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
         inherited = bool(stack and stack[-1][2]) and (tag not in CONTENT or bool(COMMENT_NAMES.search(names)))
         none = by_tag or inherited or (
             tag not in CONTENT and tag not in ("html", "body") and bool(NO_CONTENT_NAMES.search(names)))
-        stack.append([tag, m.start(), none, within, None, by_tag])
+        if tag == "article":
+            last_article = m.start()
+        stack.append([tag, m.start(), none, tag in CONTENT, None, by_tag, len(closed)])
     write(html[at:])
     close(0, len(html))
+    for element, end in closed:
+        element[4] = xxhash.xxh64_intdigest(html[element[1]:end]) - (1 << 63)
     out: list[tuple[str, list[int]]] = []
     for text, around in pieces:
         subtrees = [e[4] for e in around if e[4] is not None]
@@ -115,7 +122,7 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
             out[-1] = (out[-1][0] + text, subtrees)
         else:
             out.append((text, subtrees))
-    return out, found
+    return out, {element[4] for element, _ in closed}
 
 
 def site_templates(pages: DataFrame, min_pages: int, min_share: float) -> tuple[DataFrame, DataFrame]:

@@ -202,6 +202,17 @@ def test_copies_and_quotes_are_no_site_template(spark):
     assert all(got[200 + i] == "Here One article" for i in range(8))
 
 
+def test_what_a_site_repeats_inside_main_is_deleted(spark):
+    box = "<div class='bio'><p>Written by A</p></div>"
+    page = lambda i: f"<main><div>Read this first</div><article><h1>Title {i}</h1><p>Copied</p></article>{box}</main>"
+    pages = [(i, f"http://a.com/{i}", page(i)) for i in range(8)]
+    pages += [(20 + i, f"http://b.com/{i}", f"<main><p>Text {i}</p>{box}</main>") for i in range(8)]
+    pages += [(40 + i, f"http://c.com/{i}", f"<article><p>Text {i}</p>{box}<article>Reply</article></article>") for i in range(8)]
+    got = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    got = {g.page_id: g.main_text for g in got}
+    assert all(got[i] == f"Title {i} Copied" and got[20 + i] == f"Text {i}" and got[40 + i] == f"Text {i} Reply" for i in range(8))
+
+
 def test_edited_counts_equal_a_full_count(spark):
     # A made-up vocabulary: all bytes and a few merges.
     tokens = [bytes([i]) for i in range(256)] + [b"ab", b" a", b"abc", b"  "]
