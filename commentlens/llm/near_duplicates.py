@@ -275,8 +275,11 @@ def set_components(docs: DataFrame, text: str = "text") -> DataFrame:
     known = first.select(F.col("b").alias("node"), F.col("a").alias("leader"), "distance").union(
         first.select("a", "a", F.lit(0.0)).distinct())
     known = known.groupBy("node").agg(F.min_by(F.struct("leader", "distance"), F.struct("distance", "leader")).alias("near"))
-    sets = materialize(known.join(groups, "node", "left").select(
-        F.col("node").alias("set_key"), F.coalesce("component", "node").alias("component"), "near.*"), "placed-sets")
+    # A set that leads all its groups but that no other chose was in no pair yet: it leads itself.
+    sets = keys.withColumnRenamed("set_key", "node").join(known, "node", "left").join(groups, "node", "left")
+    sets = materialize(sets.select(
+        F.col("node").alias("set_key"), F.coalesce("component", "node").alias("component"),
+        F.coalesce("near.leader", "node").alias("leader"), F.coalesce("near.distance", F.lit(0.0)).alias("distance")), "placed-sets")
 
     placed = shared.select("signature", "set_key").join(sets.select("set_key", "component"), "set_key")
     mixed = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")

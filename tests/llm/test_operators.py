@@ -70,6 +70,18 @@ def test_near_duplicates_match_brute_force(spark, rows):
     assert {(g.doc_id, g.n_shingles, g.component_id) for g in got} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+def test_a_leader_that_no_set_chose_is_compared(spark, monkeypatch):
+    base = [f"word{i}" for i in range(100)]
+    docs = spark.createDataFrame([(i, " ".join(base + [f"end{i}"])) for i in range(6)], "doc_id int, text string")
+    key = {r.doc_id: r.set_key for r in near_duplicates.with_set_keys(docs, "text", ["doc_id"]).collect()}
+    # Text 0 shares a group with each of 1 to 4, which share two each with text 5 and so choose that.
+    groups = [(i, (0, i)) for i in range(1, 5)] + [(10 * i + k, (5, i)) for i in range(1, 5) for k in range(2)]
+    shared = spark.createDataFrame([(s, key[d], 2) for s, pair in groups for d in pair], "signature long, set_key long, n_sets long")
+    monkeypatch.setattr(near_duplicates, "_signature_groups", lambda *_: shared)
+    found = near_duplicates.set_components(docs).collect()
+    assert {r.node for r in found} == set(key.values()) and len({r.component for r in found}) == 1
+
+
 def test_sketches_agree_as_often_as_the_sets():
     r = np.random.default_rng(0)
     union = r.integers(0, 1 << 64, 400, dtype=np.uint64)
