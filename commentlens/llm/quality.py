@@ -71,11 +71,9 @@ def repeated_words(words: str) -> Column:
 
 
 def common_words(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
-    """``of`` (a language) and ``common``, its most frequent words of up to five letters.
-
-    The limit on length keeps the counts small; the commonest words of a language are short."""
+    """``of`` (a language) and ``common``, its most frequent words."""
     words = docs.select(F.col(lang).alias("of"), F.explode(words_of(F.col(text))).alias("w"))
-    counts = words.filter(F.length("w") <= 5).groupBy("of", "w").count()
+    counts = words.groupBy("of", "w").count()
     place = F.row_number().over(Window.partitionBy("of").orderBy(F.desc("count"), "w"))
     top = counts.withColumn("place", place).filter(F.col("place") <= COMMON_WORDS)
     return top.groupBy("of").agg(F.sort_array(F.collect_list("w")).alias("common"))

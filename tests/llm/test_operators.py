@@ -124,6 +124,11 @@ def test_mix_keeps_to_its_targets(spark, rows):
     assert sorted((str(g.doc_id), g.taken) for g in again) == sorted((str(g.doc_id), g.taken) for g in got)
 
 
+def test_common_words_of_any_length(spark):
+    docs = spark.createDataFrame([("international " * 5 + "a b c", "en")], "text string, lang string")
+    assert "international" in quality.common_words(docs).first().common
+
+
 def test_quality_counts(spark):
     line = "one two three four five six seven\n"
     got = quality.judge(spark.createDataFrame(
