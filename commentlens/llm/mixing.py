@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from commentlens.session import materialize
 from commentlens.sources.tables import read_table
 
-KEY_BINS = 4096
+# Ranges of keys for each power of e, so that weights of any size spread over many ranges.
+KEY_BINS = 1024
 WORD = "[^\\x20\\x09-\\x0D]+"
 
 
@@ -59,7 +60,8 @@ def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", doc
     """``docs`` with ``source_size``, ``target`` (words its source is to give) and ``taken``
     (words the mix takes of the document, repeats counted).
 
-    ``quality`` holds weights of 1 or more; null counts as 1.  A document without words is
+    ``quality`` holds weights of any scale; null counts as 1, and documents of weight 0 or less
+    come after all others.  A document without words is
     never taken.  Documents of a null source form one source.  Repeated rows are separate
     documents, and equal keys are ordered by the whole row, so that reruns agree.  The
     input is written once; all later steps move sums by source and key range only, so a
@@ -67,13 +69,13 @@ def mix_sources(docs: DataFrame, size: str = "size", source: str = "source", doc
     """
     own = docs.columns
     drawn = F.pmod(F.xxhash64(F.col(f"`{doc_id}`").cast("string"), F.lit(seed)), F.lit(1 << 52))
-    weight = F.greatest(F.coalesce(F.col(f"`{quality}`"), F.lit(1.0)), F.lit(1.0))
+    weight = F.greatest(F.coalesce(F.col(f"`{quality}`"), F.lit(1.0)), F.lit(1e-200))
     rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in own)).alias("doc"), F.col(f"`{source}`").alias("source"),
                        F.coalesce(F.col(f"`{size}`"), F.lit(0)).cast("long").alias("size"),
                        (-F.log((drawn + 0.5) / float(1 << 52)) / weight).alias("key"),
                        F.xxhash64(*(F.col(f"`{c}`") for c in own)).alias("tie"),
                        F.monotonically_increasing_id().alias("row"))
-    rows = rows.withColumn("bin", F.floor((1 - F.exp(-F.col("key"))) * KEY_BINS))
+    rows = rows.withColumn("bin", F.floor(F.log("key") * KEY_BINS))
     rows = materialize(rows, "mix")
     place = F.struct("key", "tie", "row")
 

@@ -124,6 +124,15 @@ def test_mix_keeps_to_its_targets(spark, rows):
     assert sorted((str(g.doc_id), g.taken) for g in again) == sorted((str(g.doc_id), g.taken) for g in got)
 
 
+def test_mix_prefers_quality_on_any_scale(spark):
+    docs = [(i, "ab"[i % 2], 10, [0.9, 0.9, 0.009, 0.009][i % 4]) for i in range(800)]
+    docs = spark.createDataFrame(docs, "doc_id long, source string, size long, quality double")
+    taken = lambda rows: {g.doc_id for g in mixing.mix_sources(rows, weights=(1, 3)).collect() if g.taken and g.source == "a"}
+    got = taken(docs)
+    assert len(got) == 200 and sum(i % 4 == 0 for i in got) > 180
+    assert taken(docs.withColumn("quality", F.col("quality") * 1024)) == got
+
+
 def test_common_words_of_any_length(spark):
     docs = spark.createDataFrame([("international " * 5 + "a b c", "en")], "text string, lang string")
     assert "international" in quality.common_words(docs).first().common
