@@ -30,8 +30,8 @@ from commentlens.sources.tables import read_table
 LONGEST = 4
 NO_LANGUAGE = "und"
 FILTER_BITS = 1 << 24
-AUTOMATON_WORDS = 2_000_000
-RANGE_WORDS = 500_000
+AUTOMATON_WORDS = 700_000
+RANGE_WORDS = 250_000
 
 # Bytes that end a piece of text, and those that belong to words.
 ENDS = np.zeros(256, bool)
@@ -226,8 +226,8 @@ def count_phrases(texts: DataFrame, words: DataFrame, least: int) -> DataFrame:
     def unite(batches):
         held, of = [], None
         for batch in batches:
-            ranges, *columns = (c.to_pylist() for c in batch.columns)
-            for now, *row in zip(ranges, *columns):
+            for i in range(batch.num_rows):
+                now, *row = (column[i].as_py() for column in batch.columns)
                 if now != of and held:
                     yield from summed(held)
                     held = []
