@@ -31,7 +31,8 @@ from commentlens.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space in pieces
 APART = "\n"
-MAX_KNOWN = 400_000
+MAX_KNOWN = 300_000
+ROWS_AT_ONCE = 500
 TOGETHER = 32  # characters of the longest words that are encoded many at once
 NEVER = np.iinfo(np.int32).max
 IDS, DECODED = StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())
@@ -260,19 +261,25 @@ def vocabulary(model: bytes) -> PieceVocabulary:
     return PieceVocabulary(model)
 
 
-def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: list[str] | None = None) -> DataFrame:
-    """``docs`` with ``ids``, the pieces of each whole text.
+def encode_texts(docs: DataFrame, model: bytes, text: str = "text", keep: list[str] | None = None,
+                 with_decoded: bool = False) -> DataFrame:
+    """``docs`` with ``ids``, the pieces of each whole text, and (if asked for) ``decoded``, their text.
 
     ``model`` is the content of a model file whose vocabulary was built by merging pairs and
-    whose texts are not normalised.  Null and empty texts have no ids; a column named ``ids``
-    is replaced.  Repeated rows each keep their own.
+    whose texts are not normalised.  Null and empty texts have no ids; columns named like
+    the new ones are replaced.  Repeated rows each keep their own.
     """
-    return add_columns(docs, text, [IDS], lambda texts: [vocabulary(model).encode(texts)], keep)
+    def encode(texts: pa.Array) -> list[pa.Array]:
+        ids = vocabulary(model).encode(texts)
+        return [ids, vocabulary(model).decode(ids)] if with_decoded else [ids]
+
+    return add_columns(docs, text, [IDS, DECODED] if with_decoded else [IDS], encode, keep, most_rows=ROWS_AT_ONCE)
 
 
 def decode_ids(docs: DataFrame, model: bytes, ids: str = "ids", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``decoded``, the text of each list of ids; null and empty lists give an empty text."""
-    return add_columns(docs, ids, [DECODED], lambda lists: [vocabulary(model).decode(lists)], keep)
+    return add_columns(docs, ids, [DECODED], lambda lists: [vocabulary(model).decode(lists)], keep,
+                       most_rows=ROWS_AT_ONCE)
 
 
 def document_pieces(spark: SparkSession, tables_dir: str, model_file: str = "piece_bpe_32k.model") -> DataFrame:
@@ -282,8 +289,8 @@ def document_pieces(spark: SparkSession, tables_dir: str, model_file: str = "pie
     """
     with open(os.path.join(os.environ.get("TOKENIZER_DIR", ""), model_file), "rb") as file:
         model = file.read()
-    docs = encode_texts(read_table(spark, tables_dir, "documents"), model, keep=["doc_id"])
-    return decode_ids(docs, model).select(
+    docs = encode_texts(read_table(spark, tables_dir, "documents"), model, keep=["doc_id"], with_decoded=True)
+    return docs.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

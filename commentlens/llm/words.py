@@ -157,13 +157,20 @@ def window_rows(first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.arange(len(rows)) - before[rows] + first[:-1][rows], rows
 
 
+def _parts(batch: pa.RecordBatch, most_rows: int | None) -> Iterator[pa.RecordBatch]:
+    step = most_rows or max(batch.num_rows, 1)
+    for start in range(0, max(batch.num_rows, 1), step):
+        yield batch.slice(start, step)
+
+
 def add_columns(df: DataFrame, text: str, fields: list[StructField],
                 compute: Callable[..., list[pa.Array]], keep: list[str] | None = None,
-                also: tuple[str, ...] = ()) -> DataFrame:
+                also: tuple[str, ...] = (), most_rows: int | None = None) -> DataFrame:
     """``df`` with columns computed from its texts, batch by batch and row by row.
 
     ``keep`` names the columns to hand on (all by default), ``also`` further columns that
     the computation takes.  A new column takes the place of one of the same name.
+    ``most_rows`` are computed at once (a whole Arrow batch by default).
     """
     new = {f.name.lower() for f in fields}
     kept = [f for f in df.schema if f.name.lower() not in new and (keep is None or f.name in keep)]
@@ -171,7 +178,7 @@ def add_columns(df: DataFrame, text: str, fields: list[StructField],
     names = [f.name for f in kept]
 
     def run(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in _parts(whole, most_rows)):
             arrays = [batch.column(n) for n in names] + compute(*(batch.column(n) for n in (text, *also)))
             yield pa.RecordBatch.from_arrays(arrays, [*names, *(f.name for f in fields)])
 

@@ -23,11 +23,12 @@ def test_ids_and_texts_equal_the_library(spark, model):
     texts = ["".join(r.choice(PARTS) for _ in range(r.randint(0, 30))) for _ in range(1500)]
     texts += [None, "", " ", "x" * 5000, " " * 3000, "ab" * 4000, texts[0], texts[0]]
     docs = spark.createDataFrame([(i, t, "own") for i, t in enumerate(texts)], "doc_id int, text string, ids string")
-    got = piece_encoding.decode_ids(piece_encoding.encode_texts(docs, model), model).orderBy("doc_id").collect()
+    encoded = piece_encoding.encode_texts(docs, model, with_decoded=True).withColumnRenamed("decoded", "at_once")
+    got = piece_encoding.decode_ids(encoded, model).orderBy("doc_id").collect()
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
     want = library.encode([t or "" for t in texts])
     assert [row.ids for row in got] == want
-    assert [row.decoded for row in got] == [library.decode(ids) for ids in want]
+    assert [row.decoded for row in got] == [row.at_once for row in got] == [library.decode(ids) for ids in want]
 
 
 def test_ids_of_broken_characters_and_null_lists_decode(spark, model):
