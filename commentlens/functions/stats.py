@@ -80,6 +80,55 @@ def exact_auc(df: DataFrame, score: str, positive: Column | str,
         F.try_divide(F.col("_c"), F.col("n_positive") * F.col("_neg")).cast("double").alias("auc"))
 
 
+def class_shares(df: DataFrame, score: str, positive: Column, by: Sequence[str] | str | None = None,
+                 bins: int | None = None) -> DataFrame:
+    """For every distinct non-null ``score`` of a group: ``share_below`` of the rows that aren't
+    ``positive`` and score lower, and ``share_above`` of the positive rows that score higher.
+
+    Ties count half.  The mean of ``share_below`` over the positive rows is the ROC area.
+    A share is null without rows of that class.
+    """
+    keys = _keys(by)
+    counts = df.filter(F.col(score).isNotNull()).groupBy(*keys, score).agg(
+        F.count_if(positive).alias("_p"), F.count_if(~positive).alias("_q"))
+    binned = with_value_bins(counts, keys, score, bins)
+    earlier = _group_window(keys).orderBy("_bin").rowsBetween(Window.unboundedPreceding, -1)
+    per_bin = binned.groupBy(*keys, "_bin").agg(F.sum("_p").alias("p"), F.sum("_q").alias("q"))
+    per_bin = per_bin.select(*keys, "_bin", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in "pq"),
+                             *(F.sum(c).over(_group_window(keys)).alias(f"_{c}_all") for c in "pq"))
+    within = Window.partitionBy(*keys, "_bin").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    lower = {c: F.col(f"_{c}_before") + F.coalesce(F.sum(f"_{c}").over(within), F.lit(0)) + F.col(f"_{c}") / 2 for c in "pq"}
+    return binned.join(per_bin, [*keys, "_bin"]).select(
+        *keys, score, F.try_divide(lower["q"], F.col("_q_all")).alias("share_below"),
+        (1 - F.try_divide(lower["p"], F.col("_p_all"))).alias("share_above"))
+
+
+def compare_auc(df: DataFrame, score: str, other: str, positive: Column, by: Sequence[str]) -> DataFrame:
+    """ROC areas of two scores of the same rows, and their difference with a 95% interval (DeLong).
+
+    Rows are paired: what counts is how much each row's share of rightly ordered pairs differs
+    between the scores.  Returns by..., n_positive, n_negative, auc, auc_other, difference (other
+    minus score), lower and upper; what one class alone can't give is null.
+    """
+    keys = _keys(by)
+    rows = materialize(df.filter(F.col(score).isNotNull() & F.col(other).isNotNull()).select(
+        *keys, score, other, positive.alias("_positive")), "scored-rows")
+    for name, out in ((score, "_a"), (other, "_b")):
+        shares = class_shares(rows, name, F.col("_positive"), keys)
+        rows = rows.join(shares, [*keys, name]).withColumn(
+            out, F.when(F.col("_positive"), F.col("share_below")).otherwise(F.col("share_above"))).drop("share_below", "share_above")
+    of = lambda is_positive, c: F.when(F.col("_positive") == is_positive, c)
+    gap = F.col("_b") - F.col("_a")
+    found = rows.groupBy(*keys).agg(
+        F.count_if("_positive").alias("n_positive"), F.count_if(~F.col("_positive")).alias("n_negative"),
+        F.avg(of(True, F.col("_a"))).alias("auc"), F.avg(of(True, F.col("_b"))).alias("auc_other"),
+        F.var_samp(of(True, gap)).alias("_v1"), F.var_samp(of(False, gap)).alias("_v0"))
+    half = Z_95 * F.sqrt(F.try_divide(F.col("_v1"), F.col("n_positive")) + F.try_divide(F.col("_v0"), F.col("n_negative")))
+    difference = F.col("auc_other") - F.col("auc")
+    return found.select(*keys, "n_positive", "n_negative", "auc", "auc_other", difference.alias("difference"),
+                        (difference - half).alias("lower"), (difference + half).alias("upper"))
+
+
 def value_counts(df: DataFrame, value: str, by: Sequence[str] | str | None = None,
                  bins: int | None = None) -> DataFrame:
     """Distinct non-null, non-NaN values per group with their multiplicity ``_cnt`` and

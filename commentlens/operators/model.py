@@ -4,9 +4,9 @@ The fitted model is one MLlib ``PipelineModel``:
 
     LemmaChain -> HashingTF(2048) -> IDFModel -> StringIndexerModel -> LogisticRegressionModel
 
-``LemmaChain`` is a Python transformer whose parameters (alphabet, stop list,
-lexicon location) are saved with the pipeline, so scoring always
-runs the same text settings as training.  Training starts from the prepared
+``LemmaChain`` is a Python transformer whose settings (alphabet, stop list and the lexicon
+itself) are saved inside the model's folder.  A copy of that folder is all that scoring
+needs, and scoring always runs the same text settings as training.  Training starts from the prepared
 corpus (lemmas already computed and stored), so the fits never redo text work.
 
 Labels are numbered by StringIndexer (falling frequency, ties as text), so the
@@ -15,6 +15,7 @@ negative class is looked up by its label ``0``, never assumed to be index 1.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark import keyword_only
@@ -24,7 +25,7 @@ from pyspark.ml.feature import IDF, HashingTF, IDFModel, StringIndexer, StringIn
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,8 +43,23 @@ MAX_ITER = 10_000
 TOL = 1e-10
 
 
-class LemmaChain(Transformer, HasInputCol, HasOutputCol,
-                 DefaultParamsReadable, DefaultParamsWritable):
+class LemmaChainWriter(DefaultParamsWriter):
+    """Writes the settings, and the lexicon beside them."""
+
+    def saveImpl(self, path: str) -> None:
+        lexicon = self.instance.getOrDefault("lexiconPath")
+        super().saveImpl(path)
+        self.sparkSession.read.parquet(lexicon).write.parquet(os.path.join(path, "lexicon"))
+
+
+class LemmaChainReader(DefaultParamsReader):
+    """Reads the settings; the lexicon is the one in the same folder, wherever that lies now."""
+
+    def load(self, path: str) -> LemmaChain:
+        return super().load(path)._set(lexiconPath=os.path.join(path, "lexicon"))
+
+
+class LemmaChain(Transformer, HasInputCol, HasOutputCol, MLReadable, MLWritable):
     """Adds the lemma chain of a text column (and ``n_tokens``).
 
     Every row stays a row of its own, whatever its ids: the rows are written once with a
@@ -65,6 +81,13 @@ class LemmaChain(Transformer, HasInputCol, HasOutputCol,
         self._setDefault(inputCol="text", outputCol="lemmas", stopWords=[], alphabet=DEFAULT_ALPHABET)
         self._set(**self._input_kwargs)
 
+    def write(self) -> LemmaChainWriter:
+        return LemmaChainWriter(self)
+
+    @classmethod
+    def read(cls) -> LemmaChainReader:
+        return LemmaChainReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         lexicon = dataset.sparkSession.read.parquet(self.getOrDefault(self.lexiconPath))
         rows = materialize(dataset.withColumn("_row", F.monotonically_increasing_id()), "numbered-texts")
@@ -150,6 +173,9 @@ class NegativityModel:
                            tuple(self.idf_model.idf.toArray().tolist()), tuple(weights))
 
     def save(self, path: str) -> None:
+        """Write the model with its lexicon to a folder, replacing what is there."""
+        if os.path.join(self.chain.getOrDefault("lexiconPath"), "").startswith(os.path.join(path, "")):
+            raise ValueError(f"the model reads its lexicon from {path} and can't be saved over it")
         self.pipeline.write().overwrite().save(path)
 
     @staticmethod

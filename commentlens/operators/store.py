@@ -4,6 +4,9 @@ Texts are compared exactly (case, white space and Unicode as stored).  A load
 appends only texts the store does not hold yet, so loading the same rows again,
 loading them in pieces or re-running a load after a stop adds nothing.  Null and
 empty texts are never stored; blank ones are.  One writer at a time is assumed.
+
+A store that gets many loads is kept as a catalog table, bucketed and sorted by text.  A load is
+then dealt out to the same buckets, and the texts already stored stay where they are.
 """
 
 from __future__ import annotations
@@ -37,6 +40,40 @@ def store_unique(texts: DataFrame, path: str, col: str = "comment") -> None:
     new_texts(texts, existing, col).write.mode("append").parquet(path)
 
 
+def table_buckets(spark: SparkSession, table: str) -> int:
+    """Number of buckets of a stored catalog table."""
+    described = spark.sql(f"DESCRIBE EXTENDED {table}").filter("col_name = 'Num Buckets'").first()
+    if described is None:
+        raise ValueError(f"{table} is not bucketed")
+    return int(described.data_type)
+
+
+def missing_texts(texts: DataFrame, table: str, buckets: int, col: str = "comment") -> DataFrame:
+    """Distinct non-empty texts that the bucketed ``table`` lacks.  Only ``texts`` are shuffled."""
+    spark, c = texts.sparkSession, F.col(col)
+    fresh = texts.select(c).filter(c.isNotNull() & (c != "")).repartition(buckets, col).distinct()
+    if not spark.catalog.tableExists(table):
+        return fresh
+    return fresh.join(spark.table(table).select(col).hint("merge"), col, "left_anti")
+
+
+def store_unique_in_table(texts: DataFrame, table: str, path: str | None = None, col: str = "comment",
+                          buckets: int | None = None) -> None:
+    """Append to the catalog table ``table`` the texts it lacks.
+
+    The first load creates it at ``path`` (in the warehouse by default) with ``buckets``
+    buckets, as many as the session's shuffle partitions unless given.
+    """
+    spark = texts.sparkSession
+    if spark.catalog.tableExists(table):
+        buckets = table_buckets(spark, table)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = missing_texts(texts, table, buckets, col).write.mode("append").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.bucketBy(buckets, col).sortBy(col).saveAsTable(table)
+
+
 def load_with_ids(rows: DataFrame, path: str, id_col: str = "id") -> None:
     """Append every row with a fresh random UUID; repeated rows stay repeated.
 

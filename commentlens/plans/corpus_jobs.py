@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from commentlens.operators import corpus as C
 from commentlens.functions.text import strip_ws, with_sql_classes
 from commentlens.operators.comments import distinct_scrapes, repeat_per_row
+from commentlens.operators.near_copies import near_copy_groups
 from commentlens.plans.inputs import Inputs
 from commentlens.session import shared_dir
 from commentlens.sources.tables import append_table, table_path
@@ -172,6 +173,19 @@ def build_training_corpus(spark: SparkSession, tables_dir: str,
     return prepare_training_corpus(spark, tables_dir, path)
 
 
+def near_copy_free_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training or held-out part of every labelled text, with all near-copies on the same side.
+
+    Texts whose sets of lemmas overlap by four fifths are near-copies, and so are texts without
+    lemmas.  A whole group of them goes where its smallest id belongs.
+    """
+    path = os.path.join(shared_dir(spark, "training"), "prepared")
+    prepared = prepare_training_corpus(spark, tables_dir, path).select("corpus", "doc_id", "lemmas")
+    texts = prepared.groupBy("corpus", "doc_id").agg(F.first("lemmas").alias("lemmas"))
+    groups = near_copy_groups(texts, "lemmas", "doc_id")
+    return groups.select("corpus", "doc_id", "group_id", C.holdout_split("group_id").alias("split"))
+
+
 def corpus_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class balance per corpus and split, with 'all' totals (nine rows)."""
     rows = labelled_corpora(spark, tables_dir).withColumn("split", C.holdout_split("doc_id"))
@@ -211,12 +225,17 @@ def conflicting_corpus_labels(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def label_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training label numbering: 0.0 for the more frequent label, ties by label text."""
+    """Training label numbering: 0.0 for the more frequent label, ties by label text.
+
+    Training needs both labels; the job fails where only one is present.
+    """
     train = labelled_corpora(spark, tables_dir).filter(C.holdout_split("doc_id") == "train")
     counts = train.groupBy("label").agg(F.count(F.lit(1)).alias("n_train"))
     w = Window.orderBy(F.col("n_train").desc(), F.col("label").cast("string"))
-    return counts.select("label", F.col("n_train").cast("long"),
-                         (F.row_number().over(w) - 1).cast("double").alias("label_index"))
+    both = F.count("*").over(Window.partitionBy()) > 1
+    number = F.when(both, (F.row_number().over(w) - 1).cast("double")).otherwise(
+        F.raise_error(F.lit("the training rows have one label only")).cast("double"))
+    return counts.select("label", F.col("n_train").cast("long"), number.alias("label_index"))
 
 
 # Reference SQL (DuckDB, tables as views by name) stating what the jobs above return.

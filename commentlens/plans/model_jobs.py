@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commentlens.functions.hashing import explode_sparse, hashed_tf
-from commentlens.functions.stats import exact_auc, kernel_density
+from commentlens.functions.stats import compare_auc, exact_auc, kernel_density
 from commentlens.operators import corpus as C
 from commentlens.operators.comments import distinct_scrapes
 from commentlens.operators.model import (
@@ -27,6 +28,7 @@ from commentlens.plans.report_jobs import negativity_summary
 from commentlens.session import materialize, shared_dir
 from commentlens.sources.dumps import write_score_list
 from commentlens.sources.tables import read_table
+from commentlens.sources.textfiles import read_csv_header
 
 REG_GRID = (0.001, 0.01, 0.1, 1.0)
 
@@ -170,6 +172,41 @@ def score_comments_with_lexicon_model(spark: SparkSession, tables_dir: str) -> D
                                   "comment", os.path.join(base, "scores"))
 
 
+def score_comment_file(spark: SparkSession, csv_file: str, model_path: str, out_dir: str | None = None) -> DataFrame:
+    """Score a CSV file with the header ``comment``, given nothing but the folder of a saved model.
+
+    One record per comment of the file is written: the comment, ``n_tokens`` and ``negative_proba``.
+    """
+    model = NegativityModel.load(model_path)
+    text = model.chain.getInputCol()
+    scored = model.score_text(read_csv_header(spark, csv_file, f"`{text}` string"))
+    path = os.path.join(out_dir or shared_dir(spark, "file-scores"), "scores")
+    scored.select(F.col(text).alias("comment"), "n_tokens", "negative_proba").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def compare_scorers_on_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the trained model ranks the held-out texts better than each other scorer does.
+
+    The others are the published models, and ``batch_idf``: the trained weights with document
+    frequencies of the held-out texts themselves.
+    """
+    prepared = prepared_corpus(spark, tables_dir)
+    model = trained_model(spark, tables_dir, prepared)
+    test = prepared.filter("split = 'test'").groupBy("corpus", "doc_id").agg(
+        F.first("label").alias("label"), F.first("lemmas").alias("lemmas"))
+    scored = materialize(model.score_lemmas(test, "trained").select("label", "lemmas", "trained"), "held-out")
+    weights = Inputs(spark, tables_dir).weights
+    tags = sorted(r.model_tag for r in weights.select("model_tag").distinct().collect())
+    by_scorer = [("batch_idf", model.score_lemmas_batch_idf(scored))]
+    by_scorer += [(tag, score_lemmas(scored, load_bucket_model(weights, tag))) for tag in tags]
+    rows = reduce(DataFrame.union, [df.select(F.lit(name).alias("scorer"), "label", "negative_proba", "trained")
+                                    for name, df in by_scorer])
+    found = compare_auc(rows, "negative_proba", "trained", F.col("label") == 0, ["scorer"])
+    return found.select("scorer", F.col("n_positive").alias("n_negative"), F.col("n_negative").alias("n_positive"), "auc",
+                        F.col("auc_other").alias("auc_trained"), "difference", "lower", "upper")
+
+
 def _distinct_comment_lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Inputs(spark, tables_dir).comment_lemmas()
 

@@ -1,10 +1,14 @@
 """The classifier pipeline on small corpora built here (texts made up for the tests)."""
 
+import os
+import shutil
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from commentlens.operators.model import LemmaChain, NegativityModel, fit_negativity_model
+from commentlens.plans.model_jobs import score_comment_file
 from commentlens.operators.scoring import BucketModel, score_lemmas
 
 GOOD = ["хороший фильм", "отличный актёр", "хороший хороший сюжет", "прекрасный вечер"]
@@ -92,3 +96,27 @@ def test_batch_idf_of_one_comment_is_intercept_only(spark, chain):
     p_one = model.score_lemmas_batch_idf(one).first().negative_proba
     p_empty = model.score_lemmas(empty.withColumn("lemmas", F.col("lemmas").cast("array<string>"))).first().negative_proba
     assert abs(p_one - p_empty) < 1e-12
+
+
+def test_a_copied_model_folder_is_all_that_scoring_needs(spark, tmp_path):
+    lexicon, first, copy = (str(tmp_path / name) for name in ("lexicon", "first", "copy"))
+    spark.createDataFrame([("плохие", "плохой", 0)], "form string, lemma string, rank int").write.parquet(lexicon)
+    chain = LemmaChain(inputCol="text", outputCol="lemmas", stopWords=["и"], lexiconPath=lexicon)
+    model = fit_negativity_model(_corpus(spark, 30, 20), chain, max_iter=200)
+    texts = spark.createDataFrame([(1, "Плохие и плохие"), (2, "вечер")], "doc_id long, text string")
+    before = {r.doc_id: (r.lemmas, r.negative_proba) for r in model.score_text(texts).collect()}
+    model.save(first)
+    shutil.copytree(first, copy)
+    shutil.rmtree(first)
+    shutil.rmtree(lexicon)
+    loaded = NegativityModel.load(copy)
+    assert {r.doc_id: (r.lemmas, r.negative_proba) for r in loaded.score_text(texts).collect()} == before
+    assert before[1][0] == ["плохой", "плохой"]
+    with pytest.raises(ValueError):
+        loaded.save(copy)
+    assert os.path.isdir(copy)
+    file = tmp_path / "comments.csv"
+    file.write_text('comment\n"Плохие\nи ""плохие"""\n""\nвечер\n', encoding="utf-8")
+    scored = {r.comment: (r.n_tokens, r.negative_proba) for r in score_comment_file(spark, str(file), copy).collect()}
+    assert scored['Плохие\nи "плохие"'] == (2, before[1][1]) and scored["вечер"] == (1, before[2][1])
+    assert scored[None][0] == 0 and len(scored) == 3

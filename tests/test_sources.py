@@ -3,11 +3,14 @@
 All texts, handles and page markup below are made up for the tests.
 """
 
+import csv
 import os
+import random
 import uuid
 
 from commentlens.operators import corpus as C
-from commentlens.operators.store import load_with_ids, read_store, store_unique
+from commentlens.operators.store import (
+    load_with_ids, missing_texts, read_store, store_unique, store_unique_in_table, table_buckets)
 from commentlens.plans.corpus_jobs import load_corpus_files
 from commentlens.sources import dumps as D
 from commentlens.sources.pages import extract_comments, page_threads, parse_threads
@@ -164,3 +167,46 @@ def test_corpus_files_load_into_named_tables(spark, tmp_path):
         got = load_corpus_files(spark, **paths, polar_table=f"polar_{run}", rated_table=f"rated_{run}")
         assert sorted(map(tuple, got.collect())) == sorted(copies * [
             ("polar", "a, b\nc", 1), ("polar", "", 1), ("polar", " x; ", 0), ("rated", "good", 1), ("rated", "bad", 0)])
+
+
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    """Records with line breaks and quotes, some longer than a block, against Python's reader."""
+    r = random.Random(3)
+    parts = ['"', ",", "\n", "a", "слово", " ", "\r\n", "\t", '""', "\n\n", "x" * 30]
+    rows = [["".join(r.choice(parts) for _ in range(r.randint(0, 12))), str(i), r.choice(["", '"\n"'])] for i in range(600)]
+    rows[50][0], rows[51][0], rows[52][0] = "long\n" * 1000, '"' * 1001 + "\n", 'q"\n' * 1000
+    path = str(tmp_path / "one.csv")
+    with open(path, "w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator="\n").writerows([["te\nxt", "n", "z"], *rows])
+    settings = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = read_csv_header(spark, path)
+        assert df.columns == ["te\nxt", "n", "z"] and df.rdd.getNumPartitions() > 20
+        got = sorted(([x or "" for x in row] for row in df.collect()), key=lambda row: int(row[1]))
+        everything = read_csv_positional(spark, path, {"_c1": "n"}).collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert got == rows
+    assert sorted(x.n for x in everything) == sorted(["n", *(row[1] for row in rows)])
+
+
+def test_loads_into_a_bucketed_store_leave_the_store_in_place(spark, tmp_path):
+    table = f"texts_{uuid.uuid4().hex[:8]}"
+    load = lambda texts: spark.createDataFrame([(t,) for t in texts], "comment string")
+    store_unique_in_table(load(["a", "a", " a", "", None, " "]), table, str(tmp_path / "store"), buckets=3)
+    for _ in range(2):
+        store_unique_in_table(load(["b", "a", "A"]), table, buckets=7)
+    assert sorted(r.comment for r in spark.table(table).collect()) == [" ", " a", "A", "a", "b"]
+    assert table_buckets(spark, table) == 3
+    plan = missing_texts(load(["c", "a"]), table, 3)._jdf.queryExecution().sparkPlan().toString()
+    executed = missing_texts(load(["c", "a"]), table, 3)
+    executed.collect()
+    text = executed._jdf.queryExecution().executedPlan().toString()
+    store_side = text[text.index("FileScan"):] if "FileScan" in text else plan
+    assert "Bucketed: true" in store_side
+    assert text.split("== Initial Plan ==")[0].count("Exchange") == 1
+    spark.sql(f"DROP TABLE {table}")

@@ -7,7 +7,7 @@ import numpy as np
 
 from commentlens.functions.hashing import hashed_tf, explode_sparse, term_buckets
 from commentlens.functions.stats import (
-    exact_auc, exact_quantiles, kernel_density, value_counts, wilson_interval)
+    compare_auc, exact_auc, exact_quantiles, kernel_density, value_counts, wilson_interval)
 from pyspark.sql import functions as F
 
 
@@ -159,3 +159,24 @@ def test_close_values_of_a_hot_group_spread_over_bins(spark):
     got = exact_quantiles(binned, "v", [0.1, 0.5, 0.999], "g", counted=True).orderBy("q").collect()
     want = np.quantile([r.v for r in df.collect()], [0.1, 0.5, 0.999])
     assert np.allclose([r.value for r in got], want, rtol=1e-12)
+
+
+def test_comparison_of_two_areas_matches_plain_python(spark):
+    """DeLong's interval, from the pairs of rows of both classes one by one."""
+    r = np.random.default_rng(4)
+    rows = [(g, bool(r.random() < 0.4), float(r.integers(0, 12)), float(r.integers(0, 30))) for g in "ab" for _ in range(70)]
+    rows += [("one", True, 1.0, 2.0), ("one", True, 3.0, 2.0)]
+    df = spark.createDataFrame(rows, "g string, hit boolean, x double, y double")
+    got = {row.g: row for row in compare_auc(df, "x", "y", F.col("hit"), ["g"]).collect()}
+    for g in "ab":
+        parts = []
+        for k in (2, 3):
+            pos, neg = (np.array([row[k] for row in rows if row[0] == g and row[1] == hit]) for hit in (True, False))
+            won = (pos[:, None] > neg) + (pos[:, None] == neg) / 2
+            parts.append((won.mean(1), won.mean(0)))
+        v1, v0 = (np.var(parts[1][i] - parts[0][i], ddof=1) / len(parts[0][i]) for i in (0, 1))
+        a, b = parts[0][0].mean(), parts[1][0].mean()
+        half = 1.959964 * np.sqrt(v1 + v0)
+        assert np.allclose([got[g].auc, got[g].auc_other, got[g].difference, got[g].lower, got[g].upper],
+                           [a, b, b - a, b - a - half, b - a + half])
+    assert got["one"].n_negative == 0 and got["one"].auc is None and got["one"].lower is None
