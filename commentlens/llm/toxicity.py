@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructField
 
 from commentlens.llm.words import LETTERS_DIGITS, LOWER, add_columns, word_blocks
+from commentlens.session import materialize
 from commentlens.sources.tables import read_table
 
 # Names of groups of people that may stand for each other, in four languages.
@@ -32,6 +33,10 @@ IDENTITY_TERMS = (
 )
 
 
+# Log odds of a text when there is nothing to judge by.
+NOTHING_KNOWN = -30.0
+
+
 class ToxicityModel(NamedTuple):
     """Weights of words by their sorted hashes; all other words weigh nothing."""
 
@@ -44,78 +49,87 @@ def _distinct_words(texts: pa.Array) -> list[pa.Array]:
     out = []
     for words in word_blocks(texts, LETTERS_DIGITS, LOWER):
         hashes = words.hashes()
-        out.extend(np.unique(hashes[a:b]).tobytes() for a, b in zip(words.first, words.first[1:]))
-    return [pa.array(out, pa.binary())]
+        out.extend(np.unique(hashes[a:b]).view(np.int64) for a, b in zip(words.first, words.first[1:]))
+    return [pa.array(out, pa.list_(pa.int64()))]
 
 
 def _hashes(words: str) -> np.ndarray:
     return next(word_blocks(pa.array([words]), LETTERS_DIGITS, LOWER)).hashes()
 
 
-def fit(rows: list[np.ndarray], labels: np.ndarray, swap_penalty: float = 1.0, ridge: float = 1.0,
-        max_words: int = 400, min_docs: int = 3, min_score: float = 4.0) -> ToxicityModel:
-    """Fit the model to the distinct word hashes of each labelled text.
-
-    Words enter if their share differs between the classes by ``min_score`` standard
-    errors, identity terms always.  Without both labels the model is constant.
-    """
-    labels = np.asarray(labels, float)
-    positive = labels.sum()
-    bias = float(np.log((positive + 0.5) / (len(labels) - positive + 0.5)))
-    if not positive or positive == len(labels):
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), bias)
-    sizes = [len(r) for r in rows]
-    words, column = np.unique(np.concatenate(rows), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), sizes)
-    n = np.bincount(column, minlength=len(words))
-    toxic = np.bincount(column, labels[row], minlength=len(words))
-    share, expected = positive / len(labels), n * positive / len(labels)
-    z = np.abs(toxic - expected) / np.sqrt(expected * (1 - share) * (1 - n / (len(labels) + 1)) + 1e-9)
-    groups = [_hashes(g) for g in IDENTITY_TERMS]
-    identity = np.isin(words, np.concatenate(groups))
-    used = np.argsort(-np.where(identity, np.inf, np.where(n >= min_docs, z, 0)), kind="stable")[:max_words]
-    used = np.sort(used[identity[used] | ((z[used] >= min_score) & (n[used] >= min_docs))])
-    place = np.full(len(words), -1)
-    place[used] = np.arange(len(used))
-    x = np.zeros((len(rows), len(used) + 1))
-    x[:, -1] = 1
-    known = place[column] >= 0
-    x[row[known], place[column][known]] = 1
+def choose_words(texts: DataFrame, n_texts: int, n_toxic: int, max_words: int, min_docs: int,
+                 min_score: float) -> np.ndarray:
+    """Sorted hashes of the words that the model weighs, from labelled texts (toxic, words).
+
+    Words enter if their share differs between the classes by ``min_score`` standard errors,
+    identity terms always.  The words are counted in Spark; only the chosen ones are returned."""
+    identity = F.col("word").isin(np.concatenate([_hashes(g) for g in IDENTITY_TERMS]).view(np.int64).tolist())
+    counts = texts.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(
+        F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+    share = n_toxic / n_texts
+    error = F.sqrt(F.col("n") * share * (1 - share) * (1 - F.col("n") / (n_texts + 1)) + 1e-9)
+    counts = counts.select("word", "n", identity.alias("identity"), (F.abs(F.col("n_toxic") - F.col("n") * share) / error).alias("z"))
+    chosen = counts.filter(F.col("identity") | ((F.col("n") >= min_docs) & (F.col("z") >= min_score)))
+    rows = chosen.orderBy(F.desc("identity"), F.desc("z"), "word").limit(max_words).select("word").collect()
+    return np.sort(np.array([r.word for r in rows], np.int64).view(np.uint64))
+
 
+def fit(words: np.ndarray, present: np.ndarray, labels: np.ndarray, swap_penalty: float = 1.0,
+        ridge: float = 1.0) -> ToxicityModel:
+    """Fit weights to labelled texts, given which of the ``words`` each one has (a row of booleans)."""
+    size, n = len(words), len(labels)
     # Each swap of term i for term j changes the score by the difference of their weights.
-    penalty = np.diag([*[ridge] * len(used), 0.0])
-    words = words[used]
-    for group in groups:
+    penalty = np.diag([*[ridge] * size, 0.0])
+    for group in map(_hashes, IDENTITY_TERMS):
         at = np.flatnonzero(np.isin(words, group))
         for i in at:
-            texts = x[:, i].sum() * swap_penalty
+            texts = present[:, i].sum() * swap_penalty
             penalty[i, i] += texts * (len(group) - 1)
             for j in at[at != i]:
                 penalty[[i, j], [j, i]] -= texts
                 penalty[j, j] += texts
-    w = np.zeros(len(used) + 1)
-    w[-1] = bias
+    w = np.zeros(size + 1)
+    w[-1] = np.log((labels.sum() + 0.5) / (n - labels.sum() + 0.5))
     for _ in range(30):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + penalty + 1e-6 * np.eye(len(w)),
-                               x.T @ (p - labels) + penalty @ w)
+        curve, slope = penalty + 1e-6 * np.eye(size + 1), penalty @ w
+        for start in range(0, n, 1000):  # few rows at a time are widened to numbers
+            x = np.ones((min(1000, n - start), size + 1))
+            x[:, :-1] = present[start:start + 1000]
+            p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
+            curve += (x * (p * (1 - p))[:, None]).T @ x
+            slope += x.T @ (p - labels[start:start + 1000])
+        step = np.linalg.solve(curve, slope)
         w -= step
         if np.abs(step).max() < 1e-6:
             break
     return ToxicityModel(words, w[:-1], float(w[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, **options) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, max_words: int = 400, min_docs: int = 3,
+          min_score: float = 4.0, **options) -> ToxicityModel:
     """Fit the model to documents labelled in (doc_id, toxic).
 
     At most ``sample_rows`` labels are used, chosen by a hash of the id; rows without an
-    id or a label are left out.  Only that bounded sample reaches the driver."""
+    id or a label are left out.  One bit for each of them and each chosen word reaches the driver.
+    Without labels of both kinds nothing can be told apart, and every text scores 0."""
     chosen = (labels.filter("doc_id is not null and toxic is not null").select("doc_id", "toxic").distinct()
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows))
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text")
-    found = add_columns(texts, "text", [StructField("words", BinaryType())], _distinct_words, ["toxic"]).toArrow()
-    rows = [np.frombuffer(x.as_py(), np.uint64) for x in found.column("words")]
-    return fit(rows, found.column("toxic").to_numpy(), **options)
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(F.col("toxic").cast("int"), "text")
+    texts = materialize(add_columns(texts, "text", [StructField("words", ArrayType(LongType()))], _distinct_words, ["toxic"]),
+                        "labelled-words")
+    n, n_toxic = texts.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if not 0 < n_toxic < n:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), NOTHING_KNOWN)
+    words = choose_words(texts, n, n_toxic, max_words, min_docs, min_score)
+
+    def mark(lists: pa.Array) -> list[pa.Array]:
+        return [pa.array([np.packbits(np.isin(words, np.array(x.values, np.int64).view(np.uint64))).tobytes() for x in lists],
+                         pa.binary())]
+
+    found = add_columns(texts, "words", [StructField("present", BinaryType())], mark, ["toxic"]).toArrow()
+    bits = np.frombuffer(b"".join(found.column("present").to_pylist()), np.uint8).reshape(len(found), (len(words) + 7) // 8)
+    present = np.unpackbits(bits, axis=1, count=len(words)).astype(bool)
+    return fit(words, present, found.column("toxic").to_numpy(), **options)
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text", keep: list[str] | None = None) -> DataFrame:

@@ -160,6 +160,13 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert score[0] > 0.5 and abs(score[1] - score[2]) < 0.1 and score[3] == score[4]
 
 
+@pytest.mark.parametrize("toxic", [None, 0, 1])
+def test_without_both_labels_no_document_is_toxic(spark, toxic):
+    docs = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([] if toxic is None else [(1, toxic)], "doc_id long, toxic int")
+    assert toxicity.drop_toxic(docs, toxicity.train(docs, labels)).count() == 2
+
+
 def test_secrets_are_masked_and_the_rest_stays(spark):
     # Made-up credentials and look-alikes.
     r = random.Random(2)
