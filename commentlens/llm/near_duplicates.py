@@ -33,6 +33,7 @@ SIMILARITY = 0.8
 BAND = 1.5
 MISS = 1e-12
 SKETCH_BITS = 512
+FAMILY_CHARS = 8_000_000  # of texts compared in one place
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -254,14 +255,99 @@ def _central_pairs(shared: DataFrame) -> DataFrame:
         F.max_by("leader", F.struct("count", "leader")).alias("a")).select("a", "b")
 
 
+def _links_within(keys: np.ndarray, groups: np.ndarray, blocks: np.ndarray, h: np.ndarray, r: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar sets, enough to join all groups that such links connect.
+
+    Set i has the hashes ``h`` where ``r`` is i, and belongs to ``groups[i]``.  Similar sets share one of the
+    rarest fifth of their shingles, so that only sets which do are counted against each
+    other; a passage that all have in common is never among these.  Sets of one block are
+    not compared if there are two."""
+    size = np.bincount(r, minlength=len(keys))
+    _, token, n = np.unique(h, return_inverse=True, return_counts=True)
+    by_rarity = np.lexsort((token, n[token], r))
+    token, r = token[by_rarity], r[by_rarity]
+    start = np.cumsum(size) - size
+    n_rare = size - -(-4 * size // 5) + 1
+    rare = np.arange(len(r)) - start[r] < n_rare[r]
+
+    def holders(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(token[chosen], kind="stable")
+        return r[chosen][order], np.concatenate([[0], np.cumsum(np.bincount(token[chosen], minlength=len(n)))])
+
+    def with_any(tokens: np.ndarray, sets: np.ndarray, first: np.ndarray) -> np.ndarray:
+        many = first[tokens + 1] - first[tokens]
+        before = np.cumsum(many) - many
+        return sets[np.arange(int(many.sum())) + np.repeat(first[tokens] - before, many)]
+
+    every, of_rare, groups, out = holders(np.ones(len(r), bool)), holders(rare), groups.copy(), []
+    one_block = (blocks == blocks[:1]).all()
+    for i in range(len(keys)):
+        own = token[start[i]:start[i] + size[i]]
+        near = np.unique(with_any(own[:n_rare[i]], *of_rare))
+        near = near[(near > i) & (groups[near] != groups[i]) & (one_block | (blocks[near] != blocks[i]))]
+        if len(near):
+            common = np.bincount(with_any(own, *every), minlength=len(keys))[near]
+            for j in near[100 * common >= 80 * (size[i] + size[near] - common)]:
+                if groups[j] != groups[i]:
+                    out.append((int(keys[i]), int(keys[j])))
+                    groups[groups == groups[j]] = groups[i]
+    return out
+
+
+def family_links(members: DataFrame, most_chars: int = FAMILY_CHARS) -> DataFrame:
+    """(a, b) of similar sets in different components of one family, from (family, component, set_key, text).
+
+    A family of more than ``most_chars`` is cut into blocks of texts.  Each block, and each two of
+    them, meet in a group of their own."""
+    sizes = members.groupBy("family").agg(F.ceil(F.sum(F.length("text")) / most_chars).alias("n_blocks"),
+                                          F.min("component").alias("x"), F.max("component").alias("y"))
+    rows = members.join(sizes.filter("x != y").drop("x", "y"), "family")
+    rows = rows.withColumn("block", F.pmod("set_key", "n_blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
+    rows = rows.withColumn("other", other).select(
+        "family", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "component", "set_key", "text")
+
+    def compare(batches):
+        held, of = [], None
+
+        def links():
+            rows = pa.concat_batches(held)
+            h, r = [], []
+            for words in word_blocks(rows.column("text"), NOT_SPACE, LOWER):
+                hashes, of_row = shingle_sets(words)
+                h.append(hashes)
+                r.append(of_row + words.row)
+            found = _links_within(*(rows.column(c).to_numpy() for c in ("set_key", "component", "block")),
+                                  np.concatenate(h), np.concatenate(r))
+            a, b = zip(*found) if found else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+        for batch in batches:
+            groups = np.stack([batch.column(c).to_numpy() for c in ("family", "i", "j")])
+            cuts = np.flatnonzero((groups[:, 1:] != groups[:, :-1]).any(0)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                if b > a:
+                    now = tuple(groups[:, a].tolist())
+                    if held and now != of:
+                        yield links()
+                        held = []
+                    of = now
+                    held.append(batch.slice(a, b - a))
+        if held:
+            yield links()
+
+    keys = ["family", "i", "j"]
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
+
+
 def set_components(docs: DataFrame, text: str = "text") -> DataFrame:
     """(node, component) of every shingle set that is similar to a different one.
 
-    First each set is compared with the one that leads most of its signature groups.
-    Then all candidate pairs that lie in different groups by now are compared, so that no
-    link that would join two groups is lost; pairs within a group need no comparison.  Nor
-    do two sets whose known distances to the same leader differ by more than 0.2, as their own
-    distance is at least that difference, or whose sketches rule out that they are similar.
+    First each set is compared with the one that leads most of its signature groups.  Sets
+    that such comparisons connect, similar or not, are a family.  Then all candidates that lie
+    in different components by now are compared, so that no link that would join two is lost:
+    those of one family together in one place, which returns links alone, and pairs across
+    families one by one, unless their sketches rule out that they are similar.
     """
     spark = docs.sparkSession
     n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -272,19 +358,22 @@ def set_components(docs: DataFrame, text: str = "text") -> DataFrame:
 
     first = materialize(_compare(_central_pairs(shared), texts), "compared")
     groups = connected_components(first.filter("similar").select("a", "b"))
-    known = first.select(F.col("b").alias("node"), F.col("a").alias("leader"), "distance").union(
-        first.select("a", "a", F.lit(0.0)).distinct())
-    known = known.groupBy("node").agg(F.min_by(F.struct("leader", "distance"), F.struct("distance", "leader")).alias("near"))
-    # A set that leads all its groups but that no other chose was in no pair yet: it leads itself.
-    sets = keys.withColumnRenamed("set_key", "node").join(known, "node", "left").join(groups, "node", "left")
-    sets = materialize(sets.select(
-        F.col("node").alias("set_key"), F.coalesce("component", "node").alias("component"),
-        F.coalesce("near.leader", "node").alias("leader"), F.coalesce("near.distance", F.lit(0.0)).alias("distance")), "placed-sets")
+    families = connected_components(first.select("a", "b")).withColumnRenamed("component", "family")
+    # A set that leads all its groups but that no other chose was in no pair yet: it is a family of its own.
+    sets = keys.withColumnRenamed("set_key", "node").join(groups, "node", "left").join(families, "node", "left")
+    sets = materialize(sets.select(F.col("node").alias("set_key"), F.coalesce("component", "node").alias("component"),
+                                   F.coalesce("family", "node").alias("family")), "placed-sets")
 
     placed = shared.select("signature", "set_key").join(sets.select("set_key", "component"), "set_key")
     mixed = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
     placed = materialize(placed.join(mixed.select("signature"), "signature", "left_semi").select(
         "signature", "set_key"), "open-groups")
+    open_sets = placed.select("set_key").distinct().join(sets, "set_key")
+    within = materialize(family_links(texts.join(open_sets, "set_key")), "family-links")
+
+    across = placed.join(sets.select("set_key", "family"), "set_key")
+    across = across.groupBy("signature").agg(F.min("family").alias("x"), F.max("family").alias("y")).filter("x != y")
+    placed = materialize(placed.join(across.select("signature"), "signature", "left_semi"), "groups-across")
     parts = [StructField(f"bits{i}", LongType()) for i in range(SKETCH_BITS // 64)]
     sketches = add_columns(texts.join(placed.select("set_key").distinct(), "set_key", "left_semi"), "text", parts,
                            _sketches, ["set_key"])
@@ -293,11 +382,11 @@ def set_components(docs: DataFrame, text: str = "text") -> DataFrame:
             for side in "ab")
     differ = " + ".join(f"bit_count({f.name}_a ^ {f.name}_b)" for f in parts)
     rest = a.join(b, "signature").filter(
-        f"component_a < component_b and (leader_a != leader_b or abs(distance_a - distance_b) <= {1 - SIMILARITY} + 1e-9)"
+        f"component_a < component_b and family_a != family_b"
         f" and {differ} <= {SKETCH_BITS - least_shared_bits()}")
     rest = rest.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct()
     more = materialize(_compare(rest, texts), "compared")
-    return connected_components(first.union(more).filter("similar").select("a", "b"))
+    return connected_components(first.union(more).filter("similar").select("a", "b").union(within))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

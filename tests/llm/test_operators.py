@@ -70,6 +70,33 @@ def test_near_duplicates_match_brute_force(spark, rows):
     assert {(g.doc_id, g.n_shingles, g.component_id) for g in got} == {(i, len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("most_chars", [1_000_000, 3000])
+def test_links_of_a_family_match_brute_force(spark, most_chars):
+    """Near copies of one text and texts that share a passage, in one place and in blocks."""
+    r = random.Random(8)
+    base, passage = [f"w{i}" for i in range(60)], [f"p{i}" for i in range(20)]
+    texts = []
+    for i in range(60):
+        changed = list(base)
+        for _ in range(r.randint(0, 4)):
+            changed[r.randrange(60)] = f"x{r.randint(0, 99)}"
+        texts.append(changed if i % 3 else [f"y{i}.{k}" for k in range(r.randint(1, 30))] + passage)
+    rows = [(7, k, k, " ".join(t)) for k, t in enumerate(texts)]
+    members = spark.createDataFrame(rows, "family long, component long, set_key long, text string")
+    links = near_duplicates.family_links(members, most_chars).collect()
+    sets = [{tuple(t[k:k + 5]) for k in range(max(len(t) - 4, 1))} for t in texts]
+    similar = {(a, b) for a in range(60) for b in range(60) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+
+    def groups(pairs):
+        group = list(range(60))
+        for a, b in pairs:
+            group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+        return group
+
+    assert {(x.a, x.b) for x in links} <= similar
+    assert groups((x.a, x.b) for x in links) == groups(similar) != list(range(60))
+
+
 def test_a_leader_that_no_set_chose_is_compared(spark, monkeypatch):
     base = [f"word{i}" for i in range(100)]
     docs = spark.createDataFrame([(i, " ".join(base + [f"end{i}"])) for i in range(6)], "doc_id int, text string")
