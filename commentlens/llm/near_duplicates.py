@@ -299,9 +299,8 @@ def family_links(members: DataFrame, most_chars: int = FAMILY_CHARS) -> DataFram
 
     A family of more than ``most_chars`` is cut into blocks of texts.  Each block, and each two of
     them, meet in a group of their own."""
-    sizes = members.groupBy("family").agg(F.ceil(F.sum(F.length("text")) / most_chars).alias("n_blocks"),
-                                          F.min("component").alias("x"), F.max("component").alias("y"))
-    rows = members.join(sizes.filter("x != y").drop("x", "y"), "family")
+    sizes = members.groupBy("family").agg(F.ceil(F.sum(F.length("text")) / most_chars).alias("n_blocks"))
+    rows = members.join(sizes, "family")
     rows = rows.withColumn("block", F.pmod("set_key", "n_blocks"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
     rows = rows.withColumn("other", other).select(
@@ -364,16 +363,15 @@ def set_components(docs: DataFrame, text: str = "text") -> DataFrame:
     sets = materialize(sets.select(F.col("node").alias("set_key"), F.coalesce("component", "node").alias("component"),
                                    F.coalesce("family", "node").alias("family")), "placed-sets")
 
-    placed = shared.select("signature", "set_key").join(sets.select("set_key", "component"), "set_key")
-    mixed = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
-    placed = materialize(placed.join(mixed.select("signature"), "signature", "left_semi").select(
-        "signature", "set_key"), "open-groups")
+    placed = shared.select("signature", "set_key").join(sets, "set_key")
+    mixed = placed.groupBy("signature").agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("component", "family") for f in (F.min, F.max)))
+    mixed = mixed.filter("min_component != max_component").select("signature", F.expr("min_family != max_family").alias("across"))
+    placed = materialize(placed.select("signature", "set_key").join(mixed, "signature"), "open-groups")
     open_sets = placed.select("set_key").distinct().join(sets, "set_key")
-    within = materialize(family_links(texts.join(open_sets, "set_key")), "family-links")
+    several = open_sets.groupBy("family").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x != y")
+    within = materialize(family_links(texts.join(open_sets.join(several.select("family"), "family"), "set_key")), "family-links")
+    placed = placed.filter("across").drop("across")
 
-    across = placed.join(sets.select("set_key", "family"), "set_key")
-    across = across.groupBy("signature").agg(F.min("family").alias("x"), F.max("family").alias("y")).filter("x != y")
-    placed = materialize(placed.join(across.select("signature"), "signature", "left_semi"), "groups-across")
     parts = [StructField(f"bits{i}", LongType()) for i in range(SKETCH_BITS // 64)]
     sketches = add_columns(texts.join(placed.select("set_key").distinct(), "set_key", "left_semi"), "text", parts,
                            _sketches, ["set_key"])
