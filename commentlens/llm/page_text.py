@@ -25,18 +25,23 @@ from commentlens.sources.tables import read_table
 # Comments and declarations; elements whose content isn't markup; tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"|<(?P<raw>script|style|template|noscript|iframe|textarea|title|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|template|noscript|iframe|textarea|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<svg\b(?:[^>]*[^/>])?>.*?(?:</svg\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9-]*)"
     r"(?P<rest>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+(?=>)|[^>]*)(?:>|\Z)", re.I | re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 
 # Elements within a line of text; all others start a block.
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong "
                    "sub sup time tt u var wbr".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements without content; of svg, only those closed in their own tag are read as elements.
+VOID = frozenset("area base br col embed hr img input link meta param source svg track wbr".split())
 # Elements that end where the next one of the list begins.
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"),
             "option": ("option",)}
+# Elements that end a paragraph before them.
+AFTER_P = frozenset("address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+                    "header hgroup main menu nav ol p pre section table ul".split())
 CONTENT = frozenset({"article", "main"})
 NO_CONTENT = frozenset("nav footer aside form button select dialog menu head".split())
 # Words in class, id or role that name parts other than the article.
@@ -45,6 +50,10 @@ NO_CONTENT_NAMES = re.compile(
     r"breadcrumbs?|footer|cookies?|consent|notice|popup|modal|newsletter|subscribe|share|sharing|social|related|"
     r"comments?|disqus|respond|pagination|complementary|contentinfo)(?:$|[\s_-])", re.I)
 
+# Within an article a class must consist of such words, apart from these, so that a heading of
+# the text isn't taken for one of them.
+PART_WORDS = re.compile(r"(?:[_-]|^)(?:box|bar|block|buttons?|links?|list|section|widget|wrapper|posts?|articles?|form|icons?)(?=$|[_-])", re.I)
+
 # An article within a part named like that which is itself a reader's comment.
 COMMENT_NAMES = re.compile(r"(?:^|\s)comment(?:$|[\s_-])", re.I)
 
@@ -52,6 +61,14 @@ COMMENT_NAMES = re.compile(r"(?:^|\s)comment(?:$|[\s_-])", re.I)
 WHOLE_PAGE = 0
 
 
+def names_other_part(names: list[tuple[str, str]], within: bool) -> bool:
+    """Whether the class, id or role of an element, as (attribute, value), names a part other than the article."""
+    if not within:
+        return any(NO_CONTENT_NAMES.search(value) for _, value in names)
+    words = [PART_WORDS.sub("", word).strip("_-") for kind, value in names if kind != "id" for word in value.split()]
+    return any(word and all(NO_CONTENT_NAMES.search(part) for part in re.split("[_-]+", word)) for word in words)
+
+
 def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
     """Text of a page in order, without what the markup itself marks as no content, and
     the hashes of all subtrees outside the article.
@@ -99,15 +116,21 @@ def read_page(html: str) -> tuple[list[tuple[str, list[int]]], set[int]]:
                 break
             if stack[i][0] not in INLINE and stack[i][0] != "p":
                 break
+        if tag in AFTER_P:
+            block = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), 0)
+            if stack and stack[block][0] == "p":
+                close(block, m.start())
         within = tag in CONTENT or any(e[0] in CONTENT for e in stack)
         if tag in CONTENT:
             for element in stack:
                 element[3] = True
-        names = " ".join("".join(x) for x in NAMES.findall(m["rest"])) if "=" in m["rest"] else ""
-        by_tag = bool(stack and stack[-1][5]) or tag in NO_CONTENT or (tag == "header" and not within)
-        inherited = bool(stack and stack[-1][2]) and (tag not in CONTENT or bool(COMMENT_NAMES.search(names)))
-        none = by_tag or inherited or (
-            tag not in CONTENT and tag not in ("html", "body") and bool(NO_CONTENT_NAMES.search(names)))
+        names = [(x[0].lower(), "".join(x[1:])) for x in NAMES.findall(m["rest"])] if "=" in m["rest"] else []
+        # Some sites put a form around the whole page, with the article in it.
+        by_tag = bool(stack and stack[-1][5]) or (tag in NO_CONTENT and tag != "form") or (tag == "header" and not within)
+        inherited = bool(stack and stack[-1][2]) and (tag not in CONTENT or any(
+            COMMENT_NAMES.search(value) for _, value in names))
+        none = by_tag or inherited or tag == "form" or (
+            tag not in CONTENT and tag not in ("html", "body") and names_other_part(names, within))
         if tag == "article":
             last_article = m.start()
         stack.append([tag, m.start(), none, tag in CONTENT, None, by_tag, len(closed)])

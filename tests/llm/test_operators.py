@@ -251,6 +251,16 @@ def test_articles_within_wrappers_named_like_other_parts():
     assert text("<aside><article>b</article></aside><p>a") == "a"
 
 
+def test_common_markup_loses_no_text():
+    text = lambda html: " ".join("".join(t for t, _ in page_text.read_page(html)[0]).split())
+    assert text('<article><p class="ad">Buy<p>One<p>Two</article>') == "One Two"
+    assert text("<article>One <svg/> two <svg width='1'><text>x</text></svg>three</article>") == "One two three"
+    assert text('<article><section id="related-work"><h2 id="social-impact">A</h2>b</section>'
+                '<h2 class="social-impact">C</h2><div class="related-posts">x</div><div class="share">x</div></article>') == "A b C"
+    assert text("<form action='/'><div>menu</div><article>All of it<form>x</form></article></form>") == "All of it"
+    assert text("<ul><li><p>a<li><p>b</ul><p>c<div>d</div>") == "a b c d"
+
+
 def test_copies_and_quotes_are_no_site_template(spark):
     page = lambda i: f"<div>Our site</div><p>Text {i}</p>" + "<p>Quoted</p>" * (i < 6)
     pages = [(i, f"http://a.com/{i}", page(i)) for i in range(150)]
