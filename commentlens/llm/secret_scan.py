@@ -120,13 +120,15 @@ def label_findings(found: DataFrame) -> DataFrame:
 
 
 def train(findings: DataFrame, n_trees: int = 20, max_rows: int = 50_000):
-    """A forest fitted to at most ``max_rows`` labelled findings, chosen by hash; without
-    findings of both kinds, the one label there is (0 if none)."""
-    rows = findings.filter("label is not null").select("label", *FEATURES)
+    """A forest fitted to at most ``max_rows`` labelled findings, half of them for each label and
+    chosen by a hash; without findings of both kinds, the one label there is (0 if none)."""
+    rows = findings.filter("label is not null").select("label", *FEATURES, F.xxhash64("value", "before", "after").alias("order"))
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:
         return next(iter(counts), 0.0)
-    rows = rows.orderBy(F.xxhash64(*FEATURES)).limit(max_rows)
+    # Equal findings share a hash, so that each label needs a sample of its own.
+    positive, negative = (rows.filter(F.col("label") == label).orderBy("order").limit(max_rows // 2).drop("order") for label in (1, 0))
+    rows = positive.union(negative)
     weight = F.when(F.col("label") == 1, counts[0.0] / counts[1.0]).otherwise(1.0)
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),

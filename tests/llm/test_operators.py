@@ -220,6 +220,14 @@ def test_short_and_broken_values_of_credential_names_are_masked(spark):
     assert [(i, got[i]) for i, _ in kept] == kept
 
 
+def test_many_equal_findings_leave_room_for_the_others(spark):
+    found = spark.range(60_030).select(
+        F.when(F.col("id") < 60_000, 0.0).otherwise(1.0).alias("label"), F.lit("same").alias("value"), F.lit("").alias("before"),
+        F.lit("").alias("after"), *(F.when(F.col("id") < 60_000, 0.0).otherwise(1.0).alias(c) for c in secret_scan.FEATURES))
+    judged = secret_scan.judge(found, secret_scan.train(found, n_trees=3))
+    assert judged.filter("(probability > 0.5) != (label = 1)").count() == 0
+
+
 def test_url_verdicts_and_propagated_trust(spark):
     pages = [(1, "http://A.good.org/x"), (2, "https://friend.com/y?z"), (3, "http://bad.net/"), (4, "http://fan.com"),
              (5, None), (6, "no address"), (7, "http://lone.com/#a")]
