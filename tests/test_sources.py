@@ -202,11 +202,8 @@ def test_loads_into_a_bucketed_store_leave_the_store_in_place(spark, tmp_path):
         store_unique_in_table(load(["b", "a", "A"]), table, buckets=7)
     assert sorted(r.comment for r in spark.table(table).collect()) == [" ", " a", "A", "a", "b"]
     assert table_buckets(spark, table) == 3
-    plan = missing_texts(load(["c", "a"]), table, 3)._jdf.queryExecution().sparkPlan().toString()
-    executed = missing_texts(load(["c", "a"]), table, 3)
-    executed.collect()
-    text = executed._jdf.queryExecution().executedPlan().toString()
-    store_side = text[text.index("FileScan"):] if "FileScan" in text else plan
-    assert "Bucketed: true" in store_side
-    assert text.split("== Initial Plan ==")[0].count("Exchange") == 1
+    missing = missing_texts(load(["c", "a"]), table, 3)
+    assert [r.comment for r in missing.collect()] == ["c"]
+    plan = missing._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Bucketed: true" in plan and plan.count("Exchange") == 1  # that of the new texts
     spark.sql(f"DROP TABLE {table}")
