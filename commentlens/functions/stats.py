@@ -22,6 +22,11 @@ from commentlens.session import materialize
 
 Z_95 = 1.959964
 
+# Width of a grid cell.  Quartiles are off by less than this, which is 0.2% of the quartile
+# distance where the bandwidth is 0.001.
+CELL_WIDTH = 2.0 ** -20
+CELLS_PER_BANDWIDTH = 32
+
 
 def _keys(by: Sequence[str] | str | None) -> list[str]:
     if by is None:
@@ -209,11 +214,44 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
     if not keys:
         return kernel_density(df.select(F.lit(0).alias("_all"), value), value, "_all", points, bins,
                               bandwidth).drop("_all")
-    counts = value_counts(df, value, keys, bins)
+    counts = value_counts(df, value, keys, bins).withColumns({"_low": F.col(value), "_high": F.col(value)})
+    return _density_of_counts(counts, value, keys, points, bandwidth)
+
+
+def grid_counts(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
+    """Non-null, non-NaN values per group and grid cell: their number, sum and ends.
+
+    Counts of separate rows can be kept apart and put together with a union; what
+    ``grid_density`` makes of them is the same however the rows were divided.
+    """
+    v = F.col(value)
+    return df.filter(v.isNotNull() & ~F.isnan(v)).groupBy(*by, F.floor(v / CELL_WIDTH).alias("cell")).agg(
+        F.count("*").alias("n"), F.sum(v).alias("total"), F.min(v).alias("low"), F.max(v).alias("high"))
+
+
+def grid_density(cells: DataFrame, by: Sequence[str], points: int = 101) -> DataFrame:
+    """What ``kernel_density`` returns, from ``grid_counts`` instead of the values.
+
+    n, mean and x are exact.  Wherever the exact bandwidth is 0.001 or more, the returned one
+    is within 1% of it, and the density within 1% of the group's greatest.  Before the
+    density is summed, cells much narrower than the bandwidth are merged, so that its cost
+    depends on the range of the values and not on how many differ.
+    """
+    keys = list(by)
+    merged = cells.groupBy(*keys, "cell").agg(
+        (F.sum("total") / F.sum("n")).alias("value"), F.sum("n").alias("_cnt"),
+        F.min("low").alias("_low"), F.max("high").alias("_high")).drop("cell")
+    return _density_of_counts(with_value_bins(merged, keys, "value"), "value", keys, points,
+                              cells_per_bandwidth=CELLS_PER_BANDWIDTH)
+
+
+def _density_of_counts(counts: DataFrame, value: str, keys: list[str], points: int,
+                       bandwidth: float | None = None, cells_per_bandwidth: int | None = None) -> DataFrame:
+    """Density of binned values that stand for ``_cnt`` rows each, which lie from ``_low`` to ``_high``."""
     cnt, v = F.col("_cnt"), F.col(value)
     moments = counts.groupBy(*keys).agg(
         F.sum(cnt).alias("n"), (F.sum(cnt * v) / F.sum(cnt)).alias("mean"),
-        F.min(value).alias("_min"), F.max(value).alias("_max"))
+        F.min("_low").alias("_min"), F.max("_high").alias("_max"))
     spread = (counts.join(moments.select(*keys, "n", "mean"), keys)
               .groupBy(*keys).agg(F.sqrt(F.try_divide(
                   F.sum(cnt * F.pow(v - F.col("mean"), 2)), F.first("n") - 1)).alias("_sd")))
@@ -237,7 +275,11 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
     kern = F.exp(-F.pow((grid_x(F.col("point")) - v) / h, 2) / 2) / (
         F.col("n") * h * F.lit(math.sqrt(2 * math.pi)))
     carried = ["n", "mean", "bandwidth", "_min", "_max"]
-    dens = (counts.join(stats.select(*keys, *carried), keys)
+    placed = counts.join(stats.select(*keys, *carried), keys)
+    if cells_per_bandwidth:
+        placed = placed.groupBy(*keys, *carried, F.floor(v * cells_per_bandwidth / h).alias("_near")).agg(
+            (F.sum(cnt * v) / F.sum(cnt)).alias(value), F.sum(cnt).alias("_cnt"))
+    dens = (placed
             .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
             .groupBy(*keys, "point", *carried).agg(F.sum(cnt * kern).alias("density")))
     return dens.select(*keys, F.col("point").cast("int").alias("point"),

@@ -12,9 +12,9 @@ restarted at any point.
   ``foreachBatch``.  Each batch writes its own ``batch_id=N`` partition with
   dynamic partition overwrite: a batch replayed after a restart (same input,
   same state) rewrites the same partition, so sinks are exactly-once.
-* The hourly report counts each batch's rows from the score sink.  An hour closes
-  once a row posted later than the lateness limit after it has been seen in an
-  earlier batch; rows for closed hours are counted apart and kept in a table.
+* The hourly report reads the score sink as a second stream, whose watermark closes
+  hours.  Rows for closed hours are still in the sink, and are counted apart.
+* Score distributions are kept as counts per cell of a fine grid, which add up over batches.
 * Seen keys are held in RocksDB, on disk, so they may outgrow an executor's memory.
 """
 
@@ -23,9 +23,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
+from commentlens.functions.stats import grid_counts, grid_density
 from commentlens.operators.scoring import score_lemmas
 from commentlens.operators.store import read_store
 from commentlens.plans.inputs import DEFAULT_MODEL, Inputs, is_negative
@@ -39,6 +41,8 @@ STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SCORE_SCHEMA = "scrape_id long, video_id string, posted_at timestamp, negative_proba double, batch_id int"
+CELL_SCHEMA = "video_id string, cell long, n long, total double, low double, high double, batch_id int"
+HOUR_SCHEMA = "video_id string, hour_start timestamp, n_comments long, n_negative long"
 
 
 def table_stream_path(tables_dir: str, name: str) -> str:
@@ -64,17 +68,15 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, runs: int) -> None:
-    """Run the stream to the end of the available input ``runs`` times; every run
+def _run(spark: SparkSession, output: DataStreamWriter, checkpoint: str, runs: int) -> None:
+    """Run a stream to the end of the available input ``runs`` times; every run
     after the first is a restart from the checkpoint."""
-    conf = stream.sparkSession.conf
+    conf = spark.conf
     before = conf.get(STATE_STORE)
     for _ in range(runs):
         conf.set(STATE_STORE, ROCKSDB)
         try:
-            query = (stream.writeStream.foreachBatch(handler)
-                     .option("checkpointLocation", checkpoint)
-                     .trigger(availableNow=True).start())
+            query = output.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
         finally:
             conf.set(STATE_STORE, before)
         query.awaitTermination()
@@ -94,7 +96,7 @@ def keep_store(spark: SparkSession, source: str, schema, base: str, runs: int =
     texts = (comment_stream(spark, source, schema, files_per_batch)
              .filter(c.isNotNull() & (c != "")).select("comment")
              .dropDuplicates(["comment"]))
-    _run(texts, lambda df, bid: _write_batch(df, store, bid),
+    _run(spark, texts.writeStream.foreachBatch(lambda df, bid: _write_batch(df, store, bid)),
          os.path.join(base, "checkpoint"), runs)
     return store
 
@@ -120,7 +122,7 @@ def keep_score_sink(spark: SparkSession, inp: Inputs, source: str, base: str,
         if after_batch:
             after_batch(_stored(spark, sink, SCORE_SCHEMA).filter(F.col("batch_id") == batch_id), batch_id)
 
-    _run(rows, handle, os.path.join(base, "checkpoint"), runs)
+    _run(spark, rows.writeStream.foreachBatch(handle), os.path.join(base, "checkpoint"), runs)
     return sink
 
 
@@ -166,52 +168,67 @@ def streaming_video_negativity(spark: SparkSession, tables_dir: str,
             F.count(F.when(is_negative(), 1)).alias("n_negative"))
         _write_batch(per_video, counts, batch_id)
 
-    _run(rows, handle, os.path.join(base, "checkpoint"), runs=2)
+    _run(spark, rows.writeStream.foreachBatch(handle), os.path.join(base, "checkpoint"), runs=2)
     total = spark.read.parquet(counts).groupBy("video_id").agg(
         F.sum("n_rows").alias("n_rows"), F.sum("n_negative").alias("n_negative"))
     return total.select("video_id", F.col("n_rows").cast("long"), F.col("n_negative").cast("long"),
                         (F.col("n_negative") / F.col("n_rows")).alias("negative_share"))
 
 
+def keep_score_distribution(spark: SparkSession, inp: Inputs, source: str, base: str, runs: int = 2,
+                            files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Per video the numbers of a score violin, from cell counts that each batch adds for its new rows."""
+    cells = os.path.join(base, "cells")
+
+    def count_cells(scores: DataFrame, batch_id: int) -> None:
+        _write_batch(grid_counts(scores, "negative_proba", ["video_id"]), cells, batch_id)
+
+    keep_score_sink(spark, inp, source, base, runs=runs, files_per_batch=files_per_batch, after_batch=count_cells)
+    return grid_density(_stored(spark, cells, CELL_SCHEMA), ["video_id"])
+
+
+def streaming_score_distribution(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each video's score violin, kept up to date as scraped rows stream in.
+
+    Earlier scores are never read again.  Bandwidth and density have the error that
+    ``grid_density`` states; all else is exact.
+    """
+    base = out_dir or shared_dir(spark, "stream-distribution")
+    return keep_score_distribution(spark, Inputs(spark, tables_dir), table_stream_path(tables_dir, "video_comments"), base)
+
+
 def keep_hourly_counts(spark: SparkSession, inp: Inputs, source: str, base: str,
                        lateness: str = "1 day", runs: int = 2,
                        files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Per video and posting hour: comments, negative ones, late ones, and whether the hour is closed.
 
+    The scores that a call adds are counted together, after which hours that end by the latest
+    posting time less ``lateness`` close: their counts are written to ``base/closed`` once and stay.
     ``n_comments`` and ``n_negative`` count the rows that came before their hour closed, ``n_late``
-    those after it; both add up to all rows with a posting time.  Late rows are also kept in
-    ``base/late``.  Each batch writes its counts and its latest posting time under its own
-    number, so one that runs again after a stop replaces them.
+    those after it; ``n_comments`` and ``n_late`` add up to all rows with a posting time.  An hour
+    that only late rows have shows as open until a later hour closes.
     """
-    hours, clock, late = (os.path.join(base, name) for name in ("hours", "clock", "late"))
-    hour_schema = ("video_id string, hour_start timestamp, is_late boolean, n_comments long, "
-                   "n_negative long, batch_id int")
-
-    def closed_before(n_batches: int | None = None) -> Column:
-        """Hours that end by this time are closed after the first ``n_batches`` (all when None)."""
-        seen = _stored(spark, clock, "latest timestamp, batch_id int")
-        if n_batches is not None:
-            seen = seen.filter(F.col("batch_id") < n_batches)
-        return seen.select(F.max("latest") - F.expr(f"interval {lateness}")).scalar()
-
-    def is_closed(limit: Column) -> Column:
-        return F.coalesce(F.col("hour_start") + F.expr("interval 1 hour") <= limit, F.lit(False))
-
-    def count_hours(scores: DataFrame, batch_id: int) -> None:
-        dated = (scores.drop("batch_id").filter("posted_at is not null")
-                 .withColumn("hour_start", F.window("posted_at", "1 hour")["start"])
-                 .withColumn("is_late", is_closed(closed_before(batch_id))))
-        _write_batch(dated.groupBy("video_id", "hour_start", "is_late").agg(
-            F.count("*").alias("n_comments"), F.count_if(is_negative()).alias("n_negative")), hours, batch_id)
-        _write_batch(dated.filter("is_late").drop("is_late"), late, batch_id)
-        _write_batch(dated.agg(F.max("posted_at").alias("latest")), clock, batch_id)
-
-    keep_score_sink(spark, inp, source, base, runs=runs, files_per_batch=files_per_batch, after_batch=count_hours)
-    in_time = lambda column: F.coalesce(F.sum(F.when(~F.col("is_late"), F.col(column))), F.lit(0))
-    return _stored(spark, hours, hour_schema).groupBy("video_id", "hour_start").agg(
-        in_time("n_comments").alias("n_comments"), in_time("n_negative").alias("n_negative"),
-        F.coalesce(F.sum(F.when(F.col("is_late"), F.col("n_comments"))), F.lit(0)).alias("n_late"),
-    ).withColumn("closed", is_closed(closed_before()))
+    closed = os.path.join(base, "closed")
+    sink = keep_score_sink(spark, inp, source, base, runs=runs, files_per_batch=files_per_batch)
+
+    def hourly(scores: DataFrame) -> DataFrame:
+        return scores.groupBy("video_id", F.window("posted_at", "1 hour").alias("hour")).agg(
+            F.count("*").alias("n_comments"), F.count_if(is_negative()).alias("n_negative"),
+        ).select("video_id", F.col("hour.start").alias("hour_start"), "n_comments", "n_negative")
+
+    scores = spark.readStream.schema(SCORE_SCHEMA).parquet(sink).withWatermark("posted_at", lateness)
+    _run(spark, hourly(scores).writeStream.format("parquet").option("path", closed),
+         os.path.join(base, "closed-checkpoint"), runs)
+
+    in_time = _stored(spark, closed, HOUR_SCHEMA)
+    is_closed = F.coalesce(F.col("hour_start") <= in_time.select(F.max("hour_start")).scalar(), F.lit(False))
+    kept = in_time.select("video_id", "hour_start", F.col("n_comments").alias("_n"), F.col("n_negative").alias("_negative"))
+    counted = lambda total, kept_count: F.when(F.col("closed"), F.coalesce(kept_count, F.lit(0))).otherwise(F.col(total))
+    return (hourly(_stored(spark, sink, SCORE_SCHEMA)).withColumn("closed", is_closed)
+            .join(kept, ["video_id", "hour_start"], "left")
+            .select("video_id", "hour_start", counted("n_comments", "_n").alias("n_comments"),
+                    counted("n_negative", "_negative").alias("n_negative"),
+                    (F.col("n_comments") - counted("n_comments", "_n")).alias("n_late"), "closed"))
 
 
 def streaming_hourly_negativity(spark: SparkSession, tables_dir: str,

@@ -7,7 +7,7 @@ import numpy as np
 
 from commentlens.functions.hashing import hashed_tf, explode_sparse, term_buckets
 from commentlens.functions.stats import (
-    compare_auc, exact_auc, exact_quantiles, kernel_density, value_counts, wilson_interval)
+    compare_auc, exact_auc, exact_quantiles, grid_counts, grid_density, kernel_density, value_counts, wilson_interval)
 from pyspark.sql import functions as F
 
 
@@ -180,3 +180,38 @@ def test_comparison_of_two_areas_matches_plain_python(spark):
         assert np.allclose([got[g].auc, got[g].auc_other, got[g].difference, got[g].lower, got[g].upper],
                            [a, b, b - a, b - a - half, b - a + half])
     assert got["one"].n_negative == 0 and got["one"].auc is None and got["one"].lower is None
+
+
+def assert_density_within_bounds(got, exact, key):
+    """n, mean and x equal; bandwidth within 1%, density within 1% of the group's greatest."""
+    got = {(r[key], r.point): r for r in got}
+    assert len(got) == len(exact) > 0
+    top = {}
+    for r in exact:
+        top[r[key]] = max(top.get(r[key], 0), r.density or 0)
+    for e in exact:
+        g = got[e[key], e.point]
+        assert g.n == e.n and math.isclose(g.mean, e.mean, rel_tol=1e-12) and abs(g.x - e.x) < 1e-12
+        if e.bandwidth is None:
+            assert g.bandwidth is None and g.density is None
+        elif e.bandwidth >= 0.001:
+            assert abs(g.bandwidth - e.bandwidth) <= 0.01 * e.bandwidth
+            assert abs(g.density - e.density) <= 0.01 * top[e[key]]
+
+
+def test_density_from_grid_counts_stays_within_its_bounds(spark):
+    rnd = random.Random(11)
+    values = {
+        "wide": [rnd.random() for _ in range(3000)],
+        "two_peaks": [min(max(rnd.gauss(m, 0.02), 0), 1) for m in (0.2, 0.8) for _ in range(1000)],
+        # Narrow, with far ends: the points of the grid lie many bandwidths apart.
+        "narrow": [0.5051 + rnd.uniform(-1, 1) * 0.006 for _ in range(2000)] + [0.0, 1.0],
+        # More than half are equal, so the quartile distance is 0.
+        "mostly_equal": [0.37] * 60 + [rnd.random() for _ in range(40)],
+        "equal": [0.4] * 5, "single": [0.3], "pair": [0.2, 0.9],
+    }
+    rows = [(g, v) for g, vs in values.items() for v in vs] + [("wide", None), ("wide", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, s double")
+    parts = df.randomSplit([0.2, 0.5, 0.3], seed=1)
+    cells = grid_counts(parts[0], "s", ["g"]).union(grid_counts(parts[1], "s", ["g"])).union(grid_counts(parts[2], "s", ["g"]))
+    assert_density_within_bounds(grid_density(cells, ["g"]).collect(), kernel_density(df, "s", "g").collect(), "g")
