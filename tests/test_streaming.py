@@ -105,3 +105,11 @@ def test_score_distribution_keeps_its_bounds_over_batches_and_a_stop(spark, data
             keep()
     exact = kernel_density(score_lemmas(inp.comment_lemmas(), inp.model()), "negative_proba", "video_id")
     assert_density_within_bounds(keep().collect(), exact.collect(), "video_id")
+
+
+def test_streams_without_rows_give_empty_reports(spark, data_root, tmp_path):
+    inp = Inputs(spark, os.path.join(data_root, "sf0.001"))
+    source = str(tmp_path / "incoming" / "batch-1")
+    inp.comments.limit(0).write.parquet(source)
+    assert keep_hourly_counts(spark, inp, source, str(tmp_path / "hours"), runs=1).count() == 0
+    assert keep_score_distribution(spark, inp, source, str(tmp_path / "violins"), runs=1).count() == 0
