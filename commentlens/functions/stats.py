@@ -207,8 +207,7 @@ def kernel_density(df: DataFrame, value: str, by: Sequence[str] | str | None = N
 
     Null and NaN values are left out.  The input is collapsed once to distinct
     values with counts; the moments, quartiles and the density are all computed
-    from that small table, so the expansion to ``points`` rows is over distinct
-    values only.
+    from that small table.
     """
     keys = _keys(by)
     if not keys:
@@ -263,28 +262,23 @@ def _density_of_counts(counts: DataFrame, value: str, keys: list[str], points: i
     sd = F.when((F.col("n") > 1) & (F.col("_min") == F.col("_max")), F.lit(0.0)).otherwise(F.col("_sd"))
     computed = silverman_bandwidth(F.col("n"), sd, F.col("_iqr"))
     stats = stats.withColumn("bandwidth", computed if bandwidth is None else F.when(sd > 0, F.lit(bandwidth)))
-    # Each distinct value meets its group's one stats row and is expanded to the
-    # grid points in the same task; the per-point sums combine map-side, so only
-    # (group, point) partial sums are shuffled.  The group's stats are constant
-    # within a group, so they ride along as grouping columns instead of being
-    # joined back afterwards.
-    def grid_x(point: Column) -> Column:
-        return F.col("_min") + point * (F.col("_max") - F.col("_min")) / F.lit(points - 1)
-
     h = F.col("bandwidth")
-    kern = F.exp(-F.pow((grid_x(F.col("point")) - v) / h, 2) / 2) / (
-        F.col("n") * h * F.lit(math.sqrt(2 * math.pi)))
+    step = (F.col("_max") - F.col("_min")) / F.lit(points - 1)
     carried = ["n", "mean", "bandwidth", "_min", "_max"]
     placed = counts.join(stats.select(*keys, *carried), keys)
     if cells_per_bandwidth:
         placed = placed.groupBy(*keys, *carried, F.floor(v * cells_per_bandwidth / h).alias("_near")).agg(
             (F.sum(cnt * v) / F.sum(cnt)).alias(value), F.sum(cnt).alias("_cnt"))
-    dens = (placed
-            .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-            .groupBy(*keys, "point", *carried).agg(F.sum(cnt * kern).alias("density")))
-    return dens.select(*keys, F.col("point").cast("int").alias("point"),
-                       F.col("n").cast("long").alias("n"), "mean", "bandwidth",
-                       grid_x(F.col("point")).alias("x"), "density")
+    # One row per value goes into the sums of all points at once, so that the points are
+    # spread over rows only after the values of a group have been added up.  The group's
+    # stats are constant within it and ride along as grouping columns.
+    scaled = placed.select(*keys, *carried, "_cnt", ((F.col("_min") - v) / h).alias("_at"), (step / h).alias("_step"))
+    sums = scaled.groupBy(*keys, *carried).agg(F.array(*[
+        F.sum(cnt * F.exp(F.pow(F.col("_at") + i * F.col("_step"), 2) / -2)) for i in range(points)]).alias("_sums"))
+    dens = sums.select("*", F.posexplode("_sums").alias("point", "_sum"))
+    return dens.select(*keys, "point", F.col("n").cast("long").alias("n"), "mean", "bandwidth",
+                       (F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min")) / F.lit(points - 1)).alias("x"),
+                       (F.col("_sum") / (F.col("n") * h * F.lit(math.sqrt(2 * math.pi)))).alias("density"))
 
 
 def wilson_interval(k: Column, n: Column, z: float = Z_95) -> tuple[Column, Column]:
