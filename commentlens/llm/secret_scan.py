@@ -1,11 +1,9 @@
 """Finding credentials in texts, with a random forest that removes false positives.
 
 Candidates are long unbroken strings with digits, and whatever is assigned to a name such
-as ``api_key`` or ``password``, of any length.  Findings whose surroundings leave no doubt
-label themselves: a mixed value assigned to such a name is a credential; a plain number, an
-address, a placeholder or a string made of ordinary words isn't.  A random forest learns
-from these findings, by length, character transitions, dictionary coverage, path marks and
-neighbouring words, and judges all candidates.
+as ``api_key`` or ``password``, of any length.  A random forest learns from labelled findings,
+by length, character transitions, dictionary coverage, path and neighbouring words, and
+judges all candidates.
 """
 
 from __future__ import annotations
@@ -17,6 +15,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from commentlens.llm.secret_examples import labelled_examples
 from commentlens.session import materialize
 from commentlens.sources.tables import read_table
 
@@ -33,9 +32,9 @@ ASSIGNED = (f"({CREDENTIAL_NAMES}[\\w.-]*+{SIGN})"
 PASSWORD_NAMES = f"(?i)(?:passw(?:or)?d|pwd)[0-9]*{SIGN}$"
 # What stands for a value: a type, nothing, a blank to fill in, a variable.
 PLACEHOLDER = "(?i)^(?:none|null|nil|true|false|undefined|str|string|bytes|[*x._-]+|<.*|[$%]?\\{.*|\\[secret\\])$"
-NEUTRAL_NAMES = "(?i)(commit|sha|md5|hash|checksum|digest|uuid|order|invoice|isbn|version|build)"
-FEATURES = ["n_chars", "transitions", "case_changes", "distinct_share", "digit_share", "dictionary_share",
-            "path_marks", "credential_near", "neutral_near", "assigned", "password_name", "quoted", "placeholder"]
+NEUTRAL_NAMES = "(?i)(?<![a-z])(?:commit|sha(?![a-z])|md5|hash|checksum|digest|uuid|order|invoice|isbn|version|build)"
+FEATURES = ["n_chars", "transitions", "case_changes", "distinct_share", "digit_share", "symbol_share", "dictionary_share",
+            "path_marks", "test_path", "credential_near", "neutral_near", "assigned", "password_name", "quoted", "placeholder"]
 
 
 def find_candidates(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -98,8 +97,10 @@ def with_features(found: DataFrame, dictionary: list[str], path: Column | None =
         "case_changes": count("(?<=[a-z])(?=[A-Z])") / size,
         "distinct_share": F.size(F.array_distinct(F.split(value, ""))) / size,
         "digit_share": count("[0-9]") / size,
+        "symbol_share": count("(?<=[A-Za-z0-9])[!#$%^&*+?~]") / size,
         "dictionary_share": 1 - covered / size,
-        "path_marks": count("[/@.:]") + number(path.rlike("(?i)(test|example|sample|fixture|docs?/)")),
+        "path_marks": count("[/@.:]"),
+        "test_path": number(path.rlike("(?i)(test|example|sample|fixture|docs?/)")),
         "credential_near": number(F.col("before").rlike(CREDENTIAL_NAMES)),
         "neutral_near": number(F.concat_ws(" ", "before", "after").rlike(NEUTRAL_NAMES)),
         "assigned": number(F.col("before").rlike("[=:]\\s*[\"']?$") | (F.col("name") != "")),
@@ -108,17 +109,6 @@ def with_features(found: DataFrame, dictionary: list[str], path: Column | None =
         "placeholder": number(value.rlike(PLACEHOLDER) | (~F.col("before").rlike("[\"']$") & value.rlike("^[A-Za-z_][\\w.]*[(\\[]")))})
 
 
-def label_findings(found: DataFrame) -> DataFrame:
-    """``found`` with ``label`` 1 or 0 where the surroundings settle it, else null."""
-    named = (F.col("credential_near") == 1) & (F.col("neutral_near") == 0) & (F.col("assigned") == 1)
-    plain = (F.col("digit_share") == 1) | F.col("value").rlike("^[^@]+@[^@]+[.][a-z]+|://|^[0-9.:-]+$") \
-        | (F.col("dictionary_share") > 0.6) | ((F.col("neutral_near") == 1) & (F.col("credential_near") == 0))
-    mixed = (F.col("transitions") > 0) | F.col("value").rlike("[A-Za-z].*[!#$%^&*+?~]|[!#$%^&*+?~].*[A-Za-z]")
-    password = (F.col("password_name") == 1) & ((F.col("quoted") == 1) | F.col("value").rlike("[0-9]"))
-    return found.withColumn("label", F.when(F.col("placeholder") == 1, 0.0).when(password, 1.0).when(plain, 0.0)
-                            .when(named & mixed, 1.0))
-
-
 def train(findings: DataFrame, n_trees: int = 20, max_rows: int = 50_000):
     """A forest fitted to at most ``max_rows`` labelled findings, half of them for each label and
     chosen by a hash; without findings of both kinds, the one label there is (0 if none)."""
@@ -132,7 +122,7 @@ def train(findings: DataFrame, n_trees: int = 20, max_rows: int = 50_000):
     weight = F.when(F.col("label") == 1, counts[0.0] / counts[1.0]).otherwise(1.0)
     return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        RandomForestClassifier(numTrees=n_trees, maxDepth=6, seed=5, weightCol="weight", featureSubsetStrategy="onethird"),
+        RandomForestClassifier(numTrees=n_trees, maxDepth=8, seed=5, weightCol="weight", featureSubsetStrategy="onethird"),
     ]).fit(rows.withColumn("weight", weight))
 
 
@@ -144,13 +134,18 @@ def judge(found: DataFrame, model) -> DataFrame:
         "features", "rawPrediction", "prediction")
 
 
-def scan(docs: DataFrame, text: str = "text", path: str | None = None) -> DataFrame:
+def scan(docs: DataFrame, text: str = "text", path: str | None = None, labelled: DataFrame | None = None) -> DataFrame:
     """Every candidate in the texts with its features and ``probability``; the other
-    columns of ``docs`` are carried along.  The forest is trained on the same texts."""
+    columns of ``docs`` are carried along.
+
+    The forest is trained on ``labelled``: ``text`` around a finding, its ``path`` and its
+    ``label`` (1: credential, 0: not).  Left out, ``labelled_examples`` takes its place."""
     found = materialize(find_candidates(docs, text), "secret-candidates")
-    marked = with_features(found, common_words(found), F.col(f"`{path}`") if path else None)
-    marked = label_findings(marked)
-    return judge(marked, train(marked))
+    labelled = labelled_examples(docs.sparkSession) if labelled is None else labelled
+    known = materialize(find_candidates(labelled.select("text", "path", F.col("label").cast("double"))), "labelled-findings")
+    dictionary = sorted({*common_words(found), *common_words(known)})
+    model = train(with_features(known, dictionary, F.col("path")))
+    return judge(with_features(found, dictionary, F.col(f"`{path}`") if path else None), model)
 
 
 def redact(docs: DataFrame, text: str = "text", threshold: float = 0.5, mask: str = "[secret]") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from commentlens.llm import (
     decontamination, edited_counts, link_trust, mixing, near_duplicates, page_text, quality, repeated_passages,
     secret_scan, toxicity)
+from commentlens.llm.secret_examples import labelled_examples
 
 SCHEMA = "doc_id long, text string, source string, lang string, id int, component string, label string"
 
@@ -220,6 +221,20 @@ def test_short_and_broken_values_of_credential_names_are_masked(spark):
     assert [(i, got[i]) for i, _ in kept] == kept
 
 
+def test_forest_follows_the_labels_of_its_findings(spark):
+    examples = labelled_examples(spark, 3000).withColumn("hidden", F.pmod(F.xxhash64("text"), F.lit(3)) == 0).cache()
+    known, hidden = examples.filter("not hidden"), examples.filter("hidden").withColumnRenamed("label", "made_as")
+    right = secret_scan.scan(hidden, path="path", labelled=known).agg(
+        F.avg(((F.col("probability") >= 0.5) == (F.col("made_as") == 1)).cast("int"))).first()[0]
+    assert right > 0.97
+    swapped = known.withColumn("label", 1 - F.col("label"))
+    wrong = secret_scan.scan(hidden, path="path", labelled=swapped).agg(
+        F.avg(((F.col("probability") >= 0.5) == (F.col("made_as") == 1)).cast("int"))).first()[0]
+    assert wrong < 0.03
+    alike = secret_scan.scan(hidden, labelled=known.filter("label = 0"))
+    assert alike.filter("probability > 0").count() == 0
+
+
 def test_many_equal_findings_leave_room_for_the_others(spark):
     found = spark.range(60_030).select(
         F.when(F.col("id") < 60_000, 0.0).otherwise(1.0).alias("label"), F.lit("same").alias("value"), F.lit("").alias("before"),
