@@ -181,8 +181,8 @@ def near_copy_free_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     path = os.path.join(shared_dir(spark, "training"), "prepared")
     prepared = prepare_training_corpus(spark, tables_dir, path).select("corpus", "doc_id", "lemmas")
-    texts = prepared.groupBy("corpus", "doc_id").agg(F.first("lemmas").alias("lemmas"))
-    groups = near_copy_groups(texts, "lemmas", "doc_id")
+    # Rows of one id have the same lemmas, and so the same group.
+    groups = near_copy_groups(prepared, "lemmas", "doc_id").select("corpus", "doc_id", "group_id").distinct()
     return groups.select("corpus", "doc_id", "group_id", C.holdout_split("group_id").alias("split"))
 
 

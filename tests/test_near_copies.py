@@ -2,7 +2,9 @@
 
 import random
 
-from commentlens.operators.near_copies import near_copy_groups
+import pytest
+
+from commentlens.operators.near_copies import candidate_pairs, near_copy_groups, sets_by_rarity, similar_sets
 
 
 def test_groups_match_all_pairs(spark):
@@ -27,3 +29,16 @@ def test_groups_match_all_pairs(spark):
                 group = {i: low if g == high else g for i, g in group.items()}
     assert got == group
     assert len(set(group.values())) < len(ids)
+
+
+@pytest.mark.parametrize("many", [2, 1000])
+def test_sets_that_share_words_are_not_all_compared(spark, many):
+    r = random.Random(3)
+    sets = [frozenset(r.sample(range(60), r.choice([4, 5, 8, 9, 10, 14, 30]))) for _ in range(500)]
+    for base in sets[:100]:
+        sets += [base - {min(base)}, base | {r.randrange(60)}, base - {max(base)} | {r.randrange(60)}]
+    sets = sorted(set(sets), key=sorted)
+    similar = {(a, b) for b, y in enumerate(sets) for a, x in enumerate(sets[:b]) if 5 * len(x & y) >= 4 * len(x | y)}
+    df = spark.createDataFrame([(i, [f"w{w}" for w in x]) for i, x in enumerate(sets)], "key long, words array<string>")
+    assert {tuple(row) for row in similar_sets(df, many=many).collect()} == similar
+    assert len(similar) <= candidate_pairs(sets_by_rarity(df), many).count() < 2 * len(similar)
