tfidf_batch_fit: run the lemma chain once

Symptom: the job sorts more than fits in memory and spills to disk.
Evidence: counts, document frequencies and the number of comments each ran the whole lemma chain, and rebuilding the lemma lists is what spills. 4.3 million comments (598 MB) on 6 cores spilled 3,724 MB to disk, all of it in two stages that do the same work.
Fix: store the hashed counts once and read them for all three; broadcast the document frequencies, which have at most 2,048 rows, so that the counts are no longer shuffled and sorted by bucket.
Effect: at 1 GB of input CPU 1450 -> 1026 s, shuffle 0.96 -> 0.62 GB, spill 1.10 -> 0.57 GB, read 0.33 -> 0.52 GB, longest task 57 -> 65 s, peak JVM execution memory of a task 218 -> 152 MB; at 6 GB of input CPU 6702 -> 2715 s, shuffle 5.86 -> 3.72 GB, spill 14.72 -> 6.97 GB, read 1.97 -> 3.09 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1631 -> 656 s, shuffle 0.96 -> 0.62 GB, spill 1.10 -> 0.57 GB, read 0.33 -> 0.52 GB, longest task 61 -> 42 s, peak JVM execution memory of a task 218 -> 152 MB.

@@ -13,6 +13,7 @@ from commentlens.functions.hashing import explode_sparse, hashed_tf, term_bucket
 from commentlens.operators.comments import repeat_per_row, token_count
 from commentlens.operators.lemmas import lemmatize
 from commentlens.plans.inputs import Inputs
+from commentlens.session import materialize
 
 
 def clean_text(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,13 +131,17 @@ def tfidf_batch_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     idf = ln((N + 1) / (df + 1)) with N the number of distinct comments (empty
     ones too) and df the comments with the bucket; no normalisation.
+
+    The counts, df and N all need the lemma chain, so its hashed result is stored once.
+    df has at most one row per bucket, so it is broadcast at any data size.
     """
     lem = Inputs(spark, tables_dir).comment_lemmas().select("scrape_id", "lemmas")
-    tf = hashed_tf(lem, "lemmas", "_tf").select("scrape_id", explode_sparse("_tf", "bucket", "tf"))
-    n_docs = lem.select(F.count(F.lit(1))).scalar()
+    hashed = materialize(hashed_tf(lem, "lemmas", "_tf").select("scrape_id", "_tf"), "term-counts")
+    tf = hashed.select("scrape_id", explode_sparse("_tf", "bucket", "tf"))
+    n_docs = hashed.select(F.count(F.lit(1))).scalar()
     doc_freq = tf.groupBy("bucket").agg(F.count(F.lit(1)).alias("_df"))
     idf = F.log((n_docs + 1) / (F.col("_df") + 1))
-    return (tf.join(doc_freq, "bucket")
+    return (tf.join(F.broadcast(doc_freq), "bucket")
             .select("scrape_id", F.col("bucket").cast("int"),
                     (F.col("tf") * idf).cast("double").alias("tfidf")))
 

@@ -3,11 +3,15 @@
 All texts below are made up for the tests.
 """
 
+import math
+
+import pytest
 from pyspark.sql import functions as F
 
 from commentlens.functions import text as T
 from commentlens.operators.comments import with_lemmas
 from commentlens.operators.lemmas import lemmatize, preferred_lemmas
+from commentlens.plans import text_jobs
 
 STOP = ["и", "не", "это", "НЕ", "и "]
 LEXICON = [("плохие", "плохой", 0), ("фильмы", "фильм", 0), ("актёры", "актёр", 0),
@@ -113,3 +117,18 @@ def test_lemmatize_regroup_reuses_key_partitioning(spark, tmp_path):
     assert plan.count("Exchange hashpartitioning(id") == 1
     assert "SortMergeJoin" not in plan
     assert out.count() == 7
+
+
+def test_batch_tfidf_runs_the_lemma_chain_once(spark, tmp_path):
+    rows = [(1, "v", "котом, котом и ёж"), (1, "v", "котом, котом и ёж"), (2, None, "кот"), (3, "v", None), (4, "v", "")]
+    spark.createDataFrame(rows, "scrape_id long, video_id string, comment string").write.parquet(str(tmp_path / "video_comments.parquet"))
+    _lexicon(spark).write.parquet(str(tmp_path / "lexicon.parquet"))
+    spark.createDataFrame([("ru", "и")], "lang string, word string").write.parquet(str(tmp_path / "stop_words.parquet"))
+    out = text_jobs.tfidf_batch_fit(spark, str(tmp_path))
+    # Four comments: two with the lemma of the first word, one with the other; a null and an empty one count too.
+    both, one = math.log(5 / 3), math.log(5 / 2)
+    got = sorted((r.scrape_id, r.tfidf) for r in out.collect())
+    assert [i for i, _ in got] == [1, 1, 2]
+    assert [x for _, x in got] == pytest.approx([one, 2 * both, both])
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "video_comments" not in plan and "SortMergeJoin" not in plan
